@@ -75,11 +75,15 @@ def check_business_key(dim_customer: DataFrame, dim_product: DataFrame) -> DataF
     return out.withColumn("passed", F.col("n_rows") == 0)
 
 
-def lookup_misses(resolved: DataFrame) -> DataFrame:
-    """One row: lines without a date key, without a region key, and with either."""
-    no_date = F.col("date_id").isNull()
-    no_region = F.col("region_id").isNull()
-    return resolved.agg(
+def lookup_misses(flagged: DataFrame) -> DataFrame:
+    """One row: lines without a date key, without a region key, and with either.
+
+    ``flagged`` has one row per line with ``has_date`` and ``has_region``
+    (see :func:`starledger.operators.star.lookup_flags`).
+    """
+    no_date = ~F.col("has_date")
+    no_region = ~F.col("has_region")
+    return flagged.agg(
         F.count_if(no_date).alias("n_no_date"),
         F.count_if(no_region).alias("n_no_region"),
         F.count_if(no_date | no_region).alias("n_unmatched"),

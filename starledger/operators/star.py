@@ -96,6 +96,21 @@ def resolve_keys(lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame) -
     return null_safe_lookup(with_date, regions, REGION_LOOKUP_KEYS, "left")
 
 
+def lookup_flags(lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame) -> DataFrame:
+    """Each line once, with ``has_date``/``has_region`` telling whether its lookups find a row.
+
+    Unlike :func:`resolve_keys` this never multiplies a line: it joins the
+    distinct lookup keys of each dimension, not its rows.
+    """
+    dates = dim_date.select(F.col("full_date").alias("order_date")).distinct().withColumn("has_date", F.lit(True))
+    with_date = lines.join(sized_broadcast(dates), "order_date", "left")
+    addresses = dim_region.select(*REGION_LOOKUP_KEYS).distinct().withColumn("has_region", F.lit(True))
+    flagged = null_safe_lookup(with_date, addresses, REGION_LOOKUP_KEYS, "left")
+    return flagged.withColumn("has_date", F.coalesce("has_date", F.lit(False))).withColumn(
+        "has_region", F.coalesce("has_region", F.lit(False))
+    )
+
+
 def build_fact_sales(lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame) -> DataFrame:
     """One fact row per line (and per matching address), money rounded to cents.
 

@@ -130,8 +130,8 @@ def check_business_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the extract finding no date or address in the dimensions built from it."""
     lines = read_lines(spark, data_dir)
-    resolved = star.resolve_keys(lines, star.build_dim_date(lines), star.build_dim_region(lines))
-    return quality.lookup_misses(resolved)
+    flagged = star.lookup_flags(lines, star.build_dim_date(lines), star.build_dim_region(lines))
+    return quality.lookup_misses(flagged)
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
