@@ -18,8 +18,16 @@ from pyspark.sql import functions as F
 # At most this many buckets, so the offset table stays a few megabytes and can
 # always be broadcast.
 MAX_BUCKETS = 1 << 16
-# Never cut the ordering key finer than this many values per bucket.
+# Buckets never need to be wider than this to spread large inputs; small
+# inputs are cut into a few buckets per core instead.
 MIN_BUCKET_WIDTH = 1 << 20
+BUCKETS_PER_CORE = 4
+
+
+def key_range(df: DataFrame, order_col: str) -> tuple[int, int] | None:
+    """(min, max) of an integral column, or None for an empty frame (one small aggregate)."""
+    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    return None if row["lo"] is None else (row["lo"], row["hi"])
 
 
 def number_rows(
@@ -29,21 +37,30 @@ def number_rows(
     tie_cols: list[str] | None = None,
     out_type: str = "bigint",
     bounds_from: DataFrame | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add ``out_col`` numbering the rows of ``df`` 1..N by ``order_col``.
 
     ``order_col`` must be an integral, non-null column (a line number or the
     first line number of a group). Rows with equal ``order_col`` are ordered by
     ``tie_cols``; rows equal on all of them may take either number.
-    ``bounds_from`` is a cheaper frame with the same ``order_col`` values (for
-    instance the input of a left join) used to find the key range.
+    Only a range covering every ``order_col`` value is needed: ``bounds``
+    gives it directly (for instance the line-number range of the extract the
+    rows were derived from), ``bounds_from`` names a cheaper frame to measure
+    it on; otherwise ``df`` itself is measured.
     """
-    source = df if bounds_from is None else bounds_from
-    bounds = source.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
+    if bounds is None:
+        bounds = key_range(df if bounds_from is None else bounds_from, order_col)
+    if bounds is None:
         return df.withColumn(out_col, F.lit(None).cast(out_type))
-    width = max(MIN_BUCKET_WIDTH, math.ceil((hi - lo + 1) / MAX_BUCKETS))
+    lo, hi = bounds
+    span = hi - lo + 1
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    width = max(
+        math.ceil(span / MAX_BUCKETS),
+        min(MIN_BUCKET_WIDTH, math.ceil(span / (BUCKETS_PER_CORE * cores))),
+        1,
+    )
     bucket: Column = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
 
     with_bucket = df.withColumn("_bucket", bucket)

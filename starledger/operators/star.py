@@ -9,29 +9,40 @@ partitions the work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.columns import day_name, is_weekend, month_name, to_cents, to_rate
 from starledger.operators.joins import null_safe_lookup, sized_broadcast
-from starledger.operators.keys import number_rows
+from starledger.operators.keys import key_range, number_rows
 
 REGION_COLUMNS = ["region", "state", "city", "postal_code", "country"]
 # The fact looks addresses up without the country.
 REGION_LOOKUP_KEYS = ["region", "state", "city", "postal_code"]
 
 
-def build_dim_date(lines: DataFrame) -> DataFrame:
+RowRange = tuple[int, int] | None
+
+
+def line_range(lines: DataFrame) -> RowRange:
+    """The (first, last) ``row_id`` of the lines; every key numbering reuses it."""
+    return key_range(lines, "row_id")
+
+
+def build_dim_date(lines: DataFrame, rows: RowRange = None) -> DataFrame:
     """One row per order date present, keyed 1..N in order of first appearance.
 
-    No calendar gaps are filled: a day without orders has no row.
+    No calendar gaps are filled: a day without orders has no row. ``rows`` is
+    the line-number range of ``lines`` when already known.
     """
     firsts = (
         lines.where(F.col("order_date").isNotNull())
         .groupBy("order_date")
         .agg(F.min("row_id").alias("_first_row"))
     )
-    keyed = number_rows(firsts, "_first_row", "date_id", out_type="int")
+    keyed = number_rows(firsts, "_first_row", "date_id", out_type="int", bounds_from=lines, bounds=rows)
     d = F.col("order_date")
     return keyed.select(
         "date_id",
@@ -75,10 +86,10 @@ def build_dim_product(lines: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_region(lines: DataFrame) -> DataFrame:
+def build_dim_region(lines: DataFrame, rows: RowRange = None) -> DataFrame:
     """One row per distinct address, keyed 1..N in order of first appearance."""
     firsts = lines.groupBy(*REGION_COLUMNS).agg(F.min("row_id").alias("_first_row"))
-    keyed = number_rows(firsts, "_first_row", "region_id", out_type="int")
+    keyed = number_rows(firsts, "_first_row", "region_id", out_type="int", bounds_from=lines, bounds=rows)
     return keyed.select("region_id", *REGION_COLUMNS)
 
 
@@ -111,14 +122,16 @@ def lookup_flags(lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame) -
     )
 
 
-def build_fact_sales(lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame) -> DataFrame:
+def build_fact_sales(
+    lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame, rows: RowRange = None
+) -> DataFrame:
     """One fact row per line (and per matching address), money rounded to cents.
 
     ``sales_id`` numbers the rows 1..N in ``row_id`` order.
     """
     resolved = resolve_keys(lines, dim_date, dim_region)
     keyed = number_rows(
-        resolved, "row_id", "sales_id", tie_cols=["region_id"], out_type="bigint", bounds_from=lines
+        resolved, "row_id", "sales_id", tie_cols=["region_id"], out_type="bigint", bounds_from=lines, bounds=rows
     )
     return keyed.select(
         "sales_id",
@@ -133,3 +146,21 @@ def build_fact_sales(lines: DataFrame, dim_date: DataFrame, dim_region: DataFram
         to_rate("discount").alias("discount"),
         to_cents("profit").alias("profit"),
     )
+
+
+def build_star(lines: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
+    """All five tables from one set of lines.
+
+    ``keep(df, name)`` stores a finished table and returns it read back
+    (a warehouse version, or a scratch copy); the fact looks its keys up in
+    the stored dimensions, and the line-number range is measured only once.
+    """
+    rows = line_range(lines)
+    tables = {
+        "dim_date": keep(build_dim_date(lines, rows), "dim_date"),
+        "dim_customer": keep(build_dim_customer(lines), "dim_customer"),
+        "dim_product": keep(build_dim_product(lines), "dim_product"),
+        "dim_region": keep(build_dim_region(lines, rows), "dim_region"),
+    }
+    tables["fact_sales"] = keep(build_fact_sales(lines, tables["dim_date"], tables["dim_region"], rows), "fact_sales")
+    return tables

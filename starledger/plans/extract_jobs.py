@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.operators import profiling, quality, star
 from starledger.operators.cleaning import clean_lines
 from starledger.sources.warehouse import table_path
+from starledger.sources.workdir import materialize
 
 EXTRACT_TABLE = "order_extract"
 
@@ -127,19 +128,27 @@ def check_business_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_business_key(star.build_dim_customer(lines), star.build_dim_product(lines))
 
 
+def lookup_dimensions(lines: DataFrame) -> tuple[DataFrame, DataFrame, star.RowRange]:
+    """Date and region dimensions of ``lines``, stored once in the shared folder."""
+    rows = star.line_range(lines)
+    dim_date = materialize(star.build_dim_date(lines, rows), "dim_date")
+    dim_region = materialize(star.build_dim_region(lines, rows), "dim_region")
+    return dim_date, dim_region, rows
+
+
 def check_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the extract finding no date or address in the dimensions built from it."""
     lines = read_lines(spark, data_dir)
-    flagged = star.lookup_flags(lines, star.build_dim_date(lines), star.build_dim_region(lines))
-    return quality.lookup_misses(flagged)
+    dim_date, dim_region, _ = lookup_dimensions(lines)
+    return quality.lookup_misses(star.lookup_flags(lines, dim_date, dim_region))
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows built from the extract against its lines."""
     raw = read_extract(spark, data_dir)
     lines = clean_lines(raw)
-    resolved = star.resolve_keys(lines, star.build_dim_date(lines), star.build_dim_region(lines))
-    return quality.check_row_count(raw, resolved)
+    dim_date, dim_region, _ = lookup_dimensions(lines)
+    return quality.check_row_count(raw, star.resolve_keys(lines, dim_date, dim_region))
 
 
 # -------------------------------------------------------------------- builds
@@ -163,4 +172,5 @@ def build_dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_lines(spark, data_dir)
-    return star.build_fact_sales(lines, star.build_dim_date(lines), star.build_dim_region(lines))
+    dim_date, dim_region, rows = lookup_dimensions(lines)
+    return star.build_fact_sales(lines, dim_date, dim_region, rows)

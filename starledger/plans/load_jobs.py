@@ -130,14 +130,7 @@ def load_star(spark: SparkSession, clean_path: str, warehouse_root: str, fmt: st
     wh = Warehouse(spark, warehouse_root)
     version = wh.new_version()
     lines = wh.write_table(version, "_lines", source)
-    tables = {
-        "dim_date": wh.write_table(version, "dim_date", star.build_dim_date(lines)),
-        "dim_customer": wh.write_table(version, "dim_customer", star.build_dim_customer(lines)),
-        "dim_product": wh.write_table(version, "dim_product", star.build_dim_product(lines)),
-        "dim_region": wh.write_table(version, "dim_region", star.build_dim_region(lines)),
-    }
-    fact = star.build_fact_sales(lines, tables["dim_date"], tables["dim_region"])
-    tables["fact_sales"] = wh.write_table(version, "fact_sales", fact)
+    tables = star.build_star(lines, lambda df, name: wh.write_table(version, name, df))
     checks = wh.write_table(version, "_checks", load_checks(lines, tables))
     failed = checks.where(~F.col("passed")).count()
     if failed == 0:

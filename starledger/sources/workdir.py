@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,3 +28,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/starledger/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and return it read back.
+
+    Used for intermediate tables that several later steps read (a dimension
+    that is counted, joined and checked): they are computed once, and the
+    lineage of everything after them is cut, so a lost executor only
+    recomputes from this table.
+    """
+    path = f"{new_work_dir(df.sparkSession, name)}/{name}.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
