@@ -42,7 +42,7 @@ def build_dim_date(lines: DataFrame, rows: RowRange = None) -> DataFrame:
         .groupBy("order_date")
         .agg(F.min("row_id").alias("_first_row"))
     )
-    keyed = number_rows(firsts, "_first_row", "date_id", out_type="int", bounds_from=lines, bounds=rows)
+    keyed = number_rows(firsts, "_first_row", "date_id", out_type="int", bounds=rows or line_range(lines))
     d = F.col("order_date")
     return keyed.select(
         "date_id",
@@ -89,7 +89,7 @@ def build_dim_product(lines: DataFrame) -> DataFrame:
 def build_dim_region(lines: DataFrame, rows: RowRange = None) -> DataFrame:
     """One row per distinct address, keyed 1..N in order of first appearance."""
     firsts = lines.groupBy(*REGION_COLUMNS).agg(F.min("row_id").alias("_first_row"))
-    keyed = number_rows(firsts, "_first_row", "region_id", out_type="int", bounds_from=lines, bounds=rows)
+    keyed = number_rows(firsts, "_first_row", "region_id", out_type="int", bounds=rows or line_range(lines))
     return keyed.select("region_id", *REGION_COLUMNS)
 
 
