@@ -1,10 +1,22 @@
 """Joins from the sales fact to its dimensions.
 
 A dimension is broadcast only after its row count has been measured and found
-under a limit; beyond it the join is left to a shuffle join, where adaptive
-execution can still split a skewed key. Reports aggregate the fact by the join
-key first (see :func:`pre_aggregate`) so that a hot key reaches the join as one
-row per partial group instead of millions of lines.
+under a limit; beyond it the join is a shuffle join, where adaptive execution
+can still split a skewed key.
+
+Reports carry additive measures (sums and counts) through these joins with
+:func:`through_dimension`:
+
+* when the dimension is broadcast, each fact row is joined in place and the
+  caller's final aggregation runs a partial (map-side) aggregate right after
+  the join, so the only shuffle carries one row per group per task;
+* when the dimension must be shuffled, the fact is first aggregated by the
+  join key (and the columns the caller still needs), so a key holding a third
+  of all lines reaches the shuffle join as a handful of partial rows instead
+  of millions of lines.
+
+Both shapes give the same sums: a fact row matching two dimension rows is
+counted twice, and null or unmatched keys drop out as in an inner join.
 """
 
 from __future__ import annotations
@@ -18,14 +30,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when it has at most ``max_rows`` rows.
+def is_small(dim: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows (a count of the given plan).
 
-    The count is taken on ``dim`` as given, normally a column-pruned scan of a
-    Parquet dimension, which Spark answers from file footers.
+    On a column-pruned Parquet dimension Spark answers the count from file
+    footers.
     """
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return dim.count() <= (BROADCAST_MAX_ROWS if max_rows is None else max_rows)
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``dim`` marked for broadcast when it has at most ``max_rows`` rows."""
+    return F.broadcast(dim) if is_small(dim, max_rows) else dim
 
 
 def join_dimension(
@@ -33,18 +49,43 @@ def join_dimension(
     dim: DataFrame,
     on: str | list[str],
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on equal keys, broadcasting ``dim`` when small."""
     return fact.join(sized_broadcast(dim, max_rows), on, how)
 
 
+def through_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    dim_cols: list[str],
+    carry: list[str] | None = None,
+    measures: dict[str, Column] | None = None,
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Inner-join ``fact`` to ``dim`` on ``key``, keeping additive ``measures``.
+
+    Returns ``key``, ``carry``, the ``measures`` (named as given) and
+    ``dim_cols``. Each measure is a per-row expression whose values the
+    caller must only ``sum``; rows may be single lines or partial groups.
+    """
+    carry = [c for c in (carry or []) if c != key]
+    measures = measures or {}
+    dim_side = dim.select(key, *dim_cols)
+    if is_small(dim, max_rows):
+        rows = fact.select(key, *carry, *[e.alias(n) for n, e in measures.items()])
+        return rows.join(F.broadcast(dim_side), key)
+    parts = fact.groupBy(key, *carry).agg(*[F.sum(e).alias(n) for n, e in measures.items()])
+    return parts.join(dim_side, key)
+
+
 def null_safe_lookup(
     lines: DataFrame,
     dim: DataFrame,
     keys: list[str],
     how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join on ``keys`` where null matches null (``<=>``), keeping ``lines``' key columns.
 
@@ -61,14 +102,3 @@ def null_safe_lookup(
         cond = term if cond is None else cond & term
     joined = lines.join(sized_broadcast(renamed, max_rows), cond, how)
     return joined.drop(*[f"_dim_{k}" for k in keys])
-
-
-def pre_aggregate(fact: DataFrame, keys: list[str], **measures: Column) -> DataFrame:
-    """Aggregate ``fact`` by ``keys`` before it meets a dimension.
-
-    Sums and counts are additive, so joining the partial groups to a
-    dimension and summing again gives the same result as joining every line,
-    including when a dimension key is listed twice (the partial row is then
-    counted twice, as each line would be).
-    """
-    return fact.groupBy(*keys).agg(*[expr.alias(name) for name, expr in measures.items()])

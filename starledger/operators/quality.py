@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.columns import exact_money, exact_ratio, pad_postal_code, parse_us_date
-from starledger.operators.joins import sized_broadcast
+from starledger.operators.joins import is_small, sized_broadcast
 from starledger.schemas import (
     FACT_REQUIRED_COLUMNS,
     FOREIGN_KEYS,
@@ -292,13 +292,19 @@ def check_unique_keys(star: dict[str, DataFrame], keys: list[tuple[str, str]] =
 
 
 def orphan_keys(fact: DataFrame, fk: str, dim: DataFrame, pk: str) -> DataFrame:
-    """Distinct fact key values (null included) with no dimension row, with their fact row counts.
+    """Fact key values (null included) with no dimension row, with their fact row counts.
 
-    The fact is first reduced to one row per key value, so a hot key costs
-    one row per task; only that reduced set meets the dimension.
+    A small dimension's keys are broadcast and the fact is filtered in place
+    (an anti join needs no shuffle then). Otherwise the fact is first reduced
+    to one row per key value, so a hot key costs one row per task, and only
+    that reduced set meets the dimension in a shuffle join.
     """
+    # An anti join never multiplies rows, so a key listed twice needs no dedupe.
+    keys = dim.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull())
+    if is_small(dim):
+        unmatched = fact.select(fk).join(F.broadcast(keys), fk, "left_anti")
+        return unmatched.groupBy(fk).agg(F.count(F.lit(1)).alias("_rows"))
     per_key = fact.groupBy(fk).agg(F.count(F.lit(1)).alias("_rows"))
-    keys = dim.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
     return per_key.join(keys, fk, "left_anti")
 
 

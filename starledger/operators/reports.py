@@ -1,17 +1,16 @@
 """Business reports over the sales star schema.
 
-Every report follows the same plan shape:
-
-1. aggregate the fact by the dimension key(s) it needs (partial aggregation
-   runs map-side, so a hot customer or product collapses to one row per task
-   before any shuffle);
-2. join those partial groups to the dimension (broadcast only after a size
-   check, see :mod:`starledger.operators.joins`);
-3. aggregate again by the dimension attributes.
-
-Sums and counts are additive, so this equals joining every line: a fact row
-that matches two dimension rows is still counted twice, and unmatched or null
-keys drop out as in an inner join. Windows (growth, moving averages) only ever
+Every report carries additive measures of the fact through its dimension
+joins with :func:`starledger.operators.joins.through_dimension` and then
+aggregates by the dimension attributes. A dimension measured small is
+broadcast and the fact rows flow through it into a partial (map-side)
+aggregate; a large one is met by the fact already aggregated per join key, so
+a customer or product holding a third of all lines reaches the shuffle join
+as a few partial rows.
+
+Sums and counts are additive, so both shapes equal joining every line: a fact
+row that matches two dimension rows is still counted twice, and unmatched or
+null keys drop out as in an inner join. Windows (growth, moving averages) only ever
 run over the final monthly or yearly rows, whose number the calendar bounds.
 
 Money is summed exactly as decimals and rounded half away from zero to cents
@@ -24,32 +23,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.columns import exact_ratio, month_name, round2
-from starledger.operators.joins import join_dimension, pre_aggregate
+from starledger.operators.joins import is_small, through_dimension
 
 MONEY_OUT = "decimal(22,2)"
 
 
-def _sum(c: str) -> Column:
-    return F.sum(c)
 
+def _sales() -> Column:
+    return F.col("sales_amount")
 
-def _resum(c: str) -> Column:
-    """Sum of partial sums; stays null when every partial is null."""
-    return F.sum(c).alias(c)
+
+def _profit() -> Column:
+    return F.col("profit")
+
+
+def _one() -> Column:
+    return F.lit(1).cast("bigint")
+
+
+def _sum(name: str) -> Column:
+    return F.sum(name).alias(name)
+
+
+def _same(*names: str) -> dict[str, Column]:
+    """Measures already carried from an earlier join, passed on unchanged."""
+    return {n: F.col(n) for n in names}
 
 
 def monthly_sums(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Unrounded revenue per (year, month) having sales; months without sales are absent."""
-    per_day = pre_aggregate(fact, ["date_id"], ca=_sum("sales_amount"))
-    dates = dim_date.select("date_id", "year", "month")
-    return join_dimension(per_day, dates, "date_id").groupBy("year", "month").agg(_resum("ca"))
+    joined = through_dimension(fact, dim_date, "date_id", ["year", "month"], measures={"ca": _sales()})
+    return joined.groupBy("year", "month").agg(_sum("ca"))
 
 
 def yearly_sums(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Unrounded revenue per year having sales."""
-    per_day = pre_aggregate(fact, ["date_id"], ca=_sum("sales_amount"))
-    dates = dim_date.select("date_id", "year")
-    return join_dimension(per_day, dates, "date_id").groupBy("year").agg(_resum("ca"))
+    joined = through_dimension(fact, dim_date, "date_id", ["year"], measures={"ca": _sales()})
+    return joined.groupBy("year").agg(_sum("ca"))
 
 
 def growth_pct(value: str, order: list[str]) -> Column:
@@ -74,17 +84,12 @@ def global_kpis(fact: DataFrame) -> DataFrame:
 
 def sales_by_region_category(fact: DataFrame, dim_region: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Revenue and profit per (region, category), highest revenue first."""
-    parts = pre_aggregate(
-        fact, ["region_id", "product_id"], ca=_sum("sales_amount"), marge=_sum("profit")
-    )
-    by_category = (
-        join_dimension(parts, dim_product.select("product_id", "category"), "product_id")
-        .groupBy("region_id", "category")
-        .agg(_resum("ca"), _resum("marge"))
+    by_product = through_dimension(
+        fact, dim_product, "product_id", ["category"], ["region_id"], {"ca": _sales(), "marge": _profit()}
     )
+    by_region = through_dimension(by_product, dim_region, "region_id", ["region"], ["category"], _same("ca", "marge"))
     return (
-        join_dimension(by_category, dim_region.select("region_id", "region"), "region_id")
-        .groupBy("region", "category")
+        by_region.groupBy("region", "category")
         .agg(round2(F.sum("ca"), MONEY_OUT).alias("ca"), round2(F.sum("marge"), MONEY_OUT).alias("marge"))
         .orderBy(F.desc("ca"), "region", "category")
     )
@@ -92,11 +97,9 @@ def sales_by_region_category(fact: DataFrame, dim_region: DataFrame, dim_product
 
 def monthly_revenue(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue per (year, month, month_name), in date order."""
-    per_day = pre_aggregate(fact, ["date_id"], ca=_sum("sales_amount"))
-    dates = dim_date.select("date_id", "year", "month", "month_name")
+    joined = through_dimension(fact, dim_date, "date_id", ["year", "month", "month_name"], measures={"ca": _sales()})
     return (
-        join_dimension(per_day, dates, "date_id")
-        .groupBy("year", "month", "month_name")
+        joined.groupBy("year", "month", "month_name")
         .agg(round2(F.sum("ca"), MONEY_OUT).alias("ca_mensuel"))
         .select(
             F.col("year").cast("int").alias("year"),
@@ -110,43 +113,32 @@ def monthly_revenue(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def top_products(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-selling product names (names, not ids: equal names merge)."""
-    per_product = pre_aggregate(fact, ["product_id"], ca=_sum("sales_amount"))
-    by_name = (
-        join_dimension(per_product, dim_product.select("product_id", "product_name"), "product_id")
-        .groupBy("product_name")
-        .agg(round2(F.sum("ca"), MONEY_OUT).alias("ca"))
-    )
+    joined = through_dimension(fact, dim_product, "product_id", ["product_name"], measures={"ca": _sales()})
+    by_name = joined.groupBy("product_name").agg(round2(F.sum("ca"), MONEY_OUT).alias("ca"))
     return by_name.orderBy(F.desc("ca"), F.asc("product_name")).limit(k)
 
 
 def top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` (customer_name, segment) groups with the most revenue, with distinct orders."""
-    per_order = pre_aggregate(fact, ["customer_id", "order_id"], ca=_sum("sales_amount"))
-    customers = dim_customer.select("customer_id", "customer_name", "segment")
-    grouped = (
-        join_dimension(per_order, customers, "customer_id")
-        .groupBy("customer_name", "segment")
-        .agg(
-            round2(F.sum("ca"), MONEY_OUT).alias("ca_cumule"),
-            F.count_distinct("order_id").alias("nb_commandes"),
-        )
+    joined = through_dimension(
+        fact, dim_customer, "customer_id", ["customer_name", "segment"], ["order_id"], {"ca": _sales()}
+    )
+    grouped = joined.groupBy("customer_name", "segment").agg(
+        round2(F.sum("ca"), MONEY_OUT).alias("ca_cumule"),
+        F.count_distinct("order_id").alias("nb_commandes"),
     )
     return grouped.orderBy(F.desc("ca_cumule"), "customer_name", "segment").limit(k)
 
 
 def basket_by_segment(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Mean revenue per line and per distinct order, for each segment."""
-    per_order = pre_aggregate(
-        fact, ["customer_id", "order_id"], ca=_sum("sales_amount"), n_lines=F.count(F.lit(1))
+    joined = through_dimension(
+        fact, dim_customer, "customer_id", ["segment"], ["order_id"], {"ca": _sales(), "n_lines": _one()}
     )
-    grouped = (
-        join_dimension(per_order, dim_customer.select("customer_id", "segment"), "customer_id")
-        .groupBy("segment")
-        .agg(
-            F.sum("ca").alias("ca"),
-            F.sum("n_lines").alias("n_lines"),
-            F.count_distinct("order_id").alias("n_orders"),
-        )
+    grouped = joined.groupBy("segment").agg(
+        F.sum("ca").alias("ca"),
+        F.sum("n_lines").alias("n_lines"),
+        F.count_distinct("order_id").alias("n_orders"),
     )
     return grouped.select(
         "segment",
@@ -178,13 +170,8 @@ def yoy_growth(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def category_ranking(fact: DataFrame, dim_product: DataFrame, n: int = 3) -> DataFrame:
     """Top ``n`` product names by revenue in each category; ties share a rank and are kept."""
-    per_product = pre_aggregate(fact, ["product_id"], ca=_sum("sales_amount"))
-    products = dim_product.select("product_id", "category", "product_name")
-    by_name = (
-        join_dimension(per_product, products, "product_id")
-        .groupBy("category", "product_name")
-        .agg(F.sum("ca").alias("ca"))
-    )
+    joined = through_dimension(fact, dim_product, "product_id", ["category", "product_name"], measures={"ca": _sales()})
+    by_name = joined.groupBy("category", "product_name").agg(F.sum("ca").alias("ca"))
     rank = F.rank().over(Window.partitionBy("category").orderBy(F.desc("ca")))
     return (
         by_name.withColumn("rang_categorie", rank.cast("int"))
@@ -210,12 +197,8 @@ def moving_average_3m(fact: DataFrame, dim_date: DataFrame, n: int = 3) -> DataF
 
 def subcategory_profit(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Profit per sub-category, flagging the ones that lose money."""
-    per_product = pre_aggregate(fact, ["product_id"], marge=_sum("profit"))
-    grouped = (
-        join_dimension(per_product, dim_product.select("product_id", "sub_category"), "product_id")
-        .groupBy("sub_category")
-        .agg(round2(F.sum("marge"), MONEY_OUT).alias("marge"))
-    )
+    joined = through_dimension(fact, dim_product, "product_id", ["sub_category"], measures={"marge": _profit()})
+    grouped = joined.groupBy("sub_category").agg(round2(F.sum("marge"), MONEY_OUT).alias("marge"))
     return grouped.select("sub_category", "marge", (F.col("marge") < 0).alias("is_loss"))
 
 
@@ -273,32 +256,22 @@ def period_growth(
 
 def revenue_by_geography(fact: DataFrame, dim_region: DataFrame) -> DataFrame:
     """Revenue, profit and distinct orders per (region, state, city)."""
-    per_order = pre_aggregate(
-        fact, ["region_id", "order_id"], ca=_sum("sales_amount"), marge=_sum("profit")
+    joined = through_dimension(
+        fact, dim_region, "region_id", ["region", "state", "city"], ["order_id"], {"ca": _sales(), "marge": _profit()}
     )
-    places = dim_region.select("region_id", "region", "state", "city")
-    return (
-        join_dimension(per_order, places, "region_id")
-        .groupBy("region", "state", "city")
-        .agg(
-            round2(F.sum("ca"), MONEY_OUT).alias("ca"),
-            round2(F.sum("marge"), MONEY_OUT).alias("marge"),
-            F.count_distinct("order_id").alias("nb_commandes"),
-        )
+    return joined.groupBy("region", "state", "city").agg(
+        round2(F.sum("ca"), MONEY_OUT).alias("ca"),
+        round2(F.sum("marge"), MONEY_OUT).alias("marge"),
+        F.count_distinct("order_id").alias("nb_commandes"),
     )
 
 
 def category_monthly_revenue(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Revenue per (category, year, month) having sales."""
-    parts = pre_aggregate(fact, ["date_id", "product_id"], ca=_sum("sales_amount"))
-    by_category = (
-        join_dimension(parts, dim_product.select("product_id", "category"), "product_id")
-        .groupBy("date_id", "category")
-        .agg(_resum("ca"))
-    )
+    by_product = through_dimension(fact, dim_product, "product_id", ["category"], ["date_id"], {"ca": _sales()})
+    by_day = through_dimension(by_product, dim_date, "date_id", ["year", "month"], ["category"], _same("ca"))
     return (
-        join_dimension(by_category, dim_date.select("date_id", "year", "month"), "date_id")
-        .groupBy("category", "year", "month")
+        by_day.groupBy("category", "year", "month")
         .agg(round2(F.sum("ca"), MONEY_OUT).alias("ca"))
         .select(
             "category",
@@ -312,22 +285,14 @@ def category_monthly_revenue(fact: DataFrame, dim_date: DataFrame, dim_product:
 
 def yearly_kpis(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue, profit, margin rate, distinct orders and lines per year."""
-    per_order = pre_aggregate(
-        fact,
-        ["date_id", "order_id"],
-        ca=_sum("sales_amount"),
-        marge=_sum("profit"),
-        n_lines=F.count(F.lit(1)),
+    joined = through_dimension(
+        fact, dim_date, "date_id", ["year"], ["order_id"], {"ca": _sales(), "marge": _profit(), "n_lines": _one()}
     )
-    grouped = (
-        join_dimension(per_order, dim_date.select("date_id", "year"), "date_id")
-        .groupBy("year")
-        .agg(
-            F.sum("ca").alias("ca"),
-            F.sum("marge").alias("marge"),
-            F.count_distinct("order_id").alias("nb_commandes"),
-            F.sum("n_lines").alias("n_lines"),
-        )
+    grouped = joined.groupBy("year").agg(
+        F.sum("ca").alias("ca"),
+        F.sum("marge").alias("marge"),
+        F.count_distinct("order_id").alias("nb_commandes"),
+        F.sum("n_lines").alias("n_lines"),
     )
     return grouped.select(
         F.col("year").cast("int").alias("year"),
@@ -343,29 +308,22 @@ def loss_share_by_category_segment(
     fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame
 ) -> DataFrame:
     """Loss-making lines and their share of revenue per (category, segment)."""
-    loss = F.col("profit") < 0
-    parts = pre_aggregate(
-        fact,
-        ["product_id", "customer_id"],
-        n_lines=F.count(F.lit(1)),
-        n_loss_lines=F.count_if(loss),
-        ca=_sum("sales_amount"),
-        ca_loss=F.sum(F.when(loss, F.col("sales_amount"))),
-    )
-    by_category = (
-        join_dimension(parts, dim_product.select("product_id", "category"), "product_id")
-        .groupBy("category", "customer_id")
-        .agg(_resum("n_lines"), _resum("n_loss_lines"), _resum("ca"), _resum("ca_loss"))
+    loss = _profit() < 0
+    measures = {
+        "n_lines": _one(),
+        "n_loss_lines": F.when(loss, 1).otherwise(0).cast("bigint"),
+        "ca": _sales(),
+        "ca_loss": F.when(loss, _sales()),
+    }
+    by_product = through_dimension(fact, dim_product, "product_id", ["category"], ["customer_id"], measures)
+    by_customer = through_dimension(
+        by_product, dim_customer, "customer_id", ["segment"], ["category"], _same(*measures)
     )
-    grouped = (
-        join_dimension(by_category, dim_customer.select("customer_id", "segment"), "customer_id")
-        .groupBy("category", "segment")
-        .agg(
-            F.sum("n_lines").cast("bigint").alias("n_lines"),
-            F.sum("n_loss_lines").cast("bigint").alias("n_loss_lines"),
-            F.sum("ca").alias("ca"),
-            F.coalesce(F.sum("ca_loss"), F.lit(0)).alias("ca_loss"),
-        )
+    grouped = by_customer.groupBy("category", "segment").agg(
+        F.sum("n_lines").cast("bigint").alias("n_lines"),
+        F.sum("n_loss_lines").cast("bigint").alias("n_loss_lines"),
+        F.sum("ca").alias("ca"),
+        F.coalesce(F.sum("ca_loss"), F.lit(0)).alias("ca_loss"),
     )
     return grouped.select(
         "category",
@@ -378,12 +336,8 @@ def loss_share_by_category_segment(
 
 def seasonality_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue per calendar month pooled over all years, with its share of the total."""
-    per_day = pre_aggregate(fact, ["date_id"], ca=_sum("sales_amount"))
-    months = (
-        join_dimension(per_day, dim_date.select("date_id", "year", "month"), "date_id")
-        .groupBy("month")
-        .agg(F.sum("ca").alias("ca"), F.count_distinct("year").alias("n_years"))
-    )
+    joined = through_dimension(fact, dim_date, "date_id", ["year", "month"], measures={"ca": _sales()})
+    months = joined.groupBy("month").agg(F.sum("ca").alias("ca"), F.count_distinct("year").alias("n_years"))
     # At most twelve rows meet in this window.
     total = F.sum("ca").over(Window.partitionBy())
     return months.select(
@@ -397,55 +351,49 @@ def seasonality_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def discount_profit_by_subcategory(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Lines, revenue and profit per (sub_category, discount); a null discount is its own group."""
-    parts = pre_aggregate(
-        fact,
-        ["product_id", "discount"],
-        n_lines=F.count(F.lit(1)),
-        ca=_sum("sales_amount"),
-        marge=_sum("profit"),
-    )
-    return (
-        join_dimension(parts, dim_product.select("product_id", "sub_category"), "product_id")
-        .groupBy("sub_category", "discount")
-        .agg(
-            F.sum("n_lines").cast("bigint").alias("n_lines"),
-            round2(F.sum("ca"), MONEY_OUT).alias("ca"),
-            round2(F.sum("marge"), MONEY_OUT).alias("marge"),
-        )
-        .select("sub_category", F.col("discount").cast("decimal(5,2)").alias("discount"), "n_lines", "ca", "marge")
+    joined = through_dimension(
+        fact, dim_product, "product_id", ["sub_category"], ["discount"],
+        {"n_lines": _one(), "ca": _sales(), "marge": _profit()},
     )
+    return joined.groupBy("sub_category", "discount").agg(
+        F.sum("n_lines").cast("bigint").alias("n_lines"),
+        round2(F.sum("ca"), MONEY_OUT).alias("ca"),
+        round2(F.sum("marge"), MONEY_OUT).alias("marge"),
+    ).select("sub_category", F.col("discount").cast("decimal(5,2)").alias("discount"), "n_lines", "ca", "marge")
 
 
 def approx_orders_by_month(fact: DataFrame, dim_date: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct orders per (year, month), from mergeable HLL sketches.
 
-    One sketch per day is built map-side, days are joined to the calendar, and
-    the sketches of a month are unioned: no order id is shuffled.
-    ``lg_config_k=14`` gives a relative standard error near 0.8%.
+    With a broadcast calendar each task sketches its lines per month right
+    after the join; otherwise one sketch per day is built before the shuffle
+    join and the days of a month are unioned. No order id is shuffled either
+    way. ``lg_config_k=14`` gives a relative standard error near 0.8%.
     """
-    per_day = fact.where(F.col("order_id").isNotNull()).groupBy("date_id").agg(
-        F.hll_sketch_agg("order_id", lg_config_k).alias("sketch")
-    )
-    return (
-        join_dimension(per_day, dim_date.select("date_id", "year", "month"), "date_id")
-        .groupBy("year", "month")
-        .agg(F.hll_union_agg("sketch", True).alias("sketch"))
-        .select(
-            F.col("year").cast("int").alias("year"),
-            F.col("month").cast("int").alias("month"),
-            F.hll_sketch_estimate("sketch").cast("double").alias("approx_orders"),
+    orders = fact.where(F.col("order_id").isNotNull()).select("date_id", "order_id")
+    dates = dim_date.select("date_id", "year", "month")
+    if is_small(dim_date):
+        monthly = orders.join(F.broadcast(dates), "date_id").groupBy("year", "month").agg(
+            F.hll_sketch_agg("order_id", lg_config_k).alias("sketch")
         )
-        .orderBy("year", "month")
-    )
+    else:
+        per_day = orders.groupBy("date_id").agg(F.hll_sketch_agg("order_id", lg_config_k).alias("sketch"))
+        monthly = per_day.join(dates, "date_id").groupBy("year", "month").agg(
+            F.hll_union_agg("sketch", True).alias("sketch")
+        )
+    return monthly.select(
+        F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
+        F.hll_sketch_estimate("sketch").cast("double").alias("approx_orders"),
+    ).orderBy("year", "month")
 
 
 def approx_customers_by_segment(fact: DataFrame, dim_customer: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buying customers per segment."""
-    buyers = fact.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    return (
-        join_dimension(buyers, dim_customer.select("customer_id", "segment"), "customer_id")
-        .groupBy("segment")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+    buyers = fact.where(F.col("customer_id").isNotNull())
+    joined = through_dimension(buyers, dim_customer, "customer_id", ["segment"])
+    return joined.groupBy("segment").agg(
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")
     )
 
 
