@@ -184,3 +184,32 @@ def renamed_product_revenue(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(shifted, F.col("_lines"))), F.lit(0)).cast("bigint").alias("shifted_lines"),
         F.coalesce(F.sum(F.when(shifted, F.col("_rev"))), F.lit(0)).cast("decimal(22,2)").alias("shifted_revenue"),
     ).select("product_id", "first_name", F.col("n_names").cast("bigint").alias("n_names"), "shifted_lines", "shifted_revenue")
+
+
+def shipping_delay_by_mode(lines: DataFrame) -> DataFrame:
+    """Days from order to shipment per ship mode (a null mode is its own group).
+
+    ``n_dated`` counts lines whose two dates both parse; the mean delay is
+    exact and rounded once to two decimals; lines shipped before they were
+    ordered are counted, not dropped.
+    """
+    delay = F.datediff(parse_us_date("ship_date"), parse_us_date("order_date"))
+    return (
+        lines.groupBy("ship_mode")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count(delay).alias("n_dated"),
+            F.sum(delay).alias("_days"),
+            F.max(delay).cast("int").alias("max_delay_days"),
+            F.count_if(delay < 0).alias("n_shipped_before_order"),
+        )
+        .select(
+            "ship_mode",
+            "n_lines",
+            "n_dated",
+            exact_ratio("_days", "n_dated", 2, dtype="decimal(10,2)").alias("avg_delay_days"),
+            "max_delay_days",
+            "n_shipped_before_order",
+        )
+        .orderBy(F.asc_nulls_last("ship_mode"))
+    )

@@ -397,6 +397,23 @@ def approx_customers_by_segment(fact: DataFrame, dim_customer: DataFrame, rsd: f
     )
 
 
+def customer_value_by_segment(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Buying customers, their distinct orders, orders per customer and revenue per customer, by segment."""
+    joined = through_dimension(fact, dim_customer, "customer_id", ["segment"], ["order_id"], {"ca": _sales()})
+    grouped = joined.groupBy("segment").agg(
+        F.count_distinct("customer_id").alias("n_customers"),
+        F.count_distinct("order_id").alias("n_orders"),
+        F.sum("ca").alias("ca"),
+    )
+    return grouped.select(
+        "segment",
+        "n_customers",
+        "n_orders",
+        exact_ratio("n_orders", "n_customers", 2, dtype="decimal(10,2)").alias("orders_per_customer"),
+        exact_ratio("ca", "n_customers", 2, dtype=MONEY_OUT).alias("revenue_per_customer"),
+    ).orderBy(F.desc("revenue_per_customer"), "segment")
+
+
 # The ten standard reports, as run by the scheduled report job.
 STANDARD_REPORTS = [
     "global_kpis",

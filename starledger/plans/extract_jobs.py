@@ -87,6 +87,10 @@ def renamed_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.renamed_product_revenue(read_extract(spark, data_dir))
 
 
+def shipping_delay_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.shipping_delay_by_mode(read_extract(spark, data_dir))
+
+
 # -------------------------------------------------------------------- checks
 
 

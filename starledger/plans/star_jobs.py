@@ -120,6 +120,11 @@ def approx_customers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.approx_customers_by_segment(s["fact_sales"], s["dim_customer"])
 
 
+def customer_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return reports.customer_value_by_segment(s["fact_sales"], s["dim_customer"])
+
+
 # -------------------------------------------------------------- integrity
 
 

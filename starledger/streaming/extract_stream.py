@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.columns import exact_money, parse_us_date
 from starledger.operators.cleaning import clean_lines
+from starledger.sources.warehouse import table_path
 from starledger.sources.workdir import new_work_dir
 
 
@@ -45,6 +46,21 @@ def read_line_stream(
     return reader.parquet(source_dir)
 
 
+def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the Parquet table at ``path``, whether a folder of files or one file.
+
+    The file source watches folders; a single file is watched through its
+    folder with a file-name filter.
+    """
+    schema = spark.read.parquet(path).schema
+    files = spark.read.parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1])
+    if single:
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return read_line_stream(spark, folder, name, schema, max_files_per_trigger)
+    return read_line_stream(spark, path, "*.parquet", schema, max_files_per_trigger)
+
+
 def stream_clean_lines(
     lines: DataFrame,
     target: str,
@@ -129,7 +145,7 @@ def read_monthly_totals(spark: SparkSession, target: str) -> DataFrame:
 def stream_clean_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the extract of ``data_dir`` through the cleaning job; returns the clean sink."""
     work = target or new_work_dir(spark, "stream_clean_extract")
-    lines = read_line_stream(spark, data_dir, "order_extract.parquet")
+    lines = read_table_stream(spark, table_path(data_dir, "order_extract"))
     query = stream_clean_lines(lines, f"{work}/clean", f"{work}/_checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{work}/clean")
@@ -138,7 +154,7 @@ def stream_clean_extract(spark: SparkSession, data_dir: str, target: str | None
 def stream_monthly_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the extract of ``data_dir`` into monthly totals; returns the newest snapshot."""
     work = target or new_work_dir(spark, "stream_monthly_revenue")
-    lines = read_line_stream(spark, data_dir, "order_extract.parquet")
+    lines = read_table_stream(spark, table_path(data_dir, "order_extract"))
     query = stream_monthly_totals(lines, f"{work}/monthly", f"{work}/_checkpoint")
     query.awaitTermination()
     return read_monthly_totals(spark, f"{work}/monthly")
