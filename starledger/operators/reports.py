@@ -232,19 +232,20 @@ def period_growth(
 ) -> DataFrame:
     """Revenue growth between two years, by default the first and last years with sales."""
     years = yearly_sums(fact, dim_date)
-    first = F.lit(first_year) if first_year is not None else F.min("year")
-    last = F.lit(last_year) if last_year is not None else F.max("year")
-    bounds = years.agg(
+
+    def pick(year: int | None, default_year: Column, default_ca: Column) -> tuple[Column, Column]:
+        if year is None:
+            return default_year, default_ca
+        return F.lit(year), F.sum(F.when(F.col("year") == year, F.col("ca")))
+
+    first, first_ca = pick(first_year, F.min("year"), F.min_by("ca", "year"))
+    last, last_ca = pick(last_year, F.max("year"), F.max_by("ca", "year"))
+    picked = years.agg(
         first.cast("int").alias("first_year"),
         last.cast("int").alias("last_year"),
-        F.collect_list(F.struct("year", "ca")).alias("_years"),
+        first_ca.alias("_f"),
+        last_ca.alias("_l"),
     )
-
-    def pick(year_col: str) -> Column:
-        hit = F.filter("_years", lambda y: y["year"] == F.col(year_col))
-        return F.when(F.size(hit) > 0, hit[0]["ca"])
-
-    picked = bounds.select("first_year", "last_year", pick("first_year").alias("_f"), pick("last_year").alias("_l"))
     return picked.select(
         "first_year",
         "last_year",

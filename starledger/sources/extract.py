@@ -48,9 +48,23 @@ def read_raw_csv(spark: SparkSession, path: str, encoding: str = LATIN_1) -> Dat
     return df.select(*[F.col(f"`{h}`").alias(n) for h, n in CSV_HEADER.items()])
 
 
+# The clean CSV writes a null as an empty field and an empty string as "".
+# Reading with a null marker that cannot occur in text keeps the two apart.
+_NO_NULL_MARKER = "\u0000"
+
+
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a clean extract written by :func:`write_clean_csv` (UTF-8, ISO dates)."""
-    return _csv_reader(spark, CLEAN_EXTRACT_SCHEMA, "UTF-8").option("dateFormat", "yyyy-MM-dd").csv(path)
+    """Read a clean extract written by :func:`write_clean_csv` (UTF-8, ISO dates).
+
+    An empty field is null and a quoted empty field is an empty string, so
+    the round trip keeps text exactly.
+    """
+    return (
+        _csv_reader(spark, CLEAN_EXTRACT_SCHEMA, "UTF-8")
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("nullValue", _NO_NULL_MARKER)
+        .csv(path)
+    )
 
 
 def write_clean_csv(lines: DataFrame, path: str) -> None:
