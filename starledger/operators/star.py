@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starledger.functions.columns import day_name, is_weekend, month_name, to_cents, to_rate
 from starledger.operators.joins import null_safe_lookup, sized_broadcast
 from starledger.operators.keys import key_range, number_rows
+from starledger.plans.concurrent import run_all
 
 REGION_COLUMNS = ["region", "state", "city", "postal_code", "country"]
 # The fact looks addresses up without the country.
@@ -156,11 +157,13 @@ def build_star(lines: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) ->
     the stored dimensions, and the line-number range is measured only once.
     """
     rows = line_range(lines)
-    tables = {
-        "dim_date": keep(build_dim_date(lines, rows), "dim_date"),
-        "dim_customer": keep(build_dim_customer(lines), "dim_customer"),
-        "dim_product": keep(build_dim_product(lines), "dim_product"),
-        "dim_region": keep(build_dim_region(lines, rows), "dim_region"),
+    builds = {
+        "dim_date": lambda: keep(build_dim_date(lines, rows), "dim_date"),
+        "dim_customer": lambda: keep(build_dim_customer(lines), "dim_customer"),
+        "dim_product": lambda: keep(build_dim_product(lines), "dim_product"),
+        "dim_region": lambda: keep(build_dim_region(lines, rows), "dim_region"),
     }
+    # The four dimensions are independent Spark jobs; they are stored side by side.
+    tables = run_all(builds)
     tables["fact_sales"] = keep(build_fact_sales(lines, tables["dim_date"], tables["dim_region"], rows), "fact_sales")
     return tables

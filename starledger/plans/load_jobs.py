@@ -7,6 +7,7 @@ wrote, read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators import quality, reports, star
 from starledger.operators.cleaning import clean_lines, cleaning_violations
+from starledger.plans.concurrent import run_all
 from starledger.plans.extract_jobs import read_extract
 from starledger.schemas import FOREIGN_KEYS, REQUIRED_COLUMNS
 from starledger.sources.extract import read_clean_csv, read_raw_csv, write_clean_csv
@@ -163,13 +165,20 @@ def extract_to_region_category_report(spark: SparkSession, data_dir: str) -> Dat
 
 
 def publish_reports(star_tables: dict[str, DataFrame], target: str) -> dict[str, str]:
-    """Write each standard report as its own Parquet table under ``target``."""
-    paths = {}
-    for name, df in reports.standard_reports(star_tables).items():
-        path = table_path(target, name)
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
-    return paths
+    """Write each standard report as its own Parquet table under ``target``.
+
+    The reports are independent, so their jobs run side by side.
+    """
+
+    def write(df: DataFrame, path: str) -> Callable[[], str]:
+        def run() -> str:
+            df.write.mode("errorifexists").parquet(path)
+            return path
+
+        return run
+
+    frames = reports.standard_reports(star_tables)
+    return run_all({name: write(df, table_path(target, name)) for name, df in frames.items()})
 
 
 def publish_report_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

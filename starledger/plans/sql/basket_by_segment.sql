@@ -6,4 +6,4 @@ WITH g AS (
 SELECT segment,
   CASE WHEN n = 0 THEN NULL ELSE ((sign(s) * ((2 * abs(s) + n) // (2 * n)))::DECIMAL(18,0) * 0.01)::DECIMAL(22,2) END AS panier_moyen,
   CASE WHEN o = 0 THEN NULL ELSE ((sign(s) * ((2 * abs(s) + o) // (2 * o)))::DECIMAL(18,0) * 0.01)::DECIMAL(22,2) END AS ca_moyen_par_commande
-FROM g ORDER BY panier_moyen DESC
+FROM g ORDER BY panier_moyen DESC, segment

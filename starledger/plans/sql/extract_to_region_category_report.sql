@@ -14,4 +14,4 @@ f AS (
 SELECT r.region, p.category, round(sum(f.sales_amount), 2)::DECIMAL(22,2) AS ca,
        round(sum(f.profit), 2)::DECIMAL(22,2) AS marge
 FROM f JOIN dr r ON f.region_id = r.region_id JOIN dp p ON f.product_id = p.product_id
-GROUP BY r.region, p.category ORDER BY ca DESC
+GROUP BY r.region, p.category ORDER BY ca DESC, r.region, p.category
