@@ -1,4 +1,4 @@
-"""Column expressions against plain Python references."""
+"""Column expressions against the same arithmetic done in plain Python."""
 
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starledger.functions.columns import exact_ratio, pad_postal_code, parse_us_date, to_cents
 
 
-def reference_ratio(num: Decimal, den: Decimal, digits: int, factor: int):
+def python_ratio(num: Decimal, den: Decimal, digits: int, factor: int):
     if den == 0:
         return None
     with localcontext() as ctx:
@@ -27,7 +27,7 @@ def test_exact_ratio_rounds_half_away_from_zero(spark, pairs, spec):
     digits, factor = spec
     df = spark.createDataFrame(pairs, "n decimal(22,2), d decimal(22,2)")
     got = [r[0] for r in df.select(exact_ratio("n", "d", digits, factor, "decimal(38,4)")).collect()]
-    want = [reference_ratio(n, d, digits, factor) for n, d in pairs]
+    want = [python_ratio(n, d, digits, factor) for n, d in pairs]
     assert got == want
 
 
