@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from starledger.schemas import STAR_TABLES
+from starledger.schemas import STAR_SCHEMAS, STAR_TABLES
 
 _PUBLISH_LOG_SCHEMA = StructType(
     [StructField("version", StringType(), False), StructField("published_at", TimestampType(), False)]
@@ -45,6 +45,39 @@ def read_star(spark: SparkSession, directory: str) -> dict[str, DataFrame]:
     return read_tables(spark, directory, STAR_TABLES)
 
 
+def append_table(df: DataFrame, path: str) -> None:
+    """Append ``df`` to the Parquet table at ``path``, matching columns by name.
+
+    Missing columns are an error rather than silently shifted data.
+    """
+    spark = df.sparkSession
+    try:
+        target = spark.read.parquet(path).columns
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        target = df.columns
+    missing = [c for c in target if c not in df.columns]
+    if missing:
+        raise ValueError(f"cannot append to {path}: missing columns {missing}")
+    df.select(*target).write.mode("append").parquet(path)
+
+
+def declare_star(spark: SparkSession, directory: str) -> dict[str, DataFrame]:
+    """Create the five star tables, empty and typed, where they do not exist yet."""
+    out = {}
+    for name in STAR_TABLES:
+        path = table_path(directory, name)
+        try:
+            out[name] = spark.read.parquet(path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            spark.createDataFrame([], STAR_SCHEMAS[name]).write.parquet(path)
+            out[name] = spark.read.parquet(path)
+    return out
+
+
 class Warehouse:
     """A versioned star schema rooted at ``root`` (any Hadoop-compatible path)."""
 

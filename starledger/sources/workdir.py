@@ -7,16 +7,24 @@ never a machine-local folder. The cluster names that folder in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is configured."""
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.
+
+    A session running in local mode without one gets a fresh temporary
+    folder (every task runs on this machine then); on a cluster a missing
+    setting is an error, since a machine-local folder is not shared.
+    """
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starledger-"))
+        base = sc.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: configure a folder on storage shared by all "
