@@ -232,13 +232,32 @@ def extract_quality_report(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """One row: all rows, distinct rows (nulls equal nulls) and surplus copies."""
+    """One row: all rows, distinct rows (nulls equal nulls) and surplus copies.
+
+    Whole rows are wide, so they are not shuffled wholesale: rows are first
+    counted per 64-bit hash of all their columns (an 8-byte key, combined
+    map-side). Only rows whose hash occurs more than once can be copies; just
+    those are grouped on their full contents to count exact copies, so a hash
+    collision costs a comparison, never a wrong answer.
+    """
     cols = cols or df.columns
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_distinct"),
-    ).withColumn("n_duplicates", F.col("n_rows") - F.col("n_distinct"))
+    hashed = df.select(F.xxhash64(*[F.col(c) for c in cols]).alias("_h"), *cols)
+    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+    candidates = per_hash.where(F.col("_n") > 1).select("_h")
+    copies = (
+        hashed.join(candidates, "_h", "left_semi")
+        .groupBy("_h", *cols)
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .where(F.col("_c") > 1)
+    )
+    parts = per_hash.select(F.col("_n").alias("rows"), F.lit(0).cast("bigint").alias("surplus")).unionByName(
+        copies.select(F.lit(0).cast("bigint").alias("rows"), (F.col("_c") - 1).alias("surplus"))
+    )
+    totals = parts.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("surplus"), F.lit(0)).cast("bigint").alias("n_duplicates"),
+    )
+    return totals.select("n_rows", (F.col("n_rows") - F.col("n_duplicates")).alias("n_distinct"), "n_duplicates")
 
 
 def keys_with_several_values(df: DataFrame, key: str, attr: str) -> DataFrame:

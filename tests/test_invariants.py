@@ -54,3 +54,25 @@ def test_declared_star_is_empty_and_typed(spark, tmp_path):
     tables = declare_star(spark, str(tmp_path / "star"))
     assert tables["fact_sales"].schema["sales_amount"].dataType.simpleString() == "decimal(12,2)"
     assert all(df.count() == 0 for df in tables.values())
+
+
+def test_duplicate_counts_against_brute_force(spark):
+    from collections import Counter
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from starledger.operators.quality import duplicate_counts
+
+    value = st.one_of(st.none(), st.integers(0, 2))
+    text = st.one_of(st.none(), st.sampled_from(["", "a", "a ", "A"]))
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.tuples(value, text, value), max_size=25))
+    def check(rows):
+        df = spark.createDataFrame(rows, "a int, b string, c int")
+        got = duplicate_counts(df).first()
+        distinct = len(Counter(rows))
+        assert (got["n_rows"], got["n_distinct"], got["n_duplicates"]) == (len(rows), distinct, len(rows) - distinct)
+
+    check()
