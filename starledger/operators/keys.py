@@ -24,6 +24,13 @@ MIN_BUCKET_WIDTH = 1 << 20
 BUCKETS_PER_CORE = 4
 
 
+def bucket_width(df: DataFrame, lo: int, hi: int) -> int:
+    """Width of the order-key ranges: at most MAX_BUCKETS ranges, a few per core when small."""
+    span = hi - lo + 1
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(span / MAX_BUCKETS), min(MIN_BUCKET_WIDTH, math.ceil(span / (BUCKETS_PER_CORE * cores))), 1)
+
+
 def key_range(df: DataFrame, order_col: str) -> tuple[int, int] | None:
     """(min, max) of an integral column, or None for an empty frame (one small aggregate)."""
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
@@ -54,13 +61,7 @@ def number_rows(
     if bounds is None:
         return df.withColumn(out_col, F.lit(None).cast(out_type))
     lo, hi = bounds
-    span = hi - lo + 1
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    width = max(
-        math.ceil(span / MAX_BUCKETS),
-        min(MIN_BUCKET_WIDTH, math.ceil(span / (BUCKETS_PER_CORE * cores))),
-        1,
-    )
+    width = bucket_width(df, lo, hi)
     bucket: Column = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
 
     with_bucket = df.withColumn("_bucket", bucket)

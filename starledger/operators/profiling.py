@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.columns import exact_money, exact_ratio, parse_us_date
+from starledger.operators.ordered import max_before
 from starledger.operators.quality import duplicate_counts, keys_with_several_values
 from starledger.schemas import CATEGORICAL_COLUMNS, PROFILED_TEXT_COLUMNS
 
@@ -213,3 +214,33 @@ def shipping_delay_by_mode(lines: DataFrame) -> DataFrame:
         )
         .orderBy(F.asc_nulls_last("ship_mode"))
     )
+
+
+def late_order_lines(lines: DataFrame) -> DataFrame:
+    """Lines that arrived late: in file order, after a line with a later order date.
+
+    Per (year, month) of the order date: lines, late lines, their revenue
+    (cents per line) and their share of the month's lines. These are the
+    lines that change a monthly figure after it was first reported.
+    """
+    dated = lines.select("row_id", parse_us_date("order_date").alias("d"), F.round(exact_money("sales"), 2).alias("c"))
+    flagged = max_before(dated, "row_id", "d", "_latest_before").withColumn(
+        "_late", F.coalesce(F.col("d") < F.col("_latest_before"), F.lit(False))
+    )
+    grouped = (
+        flagged.where(F.col("d").isNotNull())
+        .groupBy(F.year("d").alias("year"), F.month("d").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count_if("_late").alias("n_late_lines"),
+            F.coalesce(F.sum(F.when(F.col("_late"), F.col("c"))), F.lit(0)).cast("decimal(22,2)").alias("late_revenue"),
+        )
+    )
+    return grouped.select(
+        F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
+        "n_lines",
+        "n_late_lines",
+        "late_revenue",
+        exact_ratio("n_late_lines", "n_lines", 2, 100, "decimal(10,2)").alias("late_line_pct"),
+    ).orderBy("year", "month")

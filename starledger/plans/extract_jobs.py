@@ -91,6 +91,10 @@ def shipping_delay_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.shipping_delay_by_mode(read_extract(spark, data_dir))
 
 
+def late_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.late_order_lines(read_extract(spark, data_dir))
+
+
 # -------------------------------------------------------------------- checks
 
 

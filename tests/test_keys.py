@@ -20,3 +20,18 @@ def test_numbering_across_many_buckets(spark, monkeypatch):
 def test_numbering_empty_input(spark):
     df = spark.createDataFrame([], "k long")
     assert keys.number_rows(df, "k", "n").count() == 0
+
+
+def test_max_before_across_many_buckets(spark, monkeypatch):
+    from starledger.operators.ordered import max_before
+
+    monkeypatch.setattr(keys, "MIN_BUCKET_WIDTH", 5)
+    monkeypatch.setattr(keys, "MAX_BUCKETS", 8)
+    rows = [(i, (i * 37) % 23 if i % 7 else None) for i in range(1, 120)]
+    df = spark.createDataFrame(rows, "k long, v int").repartition(4)
+    got = {r["k"]: r["m"] for r in max_before(df, "k", "v", "m").collect()}
+    best = None
+    for k, v in rows:
+        assert got[k] == best, k
+        if v is not None:
+            best = v if best is None else max(best, v)
