@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.columns import exact_money, exact_ratio, pad_postal_code, parse_us_date
-from starledger.operators.joins import is_small, sized_broadcast
+from starledger.operators.joins import is_small
+from starledger.sources.workdir import materialize
 from starledger.schemas import (
     FACT_REQUIRED_COLUMNS,
     FOREIGN_KEYS,
@@ -405,7 +406,9 @@ def duplicated_key_rows(star: dict[str, DataFrame]) -> DataFrame:
             .where(F.col("n_copies") > 1)
             .withColumnRenamed(key, "_k")
         )
-        rows = dim.join(sized_broadcast(shared), dim[key].eqNullSafe(F.col("_k")))
+        # ``shared`` is an aggregate: adaptive execution measures it at run time
+        # and broadcasts it when small, without computing it twice.
+        rows = dim.join(shared, dim[key].eqNullSafe(F.col("_k")))
         parts.append(
             rows.select(
                 F.lit(table).alias("table_name"),
@@ -420,19 +423,29 @@ def duplicated_key_rows(star: dict[str, DataFrame]) -> DataFrame:
 def orphan_fact_rows(star: dict[str, DataFrame]) -> DataFrame:
     """Fact rows with at least one null or unmatched dimension key, flagged per key.
 
-    The orphan key values of each foreign key are found first on the reduced
-    per-key fact; only those (normally few) values are joined back to the
-    fact, broadcast after a size check.
+    The orphan key values of all four foreign keys are found first on the
+    per-key reduced fact and stored once as one small table (normally a
+    handful of values). After a size check that table is broadcast, and the
+    fact is flagged in a single pass with no shuffle of its rows.
     """
     fact = star["fact_sales"]
+    bad = _union_all(
+        [
+            orphan_keys(fact, fk, star[dim_t], pk)
+            .where(F.col(fk).isNotNull())
+            .select(F.lit(fk).alias("_fk"), F.col(fk).cast("string").alias("_key"))
+            for fk, (dim_t, pk) in FOREIGN_KEYS.items()
+        ]
+    )
+    bad = materialize(bad, "orphan_keys")
+    small = is_small(bad)
     flagged = fact.select("sales_id", "order_id", *FOREIGN_KEYS.keys())
     flags = []
-    for fk, (dim_t, pk) in FOREIGN_KEYS.items():
+    for fk in FOREIGN_KEYS:
         flag = f"bad_{fk.removesuffix('_id')}"
-        bad = orphan_keys(fact, fk, star[dim_t], pk).where(F.col(fk).isNotNull()).select(
-            F.col(fk).alias(f"_bad_{fk}"), F.lit(True).alias(f"_hit_{fk}")
-        )
-        flagged = flagged.join(sized_broadcast(bad), flagged[fk] == F.col(f"_bad_{fk}"), "left")
+        keys = bad.where(F.col("_fk") == fk).select(F.col("_key").alias(f"_bad_{fk}"), F.lit(True).alias(f"_hit_{fk}"))
+        keys = F.broadcast(keys) if small else keys
+        flagged = flagged.join(keys, flagged[fk].cast("string") == F.col(f"_bad_{fk}"), "left")
         flagged = flagged.withColumn(flag, F.col(fk).isNull() | F.col(f"_hit_{fk}").isNotNull())
         flags.append(flag)
     cond = F.lit(False)
