@@ -11,6 +11,7 @@ whose number is capped, meet in one place.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +46,7 @@ def number_rows(
     out_type: str = "bigint",
     bounds_from: DataFrame | None = None,
     bounds: tuple[int, int] | None = None,
+    bucket_counts: Callable[[Column], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``out_col`` numbering the rows of ``df`` 1..N by ``order_col``.
 
@@ -54,7 +56,9 @@ def number_rows(
     Only a range covering every ``order_col`` value is needed: ``bounds``
     gives it directly (for instance the line-number range of the extract the
     rows were derived from), ``bounds_from`` names a cheaper frame to measure
-    it on; otherwise ``df`` itself is measured.
+    it on; otherwise ``df`` itself is measured. ``bucket_counts``, given the
+    bucket expression over ``order_col``, may return the rows per bucket
+    (columns ``_bucket``, ``_n``) from a cheaper source than ``df``.
     """
     if bounds is None:
         bounds = key_range(df if bounds_from is None else bounds_from, order_col)
@@ -65,7 +69,10 @@ def number_rows(
     bucket: Column = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
 
     with_bucket = df.withColumn("_bucket", bucket)
-    counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    if bucket_counts is None:
+        counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        counts = bucket_counts(bucket)
     # One row per bucket, at most MAX_BUCKETS rows: a bounded single-task window.
     offsets = counts.select(
         "_bucket",

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.columns import day_name, is_weekend, month_name, to_cents, to_rate
-from starledger.operators.joins import null_safe_lookup, sized_broadcast
+from starledger.operators.joins import is_small, null_safe_lookup, sized_broadcast
 from starledger.operators.keys import key_range, number_rows
 from starledger.plans.concurrent import run_all
 
@@ -123,6 +123,31 @@ def lookup_flags(lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame) -
     )
 
 
+def _resolved_rows_per_bucket(
+    lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame
+) -> Callable[[Column], DataFrame]:
+    """Fact rows per key bucket, without looking every line up again.
+
+    A line yields one fact row per matching date row times per matching
+    address row (at least one each, as the lookups are left joins). Lines are
+    reduced map-side to (bucket, date, address) counts, and only those meet
+    the per-key match counts of the two dimensions.
+    """
+
+    def counts(bucket: Column) -> DataFrame:
+        per_key = lines.groupBy(bucket.alias("_bucket"), "order_date", *REGION_LOOKUP_KEYS).agg(
+            F.count(F.lit(1)).alias("_lines")
+        )
+        date_matches = dim_date.groupBy(F.col("full_date").alias("order_date")).agg(F.count(F.lit(1)).alias("_dm"))
+        region_matches = dim_region.groupBy(*REGION_LOOKUP_KEYS).agg(F.count(F.lit(1)).alias("_rm"))
+        with_dates = per_key.join(date_matches, "order_date", "left")
+        weighted = null_safe_lookup(with_dates, region_matches, REGION_LOOKUP_KEYS, "left")
+        rows = F.col("_lines") * F.coalesce("_dm", F.lit(1)) * F.coalesce("_rm", F.lit(1))
+        return weighted.groupBy("_bucket").agg(F.sum(rows).alias("_n"))
+
+    return counts
+
+
 def build_fact_sales(
     lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame, rows: RowRange = None
 ) -> DataFrame:
@@ -131,8 +156,16 @@ def build_fact_sales(
     ``sales_id`` numbers the rows 1..N in ``row_id`` order.
     """
     resolved = resolve_keys(lines, dim_date, dim_region)
+    counts = None if is_small(dim_region) else _resolved_rows_per_bucket(lines, dim_date, dim_region)
     keyed = number_rows(
-        resolved, "row_id", "sales_id", tie_cols=["region_id"], out_type="bigint", bounds_from=lines, bounds=rows
+        resolved,
+        "row_id",
+        "sales_id",
+        tie_cols=["region_id"],
+        out_type="bigint",
+        bounds_from=lines,
+        bounds=rows,
+        bucket_counts=counts,
     )
     return keyed.select(
         "sales_id",

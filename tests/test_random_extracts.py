@@ -90,3 +90,12 @@ def test_random_extracts(spark, tmp_path_factory, name):
         assert ok, msg
 
     check()
+
+
+@pytest.mark.parametrize("name", ["build_fact_sales", "check_row_count", "check_lookups"])
+def test_random_extracts_without_broadcasts(spark, tmp_path_factory, monkeypatch, name):
+    # No dimension may be broadcast, so the fact build counts rows per key bucket from partial aggregates.
+    from starledger.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", -1)
+    test_random_extracts(spark, tmp_path_factory, name)
