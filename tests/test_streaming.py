@@ -1,24 +1,21 @@
 """Streaming jobs resume after a stop without losing or repeating lines."""
 
-from pyspark.sql import functions as F
-
 from starledger.operators.cleaning import clean_lines
 from starledger.streaming import extract_stream
 from tests.oracle import run_sql
 
 
 def split_extract(spark, data_dir, landing, parts):
+    """Write the whole extract as ``parts`` files, as a sequence of arriving exports would be."""
     extract = spark.read.parquet(f"{data_dir}/order_extract.parquet")
-    chunks = extract.withColumn("_part", F.col("row_id") % parts)
-    for p in range(parts):
-        chunks.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{landing}/part{p}")
+    extract.repartition(parts).write.parquet(f"{landing}/all")
     return extract
 
 
 def landing_files(landing):
     import glob
 
-    return sorted(glob.glob(f"{landing}/part*/*.parquet"))
+    return sorted(glob.glob(f"{landing}/all/*.parquet"))
 
 
 def test_clean_stream_restart_gives_batch_result(spark, data_root, tmp_path):
