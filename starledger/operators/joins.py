@@ -69,6 +69,8 @@ def through_dimension(
     Returns ``key``, ``carry``, the ``measures`` (named as given) and
     ``dim_cols``. Each measure is a per-row expression whose values the
     caller must only ``sum``; rows may be single lines or partial groups.
+    Without measures the caller may only count distinct values: rows may
+    then be single lines or distinct (key, carry) combinations.
     """
     carry = [c for c in (carry or []) if c != key]
     measures = measures or {}
@@ -76,7 +78,10 @@ def through_dimension(
     if is_small(dim, max_rows):
         rows = fact.select(key, *carry, *[e.alias(n) for n, e in measures.items()])
         return rows.join(F.broadcast(dim_side), key)
-    parts = fact.groupBy(key, *carry).agg(*[F.sum(e).alias(n) for n, e in measures.items()])
+    if measures:
+        parts = fact.groupBy(key, *carry).agg(*[F.sum(e).alias(n) for n, e in measures.items()])
+    else:
+        parts = fact.select(key, *carry).distinct()
     return parts.join(dim_side, key)
 
 

@@ -1,12 +1,16 @@
 """Approximate distinct counts stay within 5% of the exact counts."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from starledger.operators import reports
+from starledger.operators import joins, reports
 from starledger.sources.warehouse import read_star
 
 
-def test_orders_by_month_and_customers_by_segment(spark, data_root):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_orders_by_month_and_customers_by_segment(spark, data_root, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", -1)
     for folder in ("sf0.01", "odd"):
         s = read_star(spark, str(data_root / folder))
         f, d, c = s["fact_sales"], s["dim_date"], s["dim_customer"]

@@ -33,6 +33,7 @@ STAR_JOBS = [
     "revenue_by_geography", "category_monthly_revenue", "yearly_kpis", "loss_share_by_category_segment",
     "seasonality_by_month", "discount_profit_by_subcategory", "check_foreign_keys", "orphan_fact_rows",
     "duplicated_key_rows", "warehouse_test_suite", "build_fact_sales", "check_lookups", "check_row_count",
+    "customer_value_by_segment", "load_warehouse",
 ]
 
 
