@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starledger.functions.columns import day_name, is_weekend, month_name, to_cents, to_rate
 from starledger.operators.joins import is_small, null_safe_lookup, sized_broadcast
 from starledger.operators.keys import key_range, number_rows
-from starledger.plans.concurrent import run_all
+from starledger.operators.parallel import run_all
 
 REGION_COLUMNS = ["region", "state", "city", "postal_code", "country"]
 # The fact looks addresses up without the country.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators import quality, reports, star
 from starledger.operators.cleaning import clean_lines, cleaning_violations
-from starledger.plans.concurrent import run_all
+from starledger.operators.parallel import run_all
 from starledger.plans.extract_jobs import read_extract
 from starledger.schemas import FOREIGN_KEYS, REQUIRED_COLUMNS
 from starledger.sources.extract import read_clean_csv, read_raw_csv, write_clean_csv
