@@ -53,15 +53,25 @@ def profile_shape(df: DataFrame) -> DataFrame:
     )
 
 
-def postal_code_length_histogram(lines: DataFrame) -> DataFrame:
-    """Lines per character length of the raw postal code; null codes form one row."""
+def length_histogram(df: DataFrame, column: str, out_col: str = "length") -> DataFrame:
+    """Rows per character length of ``column`` (cast to text); nulls form one row."""
     return (
-        lines.groupBy(F.length("postal_code").cast("int").alias("code_length"))
+        df.groupBy(F.length(F.col(column).cast("string")).cast("int").alias(out_col))
         .agg(F.count(F.lit(1)).alias("n_rows"))
-        .orderBy(F.desc("n_rows"), F.asc_nulls_last("code_length"))
+        .orderBy(F.desc("n_rows"), F.asc_nulls_last(out_col))
     )
 
 
+def postal_code_length_histogram(lines: DataFrame) -> DataFrame:
+    """Lines per character length of the raw postal code; null codes form one row."""
+    return length_histogram(lines, "postal_code", "code_length")
+
+
+def first_lines(lines: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` lines in file order (a sorted top-n, not a scan of one partition)."""
+    return lines.orderBy("row_id").limit(n)
+
+
 def short_postal_code_examples(lines: DataFrame, length: int = 4, n: int = 10) -> DataFrame:
     """The first ``n`` (state, city, code) groups in file order whose raw code has ``length`` characters."""
     return (
@@ -100,17 +110,16 @@ def name_conflict_counts(lines: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def conflicting_values(df: DataFrame, key: str, attr: str, n: int = 20) -> DataFrame:
+    """The first ``n`` distinct (key, value) pairs behind keys carrying several non-null values."""
+    pairs = df.where(F.col(key).isNotNull() & F.col(attr).isNotNull()).select(key, attr).distinct()
+    several = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return pairs.join(several.select(key), key, "left_semi").orderBy(key, attr).limit(n)
+
+
 def conflicting_product_names(lines: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` distinct (product_id, product_name) pairs behind ids with several names."""
-    pairs = lines.where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull()).select(
-        "product_id", "product_name"
-    ).distinct()
-    several = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return (
-        pairs.join(several.select("product_id"), "product_id", "left_semi")
-        .orderBy("product_id", "product_name")
-        .limit(n)
-    )
+    return conflicting_values(lines, "product_id", "product_name", n)
 
 
 def max_text_lengths(lines: DataFrame, columns: list[str] = PROFILED_TEXT_COLUMNS) -> DataFrame:
@@ -120,10 +129,15 @@ def max_text_lengths(lines: DataFrame, columns: list[str] = PROFILED_TEXT_COLUMN
     return agg.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.column_name", "_p.max_length")
 
 
+def date_range(lines: DataFrame, column: str = "order_date", prefix: str = "order") -> DataFrame:
+    """First and last date of a raw ``M/d/yyyy`` text column (padded or not); nulls ignored."""
+    d = parse_us_date(column)
+    return lines.agg(F.min(d).alias(f"first_{prefix}_date"), F.max(d).alias(f"last_{prefix}_date"))
+
+
 def order_date_range(lines: DataFrame) -> DataFrame:
-    """First and last order date (raw ``M/d/yyyy`` text, padded or not)."""
-    d = parse_us_date("order_date")
-    return lines.agg(F.min(d).alias("first_order_date"), F.max(d).alias("last_order_date"))
+    """First and last order date."""
+    return date_range(lines, "order_date", "order")
 
 
 def loss_profile(lines: DataFrame) -> DataFrame:

@@ -121,8 +121,12 @@ def check_row_count(source: DataFrame, fact: DataFrame) -> DataFrame:
     return row_counts(source, fact).withColumn("passed", F.col("n_source") == F.col("n_fact"))
 
 
-def reconcile_revenue(lines: DataFrame, sales: str = "sales") -> DataFrame:
-    """Report: source total against the total of per-line amounts rounded to cents."""
+def reconcile_revenue(lines: DataFrame, sales: str = "sales", tolerance: Decimal | None = None) -> DataFrame:
+    """Report: source total against the total of per-line amounts rounded to cents.
+
+    With a ``tolerance`` it becomes a gate: a ``passed`` column tells whether
+    the absolute difference stays within it.
+    """
     exact = exact_money(sales)
     agg = lines.agg(
         F.sum(exact).alias("_src"),
@@ -130,7 +134,12 @@ def reconcile_revenue(lines: DataFrame, sales: str = "sales") -> DataFrame:
     )
     src = F.round(F.col("_src"), 2).cast("decimal(28,2)")
     wh = F.round(F.col("_wh"), 2).cast("decimal(28,2)")
-    return agg.select(src.alias("source_total"), wh.alias("warehouse_total"), (wh - src).cast("decimal(28,2)").alias("difference"))
+    out = agg.select(
+        src.alias("source_total"), wh.alias("warehouse_total"), (wh - src).cast("decimal(28,2)").alias("difference")
+    )
+    if tolerance is not None:
+        out = out.withColumn("passed", F.abs(F.col("difference")) <= F.lit(Decimal(str(tolerance))))
+    return out
 
 
 def check_postal_length(lines: DataFrame, n: int = POSTAL_CODE_WIDTH) -> DataFrame:
