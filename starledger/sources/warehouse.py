@@ -109,9 +109,10 @@ class Warehouse:
 
     def publish(self, version: str) -> None:
         """Make ``version`` the one readers see (a one-row append to the publish log)."""
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame([(version, now)], _PUBLISH_LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").json(self.publish_log)
+        row = self.spark.range(1).select(
+            F.lit(version).alias("version"), F.current_timestamp().alias("published_at")
+        )
+        row.write.mode("append").json(self.publish_log)
 
     def published_version(self) -> str | None:
         """The newest published version, or None when nothing was ever published."""
