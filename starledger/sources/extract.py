@@ -32,10 +32,15 @@ def _csv_reader(spark: SparkSession, schema: StructType, encoding: str):
     )
 
 
-def _header_schema(schema: StructType) -> StructType:
-    """The same types under the export's own header names."""
+def raw_header_schema() -> StructType:
+    """The raw extract's types under the export's own header names (``Order ID``, ...)."""
     names = list(CSV_HEADER.keys())
-    return StructType([StructField(names[i], f.dataType, True) for i, f in enumerate(schema.fields)])
+    return StructType([StructField(names[i], f.dataType, True) for i, f in enumerate(RAW_EXTRACT_SCHEMA.fields)])
+
+
+def with_extract_names(df: DataFrame) -> DataFrame:
+    """Rename the export's header columns to the snake_case extract columns."""
+    return df.select(*[F.col(f"`{h}`").alias(n) for h, n in CSV_HEADER.items()])
 
 
 def read_raw_csv(spark: SparkSession, path: str, encoding: str = LATIN_1) -> DataFrame:
@@ -44,8 +49,7 @@ def read_raw_csv(spark: SparkSession, path: str, encoding: str = LATIN_1) -> Dat
     Dates and postal codes stay text; money is read as exact decimals.
     A malformed record fails the read.
     """
-    df = _csv_reader(spark, _header_schema(RAW_EXTRACT_SCHEMA), encoding).csv(path)
-    return df.select(*[F.col(f"`{h}`").alias(n) for h, n in CSV_HEADER.items()])
+    return with_extract_names(_csv_reader(spark, raw_header_schema(), encoding).csv(path))
 
 
 # The clean CSV writes a null as an empty field and an empty string as "".

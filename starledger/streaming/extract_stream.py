@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.columns import exact_money, parse_us_date
 from starledger.operators.cleaning import clean_lines
+from starledger.sources.extract import LATIN_1, raw_header_schema, with_extract_names
 from starledger.sources.warehouse import table_path
 from starledger.sources.workdir import new_work_dir
 
@@ -46,6 +47,27 @@ def read_line_stream(
     return reader.parquet(source_dir)
 
 
+def read_csv_stream(
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None, encoding: str = LATIN_1
+) -> DataFrame:
+    """A stream of raw lines from CSV exports (header, Latin-1) landing in ``source_dir``.
+
+    Read with the same explicit schema as a single export, so dates and postal
+    codes stay text and money is exact.
+    """
+    reader = (
+        spark.readStream.schema(raw_header_schema())
+        .option("header", True)
+        .option("encoding", encoding)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return with_extract_names(reader.csv(source_dir))
+
+
 def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet table at ``path``, whether a folder of files or one file.
 

@@ -59,3 +59,19 @@ def test_monthly_stream_counts_late_lines_once(spark, data_root, tmp_path):
     got = sorted(tuple(r) for r in extract_stream.read_monthly_totals(spark, target).collect())
     _, expected = run_sql("stream_monthly_revenue", src)
     assert got == sorted(tuple(r) for r in expected)
+
+
+def test_clean_stream_from_latin1_csv_exports(spark, tmp_path):
+    from tests.fixtures import ROWS, write_raw_csv
+
+    landing = tmp_path / "exports"
+    landing.mkdir()
+    write_raw_csv(landing, ROWS[:5], "export-1.csv")
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "clean")
+    extract_stream.stream_clean_lines(extract_stream.read_csv_stream(spark, str(landing)), out, ck).awaitTermination()
+    write_raw_csv(landing, ROWS[5:], "export-2.csv")
+    extract_stream.stream_clean_lines(extract_stream.read_csv_stream(spark, str(landing)), out, ck).awaitTermination()
+    clean = spark.read.parquet(out)
+    assert sorted(r["row_id"] for r in clean.collect()) == list(range(1, 13))
+    first = clean.where("row_id = 1").first()
+    assert first["customer_name"] == "Zoé Marin" and first["postal_code"] == "02108"
