@@ -76,3 +76,18 @@ def test_duplicate_counts_against_brute_force(spark):
         assert (got["n_rows"], got["n_distinct"], got["n_duplicates"]) == (len(rows), distinct, len(rows) - distinct)
 
     check()
+
+
+def test_load_from_clean_parquet_matches_load_from_csv(spark, tmp_path):
+    from starledger.plans.load_jobs import clean_raw_csv, load_star
+    from starledger.sources.warehouse import Warehouse
+
+    clean = clean_raw_csv(spark, write_raw_csv(tmp_path), str(tmp_path / "clean.csv"))
+    clean.write.parquet(str(tmp_path / "clean.parquet"))
+    a = load_star(spark, str(tmp_path / "clean.csv"), str(tmp_path / "wh_csv"))
+    b = load_star(spark, str(tmp_path / "clean.parquet"), str(tmp_path / "wh_parquet"), fmt="parquet")
+    assert a.published and b.published
+    sa = Warehouse(spark, str(tmp_path / "wh_csv")).read_published()
+    sb = Warehouse(spark, str(tmp_path / "wh_parquet")).read_published()
+    for name in sa:
+        assert _same(sa[name], sb[name]), name
