@@ -85,8 +85,12 @@ def _row(check: str, table: str, column: str, one_row: DataFrame, value: str) ->
     )
 
 
-def load_checks(lines: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """The 24 gates of a load, evaluated together over the written tables."""
+def load_checks(lines: DataFrame, tables: dict[str, DataFrame], not_null_gate: bool = False) -> DataFrame:
+    """The 24 gates of a load, evaluated together over the written tables.
+
+    With ``not_null_gate`` five more rows gate the NOT NULL declarations of
+    the star (a line without profit, for instance, then rejects the load).
+    """
     fact = tables["fact_sales"]
     line_level = lines.agg(
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in REQUIRED_COLUMNS],
@@ -110,10 +114,17 @@ def load_checks(lines: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(_row("unique_key", table, key, quality.duplicated_key_values(tables[table], key), "n"))
     for fk, (dim_t, pk) in FOREIGN_KEYS.items():
         parts.append(_row("foreign_key", "fact_sales", fk, quality.fk_orphan_count(fact, fk, tables[dim_t], pk), "n"))
+    if not_null_gate:
+        nulls = quality.check_not_null(tables)
+        for table in tables:
+            one = nulls.where(F.col("table_name") == table)
+            parts.append(_row("not_null", table, "*", one, "n_rows_with_null"))
     return _check_rows(parts)
 
 
-def load_star(spark: SparkSession, clean_path: str, warehouse_root: str, fmt: str = "csv") -> LoadOutcome:
+def load_star(
+    spark: SparkSession, clean_path: str, warehouse_root: str, fmt: str = "csv", not_null_gate: bool = False
+) -> LoadOutcome:
     """Full refresh of the star from a clean extract, published only if every gate passes.
 
     The clean lines are first staged as Parquet inside the new version, which
@@ -133,7 +144,7 @@ def load_star(spark: SparkSession, clean_path: str, warehouse_root: str, fmt: st
     version = wh.new_version()
     lines = wh.write_table(version, "_lines", source)
     tables = star.build_star(lines, lambda df, name: wh.write_table(version, name, df))
-    checks = wh.write_table(version, "_checks", load_checks(lines, tables))
+    checks = wh.write_table(version, "_checks", load_checks(lines, tables, not_null_gate))
     failed = checks.where(~F.col("passed")).count()
     if failed == 0:
         wh.publish(version)

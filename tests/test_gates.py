@@ -95,6 +95,15 @@ def test_missing_profit_passes_the_gate_but_fails_not_null(spark, tmp_path):
     assert nn["fact_sales"] == 1
 
 
+def test_optional_not_null_gate_rejects_missing_profit(spark, tmp_path):
+    raw = write_raw_csv(tmp_path, changed(2, "Profit", ""))
+    clean_raw_csv(spark, raw, str(tmp_path / "clean.csv"))
+    outcome = load_star(spark, str(tmp_path / "clean.csv"), str(tmp_path / "wh"), not_null_gate=True)
+    assert not outcome.published
+    assert failures(outcome) == {("not_null", "fact_sales", "*"): 1}
+    assert outcome.checks.count() == 29
+
+
 def test_long_postal_code_fails_cleaning(spark, tmp_path):
     raw = write_raw_csv(tmp_path, changed(3, "Postal Code", "733011"))
     with pytest.raises(DataQualityError, match="bad_postal_code"):
