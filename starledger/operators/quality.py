@@ -251,12 +251,15 @@ def duplicate_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     collision costs a comparison, never a wrong answer.
     """
     cols = cols or df.columns
-    hashed = df.select(F.xxhash64(*[F.col(c) for c in cols]).alias("_h"), *cols)
-    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+    row_hash = F.xxhash64(*[F.col(c) for c in cols])
+    # The hash is kept out of any projection that also carries the columns, so
+    # the optimizer never relates it to every renaming of them.
+    per_hash = df.select(row_hash.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
     candidates = per_hash.where(F.col("_n") > 1).select("_h")
     copies = (
-        hashed.join(candidates, "_h", "left_semi")
-        .groupBy("_h", *cols)
+        df.select(*cols)
+        .join(candidates, row_hash == candidates["_h"], "left_semi")
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_c"))
         .where(F.col("_c") > 1)
     )

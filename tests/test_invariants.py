@@ -91,3 +91,12 @@ def test_load_from_clean_parquet_matches_load_from_csv(spark, tmp_path):
     sb = Warehouse(spark, str(tmp_path / "wh_parquet")).read_published()
     for name in sa:
         assert _same(sa[name], sb[name]), name
+
+
+def test_duplicate_counts_over_many_renamed_columns(spark):
+    from starledger.operators.quality import duplicate_counts
+
+    wide = spark.range(50).select(*[(F.col("id") % (i + 2)).alias(f"c{i}") for i in range(25)])
+    renamed = wide.select(*[F.col(f"c{i}").alias(f"r{i}") for i in range(25)])
+    got = duplicate_counts(renamed).first()
+    assert got["n_rows"] == 50 and got["n_distinct"] == renamed.distinct().count()
