@@ -8,6 +8,7 @@ from starledger.sources.extract import read_clean_csv, write_clean_csv
 
 
 def test_round_trip_keeps_empty_null_and_blanks(spark, tmp_path):
+    # An order line made up for the test.
     base = [1, "O-1", dt.date(2020, 1, 3), None, "", "C-1", "Zoé  ", "Consumer", "United States", "Boston ", "MA",
             "02108", "East", "P-1", "Furniture", "Tables", 'Oak Table, 48" Round', Decimal("200.005"), 2, None,
             Decimal("-40.125")]
