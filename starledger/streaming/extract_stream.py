@@ -13,9 +13,9 @@ read twice or skipped.
   updates that month. Distinct orders are counted exactly by deduplicating
   (year, month, order_id) in state, which Spark spreads over the state
   partitions by that key; the per-month totals themselves are bounded by the
-  calendar. Each micro-batch writes the complete, small result table to a
-  folder named after its batch id, so a replayed batch overwrites its own
-  output and readers take the newest batch.
+  calendar. Each micro-batch writes only the months it changed to a folder
+  named after its batch id, so a replayed batch overwrites its own output;
+  readers take each month's row from the newest batch that wrote it.
 """
 
 from __future__ import annotations
@@ -132,36 +132,34 @@ def monthly_totals_stream(lines: DataFrame) -> DataFrame:
 
 
 def stream_monthly_totals(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    """Start the monthly totals stream writing per-batch snapshots under ``target``."""
+    """Start the monthly totals stream writing each batch's changed months under ``target``."""
 
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     writer = (
         monthly_totals_stream(lines)
-        .writeStream.foreachBatch(write_snapshot)
+        .writeStream.foreachBatch(write_changes)
         .option("checkpointLocation", checkpoint)
-        .outputMode("complete")
+        .outputMode("update")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_monthly_totals(spark: SparkSession, target: str) -> DataFrame:
-    """The newest snapshot written by :func:`stream_monthly_totals`."""
-    snapshots = spark.read.parquet(target)
-    newest = snapshots.agg(F.max("batch_id")).first()[0]
-    return (
-        snapshots.where(F.col("batch_id") == newest)
-        .select(
-            F.col("year").cast("int").alias("year"),
-            F.col("month").cast("int").alias("month"),
-            "ca",
-            F.col("n_lines").cast("bigint").alias("n_lines"),
-            F.col("n_orders").cast("bigint").alias("n_orders"),
-        )
-        .orderBy("year", "month")
+    """Current monthly totals: each month's row from the newest batch that changed it."""
+    changes = spark.read.parquet(target)
+    latest = changes.groupBy("year", "month").agg(
+        F.max_by(F.struct("ca", "n_lines", "n_orders"), "batch_id").alias("_t")
     )
+    return latest.select(
+        F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
+        F.col("_t.ca").alias("ca"),
+        F.col("_t.n_lines").cast("bigint").alias("n_lines"),
+        F.col("_t.n_orders").cast("bigint").alias("n_orders"),
+    ).orderBy("year", "month")
 
 
 def stream_clean_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -174,7 +172,7 @@ def stream_clean_extract(spark: SparkSession, data_dir: str, target: str | None
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the extract of ``data_dir`` into monthly totals; returns the newest snapshot."""
+    """Stream the extract of ``data_dir`` into monthly totals; returns the current totals."""
     work = target or new_work_dir(spark, "stream_monthly_revenue")
     lines = read_table_stream(spark, table_path(data_dir, "order_extract"))
     query = stream_monthly_totals(lines, f"{work}/monthly", f"{work}/_checkpoint")
