@@ -1,7 +1,9 @@
 """A Spark session configured the way the jobs expect.
 
 ANSI SQL semantics (overflow and bad casts raise instead of producing nulls),
-UTC session time, adaptive execution with skew-join splitting, and no web UI.
+UTC session time, adaptive execution with skew-join splitting, streaming
+state kept in RocksDB (on local disk, not in the executor heap), and no web
+UI.
 On a cluster, pass the shared checkpoint folder as ``checkpoint_dir`` (or set
 ``spark.checkpoint.dir`` in the cluster configuration).
 """
@@ -16,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
