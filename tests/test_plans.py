@@ -40,3 +40,17 @@ def test_top_n_per_group_and_top_k_stay_bounded(spark, data_root):
     assert "WindowGroupLimit" in ranking and "Partial" in ranking
     top = plan(reports.top_products(s["fact_sales"], s["dim_product"]))
     assert "TakeOrderedAndProject" in top
+
+
+def test_dense_keys_use_windows_partitioned_by_bucket(spark, data_root):
+    from starledger.operators import star
+    from starledger.operators.cleaning import clean_lines
+    from starledger.sources.workdir import materialize
+
+    lines = clean_lines(spark.read.parquet(str(data_root / "sf0.01" / "order_extract.parquet")))
+    rows = star.line_range(lines)
+    dim_date = materialize(star.build_dim_date(lines, rows), "dim_date")
+    dim_region = materialize(star.build_dim_region(lines, rows), "dim_region")
+    text = plan(star.build_fact_sales(lines, dim_date, dim_region, rows))
+    numbering = [line for line in text.splitlines() if "row_number()" in line]
+    assert numbering and all("windowspecdefinition(_bucket" in line for line in numbering)
