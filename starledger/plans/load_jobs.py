@@ -175,36 +175,39 @@ def extract_to_region_category_report(spark: SparkSession, data_dir: str) -> Dat
 # ------------------------------------------------------------ report tables
 
 
-def publish_reports(star_tables: dict[str, DataFrame], target: str) -> dict[str, str]:
-    """Write each standard report as its own Parquet table under ``target``.
+def publish_reports(star_tables: dict[str, DataFrame], target: str) -> str:
+    """Write each standard report as its own table of a new version under ``target``.
 
-    The reports are independent, so their jobs run side by side.
+    The reports are independent, so their jobs run side by side. The version
+    is published only after every table is written, so readers see either
+    the previous complete set of reports or the new one.
     """
+    spark = next(iter(star_tables.values())).sparkSession
+    wh = Warehouse(spark, target)
+    version = wh.new_version()
 
-    def write(df: DataFrame, path: str) -> Callable[[], str]:
-        def run() -> str:
-            df.write.mode("errorifexists").parquet(path)
-            return path
-
-        return run
+    def write(name: str, df: DataFrame) -> Callable[[], DataFrame]:
+        return lambda: wh.write_table(version, name, df)
 
-    frames = reports.standard_reports(star_tables)
-    return run_all({name: write(df, table_path(target, name)) for name, df in frames.items()})
+    run_all({name: write(name, df) for name, df in reports.standard_reports(star_tables).items()})
+    wh.publish(version)
+    return version
 
 
 def publish_report_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Run the ten standard reports on the star of ``data_dir`` and write each as a table.
+    """Run the ten standard reports on the star of ``data_dir`` and publish them as tables.
 
-    Returns one row per written table: its name, path and row count (read
+    Returns one row per published table: its name, path and row count (read
     back from storage).
     """
     target = target or new_work_dir(spark, "report_tables")
-    paths = publish_reports(read_star(spark, data_dir), target)
+    publish_reports(read_star(spark, data_dir), target)
+    folder = Warehouse(spark, target).published_dir()
     parts = [
-        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("report"), F.lit(p).alias("path"), "n_rows"
+        spark.read.parquet(table_path(folder, name)).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("report"), F.lit(table_path(folder, name)).alias("path"), "n_rows"
         )
-        for name, p in paths.items()
+        for name in reports.STANDARD_REPORTS
     ]
     out = parts[0]
     for p in parts[1:]:

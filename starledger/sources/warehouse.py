@@ -125,12 +125,16 @@ class Warehouse:
             raise
         return None if newest is None else newest["version"]
 
-    def read_published(self) -> dict[str, DataFrame]:
-        """The five tables of the newest published version."""
+    def published_dir(self) -> str:
+        """Folder of the newest published version."""
         version = self.published_version()
         if version is None:
             raise FileNotFoundError(f"no published version under {self.root}")
-        return read_star(self.spark, self.version_dir(version))
+        return self.version_dir(version)
+
+    def read_published(self, names: list[str] | None = None) -> dict[str, DataFrame]:
+        """Tables of the newest published version (the five star tables by default)."""
+        return read_tables(self.spark, self.published_dir(), names or STAR_TABLES)
 
     def read_checks(self, version: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.version_dir(version), "_checks"))

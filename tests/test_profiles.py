@@ -12,9 +12,14 @@ def test_profile_shape(spark, data_root):
 
 
 def test_publish_report_tables_writes_ten_tables(spark, data_root, tmp_path):
+    from starledger.operators import reports
+    from starledger.sources.warehouse import Warehouse
+
     out = load_jobs.publish_report_tables(spark, str(data_root / "sf0.01"), str(tmp_path / "reports")).collect()
     assert len(out) == 10
     assert {r["report"]: r["n_rows"] for r in out}["global_kpis"] == 1
+    published = Warehouse(spark, str(tmp_path / "reports")).read_published(reports.STANDARD_REPORTS)
+    assert published["mom_growth"].count() == {r["report"]: r["n_rows"] for r in out}["mom_growth"]
 
 
 def test_generic_profiles(spark, data_root):
