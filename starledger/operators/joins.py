@@ -1,7 +1,7 @@
 """Joins from the sales fact to its dimensions.
 
-A dimension is broadcast only after its row count has been measured and found
-under a limit; beyond it the join is a shuffle join, where adaptive execution
+A dimension is broadcast only after its rows and bytes have been measured and
+found under a limit; beyond it the join is a shuffle join, where adaptive execution
 can still split a skewed key.
 
 Reports carry additive measures (sums and counts) through these joins with
@@ -24,37 +24,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension with at most this many rows is shipped to every task. Dimension
-# rows are narrow (a key and a few short labels, well under 1 KB), so this
-# bounds a broadcast to a few hundred megabytes at worst.
+# A dimension within both limits is shipped to every task. The second one counts
+# the text and numbers in its columns, before Spark's overhead per row.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 << 20
 
 
 def is_small(dim: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (a count of the given plan).
+    """True when ``dim`` has at most ``max_rows`` rows and ``BROADCAST_MAX_BYTES`` of values.
 
-    On a column-pruned Parquet dimension Spark answers the count from file
-    footers.
+    Both are measured in one pass over the columns of ``dim``, so callers pass only those they ship.
     """
-    return dim.count() <= (BROADCAST_MAX_ROWS if max_rows is None else max_rows)
+    widths = [F.coalesce(F.octet_length(f.name), F.lit(0)) if f.dataType.typeName() in ("string", "binary") else F.lit(8) for f in dim.schema]
+    size = dim.agg(F.count("*").alias("n"), F.sum(sum(widths, F.lit(8)).cast("long")).alias("b")).first()
+    return size["n"] <= (BROADCAST_MAX_ROWS if max_rows is None else max_rows) and (size["b"] or 0) <= BROADCAST_MAX_BYTES
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``dim`` marked for broadcast when it has at most ``max_rows`` rows."""
+    """``dim`` marked for broadcast when :func:`is_small` allows it."""
     return F.broadcast(dim) if is_small(dim, max_rows) else dim
 
 
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Join ``fact`` to ``dim`` on equal keys, broadcasting ``dim`` when small."""
-    return fact.join(sized_broadcast(dim, max_rows), on, how)
-
-
 def through_dimension(
     fact: DataFrame,
     dim: DataFrame,
@@ -75,7 +65,7 @@ def through_dimension(
     carry = [c for c in (carry or []) if c != key]
     measures = measures or {}
     dim_side = dim.select(key, *dim_cols)
-    if is_small(dim, max_rows):
+    if is_small(dim_side, max_rows):
         rows = fact.select(key, *carry, *[e.alias(n) for n, e in measures.items()])
         return rows.join(F.broadcast(dim_side), key)
     if measures:

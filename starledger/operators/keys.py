@@ -2,40 +2,42 @@
 
 A global ``row_number()`` window sorts every row in a single task, and
 ``monotonically_increasing_id`` is neither dense nor stable across
-partitionings. Instead the ordering key is cut into fixed-width ranges
-("buckets"): each bucket is numbered by its own window, and the running count
-of the buckets before it is added as an offset. Only the per-bucket counts,
-whose number is capped, meet in one place.
+partitionings. Instead the ordering key is cut into ranges of about equally
+many rows: each range is numbered by its own window, and the running count of
+the ranges before it is added as an offset. Only the per-range counts, whose
+number is capped, meet in one place.
+
+The cuts are quantiles, not equal widths, so one stray line number far from
+all others does not push every ordinary line into one range.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# At most this many buckets, so the offset table stays a few megabytes and can
-# always be broadcast.
-MAX_BUCKETS = 1 << 16
-# Buckets never need to be wider than this to spread large inputs; small
-# inputs are cut into a few buckets per core instead.
-MIN_BUCKET_WIDTH = 1 << 20
-BUCKETS_PER_CORE = 4
+# Ranges per core, and at most; the table of offsets stays a few hundred kilobytes and can always be broadcast.
+RANGES_PER_CORE, MAX_RANGES = 4, 4096
+
+#: Ascending cut points of an ordering key, from minus to plus infinity.
+Cuts = list[float]
 
 
-def bucket_width(df: DataFrame, lo: int, hi: int) -> int:
-    """Width of the order-key ranges: at most MAX_BUCKETS ranges, a few per core when small."""
-    span = hi - lo + 1
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(span / MAX_BUCKETS), min(MIN_BUCKET_WIDTH, math.ceil(span / (BUCKETS_PER_CORE * cores))), 1)
+def range_cuts(df: DataFrame, order_col: str) -> Cuts:
+    """Cut ``order_col`` into ranges of about equally many rows; an empty frame is cut at 0."""
+    n = min(RANGES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism, MAX_RANGES)
+    points = df.select(F.col(order_col).cast("double").alias("k")).approxQuantile("k", [i / n for i in range(1, n)], 1 / (4 * n))
+    return [float("-inf"), *(sorted(set(points)) or [0.0]), float("inf")]
 
 
-def key_range(df: DataFrame, order_col: str) -> tuple[int, int] | None:
-    """(min, max) of an integral column, or None for an empty frame (one small aggregate)."""
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    return None if row["lo"] is None else (row["lo"], row["hi"])
+def with_range(df: DataFrame, order_col: str, cuts: Cuts) -> DataFrame:
+    """Add ``_range``, the number of the range that holds ``order_col``. A null there is an error, as it has no place."""
+    place = F.coalesce(F.col(order_col).cast("double"), F.raise_error(F.lit(f"a row has no {order_col}")).cast("double"))
+    ranges = Bucketizer(splits=cuts, inputCol="_place", outputCol="_range").transform(df.withColumn("_place", place))
+    return ranges.drop("_place").withColumn("_range", F.col("_range").cast("int"))
 
 
 def number_rows(
@@ -44,47 +46,25 @@ def number_rows(
     out_col: str,
     tie_cols: list[str] | None = None,
     out_type: str = "bigint",
-    bounds_from: DataFrame | None = None,
-    bounds: tuple[int, int] | None = None,
-    bucket_counts: Callable[[Column], DataFrame] | None = None,
+    cuts: Cuts | None = None,
+    range_counts: Callable[[Cuts], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``out_col`` numbering the rows of ``df`` 1..N by ``order_col``.
 
-    ``order_col`` must be an integral, non-null column (a line number or the
+    ``order_col`` must be an integral column without nulls (a line number or the
     first line number of a group). Rows with equal ``order_col`` are ordered by
     ``tie_cols``; rows equal on all of them may take either number.
-    Only a range covering every ``order_col`` value is needed: ``bounds``
-    gives it directly (for instance the line-number range of the extract the
-    rows were derived from), ``bounds_from`` names a cheaper frame to measure
-    it on; otherwise ``df`` itself is measured. ``bucket_counts``, given the
-    bucket expression over ``order_col``, may return the rows per bucket
-    (columns ``_bucket``, ``_n``) from a cheaper source than ``df``.
+    Any ``cuts`` give the same numbers; those of the extract that the rows were
+    derived from save measuring them again. ``range_counts``, given the cuts,
+    may return the rows per range (columns ``_range``, ``_n``) from a cheaper
+    source than ``df``.
     """
-    if bounds is None:
-        bounds = key_range(df if bounds_from is None else bounds_from, order_col)
-    if bounds is None:
-        return df.withColumn(out_col, F.lit(None).cast(out_type))
-    lo, hi = bounds
-    width = bucket_width(df, lo, hi)
-    bucket: Column = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
-
-    with_bucket = df.withColumn("_bucket", bucket)
-    if bucket_counts is None:
-        counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    else:
-        counts = bucket_counts(bucket)
-    # One row per bucket, at most MAX_BUCKETS rows: a bounded single-task window.
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+    cuts = cuts or range_cuts(df, order_col)
+    ranged = with_range(df, order_col, cuts)
+    counts = range_counts(cuts) if range_counts else ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per range, at most MAX_RANGES rows: a bounded single-task window.
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_range", F.coalesce(before, F.lit(0)).alias("_offset"))
     order = [F.col(order_col)] + [F.col(c).asc_nulls_first() for c in (tie_cols or [])]
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return (
-        with_bucket.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out_col, (F.col("_offset") + local).cast(out_type))
-        .drop("_bucket", "_offset")
-    )
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(F.broadcast(offsets), "_range").withColumn(out_col, (F.col("_offset") + local).cast(out_type)).drop("_range", "_offset")

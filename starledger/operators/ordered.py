@@ -2,10 +2,10 @@
 
 A running maximum over all earlier lines (``ORDER BY row_id`` with no
 partition) would sort every line in one task. As for the dense keys in
-:mod:`starledger.operators.keys`, the order column is cut into fixed-width
-ranges: each range gets its own window, and the maximum of all earlier
-ranges comes from a small table of per-range maxima (at most
-``keys.MAX_BUCKETS`` rows), broadcast to every task.
+:mod:`starledger.operators.keys`, the order column is cut into ranges of about
+equally many rows: each range gets its own window, and the maximum of all
+earlier ranges comes from a small table of per-range maxima (at most
+``keys.MAX_RANGES`` rows), broadcast to every task.
 """
 
 from __future__ import annotations
@@ -13,39 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.operators.keys import bucket_width, key_range
+from starledger.operators.keys import Cuts, range_cuts, with_range
 
 
-def max_before(
-    df: DataFrame,
-    order_col: str,
-    value_col: str,
-    out_col: str,
-    bounds: tuple[int, int] | None = None,
-) -> DataFrame:
+def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, cuts: Cuts | None = None) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` over all rows with a smaller ``order_col``.
 
     Null when no earlier row has a value. Rows sharing an ``order_col`` value
-    are ordered arbitrarily among themselves, so they should be copies.
+    are ordered arbitrarily among themselves, so they should be copies. A null
+    ``order_col`` is an error.
     """
-    bounds = bounds or key_range(df, order_col)
-    if bounds is None:
-        return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    lo, hi = bounds
-    width = bucket_width(df, lo, hi)
-    bucketed = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
-    per_bucket = bucketed.groupBy("_bucket").agg(F.max(value_col).alias("_bucket_max"))
-    earlier = per_bucket.select(
-        "_bucket",
-        F.max("_bucket_max")
-        .over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_earlier_max"),
-    )
-    within = F.max(value_col).over(
-        Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        bucketed.join(F.broadcast(earlier), "_bucket")
-        .withColumn(out_col, F.greatest("_earlier_max", within))
-        .drop("_bucket", "_earlier_max")
-    )
+    ranged = with_range(df, order_col, cuts or range_cuts(df, order_col))
+    earlier_rows = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
+    earlier = per_range.select("_range", F.max("_range_max").over(earlier_rows).alias("_earlier_max"))
+    within = F.max(value_col).over(Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1))
+    return ranged.join(F.broadcast(earlier), "_range").withColumn(out_col, F.greatest("_earlier_max", within)).drop("_range", "_earlier_max")

@@ -333,7 +333,7 @@ def orphan_keys(fact: DataFrame, fk: str, dim: DataFrame, pk: str) -> DataFrame:
     """
     # An anti join never multiplies rows, so a key listed twice needs no dedupe.
     keys = dim.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull())
-    if is_small(dim):
+    if is_small(keys):
         unmatched = fact.select(fk).join(F.broadcast(keys), fk, "left_anti")
         return unmatched.groupBy(fk).agg(F.count(F.lit(1)).alias("_rows"))
     per_key = fact.groupBy(fk).agg(F.count(F.lit(1)).alias("_rows"))
@@ -346,15 +346,12 @@ def fk_orphan_count(fact: DataFrame, fk: str, dim: DataFrame, pk: str) -> DataFr
 
 
 def check_foreign_keys(star: dict[str, DataFrame]) -> DataFrame:
-    """Orphan fact rows for each of the four foreign keys."""
-    fact = star["fact_sales"]
-    parts = [
-        fk_orphan_count(fact, fk, star[dim_t], pk).select(
-            F.lit(fk).alias("column_name"), F.lit(dim_t).alias("dim_table"), F.col("n").alias("n_orphans")
-        )
-        for fk, (dim_t, pk) in FOREIGN_KEYS.items()
-    ]
-    return _union_all(parts).withColumn("passed", F.col("n_orphans") == 0)
+    """Orphan fact rows for each of the four foreign keys; those to small dimensions share one scan."""
+    rows, large = fact_counts(star)
+    labels = {fk: _lit_labels(column_name=fk, dim_table=dim_t) for fk, (dim_t, _) in FOREIGN_KEYS.items()}
+    parts = [_stack(rows, [(labels[fk], F.col(fk)) for fk in labels if fk not in large])] if len(large) < len(labels) else []
+    parts += [_stack(fk_orphan_count(star["fact_sales"], fk, star[FOREIGN_KEYS[fk][0]], FOREIGN_KEYS[fk][1]), [(labels[fk], F.col("n"))]) for fk in large]
+    return _union_all(parts).withColumnRenamed("_v", "n_orphans").withColumn("passed", F.col("n_orphans") == 0)
 
 
 def _any_null(cols: list[str]) -> Column:
@@ -364,12 +361,15 @@ def _any_null(cols: list[str]) -> Column:
     return cond
 
 
+def null_rows(df: DataFrame, table: str) -> DataFrame:
+    """One row: rows of ``df`` with a null in a column that star table ``table`` declares NOT NULL."""
+    return df.agg(F.count_if(_any_null(not_null_columns(table))).alias("n_rows_with_null"))
+
+
 def check_not_null(star: dict[str, DataFrame]) -> DataFrame:
     """Rows of each star table with a null in a column declared NOT NULL."""
     parts = [
-        star[t]
-        .agg(F.count_if(_any_null(not_null_columns(t))).alias("n_rows_with_null"))
-        .select(F.lit(t).alias("table_name"), "n_rows_with_null")
+        null_rows(star[t], t).select(F.lit(t).alias("table_name"), "n_rows_with_null")
         for t in STAR_TABLES
     ]
     return _union_all(parts).withColumn("passed", F.col("n_rows_with_null") == 0)
@@ -466,6 +466,38 @@ def orphan_fact_rows(star: dict[str, DataFrame]) -> DataFrame:
     return flagged.where(cond).select("sales_id", "order_id", *flags)
 
 
+def fact_counts(star: dict[str, DataFrame], **counts: Column) -> tuple[DataFrame, list[str]]:
+    """One row of ``counts`` over the fact, its number of rows (``n``) and its orphans per foreign key, from one scan.
+
+    The keys of small dimensions are broadcast and looked up in place. Foreign keys
+    to larger ones are returned by name, for :func:`fk_orphan_count`.
+    """
+    fact, large = star["fact_sales"], []
+    for fk, (dim_t, pk) in FOREIGN_KEYS.items():
+        keys = star[dim_t].select(F.col(pk).alias(f"_key_{fk}")).where(F.col(f"_key_{fk}").isNotNull())
+        if is_small(keys):
+            fact = fact.join(F.broadcast(keys.distinct()), F.col(fk) == F.col(f"_key_{fk}"), "left")
+            counts[fk] = F.count_if(F.col(f"_key_{fk}").isNull())
+        else:
+            large.append(fk)
+    return fact.agg(F.count(F.lit(1)).alias("n"), *[c.alias(name) for name, c in counts.items()]), large
+
+
+def labelled(kind: str, parts: list[tuple[DataFrame, list[tuple[str, str, str, Column]]]]) -> DataFrame:
+    """Rows of ``kind``, ``table_name``, ``column_name``, ``violations`` and ``passed`` from one-row aggregates.
+
+    Each aggregate is read once, whatever the number of its entries. Entries of the same name from several
+    aggregates are added up, so a difference of two tables' counts needs no join; its sign does not matter.
+    """
+    rows = [
+        _stack(one_row, [({kind: F.lit(k), "table_name": F.lit(t), "column_name": F.lit(c)}, value) for k, t, c, value in entries])
+        for one_row, entries in parts
+    ]
+    total = F.abs(F.sum("_v"))
+    out = _union_all(rows).groupBy(kind, "table_name", "column_name").agg(total.alias("violations"))
+    return out.withColumn("passed", F.col("violations") == 0)
+
+
 def warehouse_test_suite(star: dict[str, DataFrame], source: DataFrame, lo: float = 1.5, hi: float = 2.5) -> DataFrame:
     """The eighteen integrity tests of a published star, in one job.
 
@@ -474,40 +506,30 @@ def warehouse_test_suite(star: dict[str, DataFrame], source: DataFrame, lo: floa
     business rules, required fact columns, row count against the extract and
     the lines-per-order band.
     """
-    fact = star["fact_sales"]
-
-    def row(test: str, table: str, column: str, n: DataFrame) -> DataFrame:
-        return n.select(
-            F.lit(test).alias("test"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.col("n").cast("bigint").alias("violations"),
-        )
-
-    parts = [row("pk_unique", t, PRIMARY_KEYS[t], duplicated_key_values(star[t], PRIMARY_KEYS[t])) for t in STAR_TABLES if t != "fact_sales"]
-    parts.append(row("pk_unique", "fact_sales", "sales_id", duplicated_key_values(fact, "sales_id")))
-    for t in ("dim_customer", "dim_product"):
-        parts.append(row("business_key_unique", t, PRIMARY_KEYS[t], duplicated_key_values(star[t], PRIMARY_KEYS[t])))
-    for fk, (dim_t, pk) in FOREIGN_KEYS.items():
-        parts.append(row("fk_orphans", "fact_sales", fk, fk_orphan_count(fact, fk, star[dim_t], pk)))
-    for fk in ("customer_id", "product_id"):
-        dim_t, pk = FOREIGN_KEYS[fk]
-        parts.append(row("fk_orphans_named", "fact_sales", fk, fk_orphan_count(fact, fk, star[dim_t], pk)))
-    rules = fact.agg(
-        F.count_if(F.col("quantity") <= 0).alias("q"),
-        F.count_if(F.col("sales_amount") < 0).alias("s"),
-        F.count_if(_any_null(FACT_REQUIRED_COLUMNS)).alias("r"),
-    )
-    parts.append(row("quantity_positive", "fact_sales", "quantity", rules.select(F.col("q").alias("n"))))
-    parts.append(row("sales_not_negative", "fact_sales", "sales_amount", rules.select(F.col("s").alias("n"))))
-    parts.append(row("required_not_null", "fact_sales", "*", rules.select(F.col("r").alias("n"))))
-    counts = row_counts(source, fact)
-    parts.append(row("row_count", "fact_sales", "*", counts.select(F.abs(F.col("n_fact") - F.col("n_source")).alias("n"))))
-    lpo = lines_per_order(fact)
-    parts.append(
-        row(
-            "lines_per_order",
-            "fact_sales",
-            "*",
-            lpo.select(F.when(within(F.col("n_lines"), F.col("n_orders"), lo, hi), 0).otherwise(1).alias("n")),
-        )
+    fact, named = star["fact_sales"], ("customer_id", "product_id")
+    parts = []
+    for table, key in PRIMARY_KEYS.items():
+        tests = ["pk_unique", "business_key_unique"] if key in named else ["pk_unique"]
+        parts.append((duplicated_key_values(star[table], key), [(test, table, key, F.col("n")) for test in tests]))
+
+    def orphans(fk: str, n: str) -> list[tuple[str, str, str, Column]]:
+        return [(test, "fact_sales", fk, F.col(n)) for test in (["fk_orphans", "fk_orphans_named"] if fk in named else ["fk_orphans"])]
+
+    rows, large = fact_counts(
+        star,
+        quantity=F.count_if(F.col("quantity") <= 0),
+        sales=F.count_if(F.col("sales_amount") < 0),
+        required=F.count_if(_any_null(FACT_REQUIRED_COLUMNS)),
     )
-    return _union_all(parts).withColumn("passed", F.col("violations") == 0)
+    entries = [
+        ("quantity_positive", "fact_sales", "quantity", F.col("quantity")),
+        ("sales_not_negative", "fact_sales", "sales_amount", F.col("sales")),
+        ("required_not_null", "fact_sales", "*", F.col("required")),
+        ("row_count", "fact_sales", "*", F.col("n")),
+    ]
+    parts.append((rows, entries + [e for fk in FOREIGN_KEYS if fk not in large for e in orphans(fk, fk)]))
+    parts += [(fk_orphan_count(fact, fk, star[FOREIGN_KEYS[fk][0]], FOREIGN_KEYS[fk][1]), orphans(fk, "n")) for fk in large]
+    parts.append((source.agg(F.count(F.lit(1)).alias("n")), [("row_count", "fact_sales", "*", -F.col("n"))]))
+    outside = F.when(within(F.col("n_lines"), F.col("n_orders"), lo, hi), 0).otherwise(1)
+    parts.append((lines_per_order(fact), [("lines_per_order", "fact_sales", "*", outside)]))
+    return labelled("test", parts)

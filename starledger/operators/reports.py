@@ -371,7 +371,7 @@ def approx_orders_by_month(fact: DataFrame, dim_date: DataFrame, lg_config_k: in
     join and the days of a month are unioned. No order id is shuffled either
     way. ``lg_config_k=14`` gives a relative standard error near 0.8%.
     """
-    orders = fact.where(F.col("order_id").isNotNull()).select("date_id", "order_id")
+    orders = fact.select("date_id", "order_id")
     dates = dim_date.select("date_id", "year", "month")
     if is_small(dim_date):
         monthly = orders.join(F.broadcast(dates), "date_id").groupBy("year", "month").agg(

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.columns import day_name, is_weekend, month_name, to_cents, to_rate
 from starledger.operators.joins import is_small, null_safe_lookup, sized_broadcast
-from starledger.operators.keys import key_range, number_rows
+from starledger.operators.keys import Cuts, number_rows, range_cuts, with_range
 from starledger.operators.parallel import run_all
 
 REGION_COLUMNS = ["region", "state", "city", "postal_code", "country"]
@@ -24,26 +24,23 @@ REGION_COLUMNS = ["region", "state", "city", "postal_code", "country"]
 REGION_LOOKUP_KEYS = ["region", "state", "city", "postal_code"]
 
 
-RowRange = tuple[int, int] | None
+def line_cuts(lines: DataFrame) -> Cuts:
+    """Ranges of ``row_id`` with about equally many lines; every key numbering reuses them."""
+    return range_cuts(lines, "row_id")
 
 
-def line_range(lines: DataFrame) -> RowRange:
-    """The (first, last) ``row_id`` of the lines; every key numbering reuses it."""
-    return key_range(lines, "row_id")
-
-
-def build_dim_date(lines: DataFrame, rows: RowRange = None) -> DataFrame:
+def build_dim_date(lines: DataFrame, cuts: Cuts | None = None) -> DataFrame:
     """One row per order date present, keyed 1..N in order of first appearance.
 
-    No calendar gaps are filled: a day without orders has no row. ``rows`` is
-    the line-number range of ``lines`` when already known.
+    No calendar gaps are filled: a day without orders has no row. ``cuts`` are
+    the line-number ranges of ``lines`` when already known.
     """
     firsts = (
         lines.where(F.col("order_date").isNotNull())
         .groupBy("order_date")
         .agg(F.min("row_id").alias("_first_row"))
     )
-    keyed = number_rows(firsts, "_first_row", "date_id", out_type="int", bounds=rows or line_range(lines))
+    keyed = number_rows(firsts, "_first_row", "date_id", out_type="int", cuts=cuts or line_cuts(lines))
     d = F.col("order_date")
     return keyed.select(
         "date_id",
@@ -87,10 +84,10 @@ def build_dim_product(lines: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_region(lines: DataFrame, rows: RowRange = None) -> DataFrame:
+def build_dim_region(lines: DataFrame, cuts: Cuts | None = None) -> DataFrame:
     """One row per distinct address, keyed 1..N in order of first appearance."""
     firsts = lines.groupBy(*REGION_COLUMNS).agg(F.min("row_id").alias("_first_row"))
-    keyed = number_rows(firsts, "_first_row", "region_id", out_type="int", bounds=rows or line_range(lines))
+    keyed = number_rows(firsts, "_first_row", "region_id", out_type="int", cuts=cuts or line_cuts(lines))
     return keyed.select("region_id", *REGION_COLUMNS)
 
 
@@ -123,19 +120,19 @@ def lookup_flags(lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame) -
     )
 
 
-def _resolved_rows_per_bucket(
+def _resolved_rows_per_range(
     lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame
-) -> Callable[[Column], DataFrame]:
-    """Fact rows per key bucket, without looking every line up again.
+) -> Callable[[Cuts], DataFrame]:
+    """Fact rows per key range, without looking every line up again.
 
     A line yields one fact row per matching date row times per matching
     address row (at least one each, as the lookups are left joins). Lines are
-    reduced map-side to (bucket, date, address) counts, and only those meet
+    reduced map-side to (range, date, address) counts, and only those meet
     the per-key match counts of the two dimensions.
     """
 
-    def counts(bucket: Column) -> DataFrame:
-        per_key = lines.groupBy(bucket.alias("_bucket"), "order_date", *REGION_LOOKUP_KEYS).agg(
+    def counts(cuts: Cuts) -> DataFrame:
+        per_key = with_range(lines, "row_id", cuts).groupBy("_range", "order_date", *REGION_LOOKUP_KEYS).agg(
             F.count(F.lit(1)).alias("_lines")
         )
         date_matches = dim_date.groupBy(F.col("full_date").alias("order_date")).agg(F.count(F.lit(1)).alias("_dm"))
@@ -143,29 +140,28 @@ def _resolved_rows_per_bucket(
         with_dates = per_key.join(date_matches, "order_date", "left")
         weighted = null_safe_lookup(with_dates, region_matches, REGION_LOOKUP_KEYS, "left")
         rows = F.col("_lines") * F.coalesce("_dm", F.lit(1)) * F.coalesce("_rm", F.lit(1))
-        return weighted.groupBy("_bucket").agg(F.sum(rows).alias("_n"))
+        return weighted.groupBy("_range").agg(F.sum(rows).alias("_n"))
 
     return counts
 
 
 def build_fact_sales(
-    lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame, rows: RowRange = None
+    lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame, cuts: Cuts | None = None
 ) -> DataFrame:
     """One fact row per line (and per matching address), money rounded to cents.
 
     ``sales_id`` numbers the rows 1..N in ``row_id`` order.
     """
     resolved = resolve_keys(lines, dim_date, dim_region)
-    counts = None if is_small(dim_region) else _resolved_rows_per_bucket(lines, dim_date, dim_region)
+    counts = None if is_small(dim_region) else _resolved_rows_per_range(lines, dim_date, dim_region)
     keyed = number_rows(
         resolved,
         "row_id",
         "sales_id",
         tie_cols=["region_id"],
         out_type="bigint",
-        bounds_from=lines,
-        bounds=rows,
-        bucket_counts=counts,
+        cuts=cuts or line_cuts(lines),
+        range_counts=counts,
     )
     return keyed.select(
         "sales_id",
@@ -187,16 +183,16 @@ def build_star(lines: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) ->
 
     ``keep(df, name)`` stores a finished table and returns it read back
     (a warehouse version, or a scratch copy); the fact looks its keys up in
-    the stored dimensions, and the line-number range is measured only once.
+    the stored dimensions, and the line-number ranges are measured only once.
     """
-    rows = line_range(lines)
+    cuts = line_cuts(lines)
     builds = {
-        "dim_date": lambda: keep(build_dim_date(lines, rows), "dim_date"),
+        "dim_date": lambda: keep(build_dim_date(lines, cuts), "dim_date"),
         "dim_customer": lambda: keep(build_dim_customer(lines), "dim_customer"),
         "dim_product": lambda: keep(build_dim_product(lines), "dim_product"),
-        "dim_region": lambda: keep(build_dim_region(lines, rows), "dim_region"),
+        "dim_region": lambda: keep(build_dim_region(lines, cuts), "dim_region"),
     }
     # The four dimensions are independent Spark jobs; they are stored side by side.
     tables = run_all(builds)
-    tables["fact_sales"] = keep(build_fact_sales(lines, tables["dim_date"], tables["dim_region"], rows), "fact_sales")
+    tables["fact_sales"] = keep(build_fact_sales(lines, tables["dim_date"], tables["dim_region"], cuts), "fact_sales")
     return tables

@@ -67,59 +67,47 @@ class LoadOutcome:
     checks: DataFrame
 
 
-def _check_rows(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "check", "table_name", "column_name", F.col("violations").cast("bigint"), (F.col("violations") == 0).alias("passed")
-    )
-
-
-def _row(check: str, table: str, column: str, one_row: DataFrame, value: str) -> DataFrame:
-    return one_row.select(
-        F.lit(check).alias("check"),
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.col(value).alias("violations"),
-    )
-
-
 def load_checks(lines: DataFrame, tables: dict[str, DataFrame], not_null_gate: bool = False) -> DataFrame:
     """The 24 gates of a load, evaluated together over the written tables.
 
+    All counts of lines come from one scan of the lines, and all counts of fact rows from one scan of the
+    fact; only key uniqueness needs its own grouping.
     With ``not_null_gate`` five more rows gate the NOT NULL declarations of
     the star (a line without profit, for instance, then rejects the load).
     """
-    fact = tables["fact_sales"]
     line_level = lines.agg(
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in REQUIRED_COLUMNS],
         F.count_if(F.col("sales") < 0).alias("neg_sales"),
+        F.count(F.lit(1)).alias("n"),
     )
-    fact_level = fact.agg(
-        F.count_if(F.col("date_id").isNull()).alias("no_date"),
-        F.count_if(F.col("region_id").isNull()).alias("no_region"),
-        F.count_if(F.col("quantity") <= 0).alias("bad_qty"),
+    entries = [("required_not_null", "order_extract", c, F.col(f"null_{c}")) for c in REQUIRED_COLUMNS]
+    entries += [("sales_not_negative", "fact_sales", "sales_amount", F.col("neg_sales")), ("row_count", "fact_sales", "*", -F.col("n"))]
+    parts = [(line_level, entries)]
+
+    fact_level, large = quality.fact_counts(
+        tables,
+        no_date=F.count_if(F.col("date_id").isNull()),
+        no_region=F.count_if(F.col("region_id").isNull()),
+        bad_quantity=F.count_if(F.col("quantity") <= 0),
     )
-    parts = [_row("required_not_null", "order_extract", c, line_level, f"null_{c}") for c in REQUIRED_COLUMNS]
+    entries = [
+        ("lookup", "fact_sales", "date_id", F.col("no_date")),
+        ("lookup", "fact_sales", "region_id", F.col("no_region")),
+        ("quantity_positive", "fact_sales", "quantity", F.col("bad_quantity")),
+        ("row_count", "fact_sales", "*", F.col("n")),
+    ]
+    parts.append((fact_level, entries + [("foreign_key", "fact_sales", fk, F.col(fk)) for fk in FOREIGN_KEYS if fk not in large]))
+    for fk in large:
+        dim_t, pk = FOREIGN_KEYS[fk]
+        parts.append((quality.fk_orphan_count(tables["fact_sales"], fk, tables[dim_t], pk), [("foreign_key", "fact_sales", fk, F.col("n"))]))
+
     for table, key in (("dim_customer", "customer_id"), ("dim_product", "product_id")):
-        parts.append(_row("business_key", table, key, quality.shared_key_rows(tables[table], key), "n_rows"))
-    parts.append(_row("lookup", "fact_sales", "date_id", fact_level, "no_date"))
-    parts.append(_row("lookup", "fact_sales", "region_id", fact_level, "no_region"))
-    parts.append(_row("quantity_positive", "fact_sales", "quantity", fact_level, "bad_qty"))
-    parts.append(_row("sales_not_negative", "fact_sales", "sales_amount", line_level, "neg_sales"))
-    counts = quality.row_counts(lines, fact).select(F.abs(F.col("n_fact") - F.col("n_source")).alias("n"))
-    parts.append(_row("row_count", "fact_sales", "*", counts, "n"))
+        parts.append((quality.shared_key_rows(tables[table], key), [("business_key", table, key, F.col("n_rows"))]))
     for table, key in quality.UNIQUE_KEYS:
-        parts.append(_row("unique_key", table, key, quality.duplicated_key_values(tables[table], key), "n"))
-    for fk, (dim_t, pk) in FOREIGN_KEYS.items():
-        parts.append(_row("foreign_key", "fact_sales", fk, quality.fk_orphan_count(fact, fk, tables[dim_t], pk), "n"))
+        parts.append((quality.duplicated_key_values(tables[table], key), [("unique_key", table, key, F.col("n"))]))
     if not_null_gate:
-        nulls = quality.check_not_null(tables)
-        for table in tables:
-            one = nulls.where(F.col("table_name") == table)
-            parts.append(_row("not_null", table, "*", one, "n_rows_with_null"))
-    return _check_rows(parts)
+        parts += [(quality.null_rows(tables[table], table), [("not_null", table, "*", F.col("n_rows_with_null"))]) for table in tables]
+    return quality.labelled("check", parts)
 
 
 def load_star(
@@ -151,24 +139,25 @@ def load_star(
     return LoadOutcome(version=version, published=failed == 0, checks=checks)
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Clean the extract of ``data_dir`` and load it into a versioned star; returns the gate rows."""
+def load_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Clean the extract of ``data_dir`` and load it into the versioned star at ``target``; returns the gate rows."""
     work = new_work_dir(spark, "load_warehouse")
     clean_path = f"{work}/order_lines_clean.csv"
     clean_to_csv(read_extract(spark, data_dir), clean_path)
-    return load_star(spark, clean_path, warehouse_root or f"{work}/warehouse").checks
+    return load_star(spark, clean_path, target or f"{work}/warehouse").checks
 
 
-def extract_to_region_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the extract of ``data_dir``, publish the star, then report per region and category."""
+def extract_to_region_category_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the extract of ``data_dir``, publish the star at ``target``, then report per region and category."""
     work = new_work_dir(spark, "extract_to_region_category_report")
     clean_path = f"{work}/order_lines_clean.csv"
     clean_to_csv(read_extract(spark, data_dir), clean_path)
-    outcome = load_star(spark, clean_path, f"{work}/warehouse")
+    root = target or f"{work}/warehouse"
+    outcome = load_star(spark, clean_path, root)
     if not outcome.published:
         failed = [tuple(r) for r in outcome.checks.where(~F.col("passed")).collect()]
         raise DataQualityError(f"load rejected, nothing published: {failed}")
-    s = Warehouse(spark, f"{work}/warehouse").read_published()
+    s = Warehouse(spark, root).read_published()
     return reports.sales_by_region_category(s["fact_sales"], s["dim_region"], s["dim_product"])
 
 

@@ -135,6 +135,3 @@ class Warehouse:
     def read_published(self, names: list[str] | None = None) -> dict[str, DataFrame]:
         """Tables of the newest published version (the five star tables by default)."""
         return read_tables(self.spark, self.published_dir(), names or STAR_TABLES)
-
-    def read_checks(self, version: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.version_dir(version), "_checks"))

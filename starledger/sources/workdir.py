@@ -13,6 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Folders of the intermediate tables written by this process.
+_INTERMEDIATE: list[str] = []
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
@@ -46,6 +50,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     lineage of everything after them is cut, so a lost executor only
     recomputes from this table.
     """
-    path = f"{new_work_dir(df.sparkSession, name)}/{name}.parquet"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    folder = new_work_dir(df.sparkSession, name)
+    _INTERMEDIATE.append(folder)
+    df.write.parquet(f"{folder}/{name}.parquet")
+    return df.sparkSession.read.parquet(f"{folder}/{name}.parquet")
+
+
+def remove_intermediate_tables(spark: SparkSession) -> None:
+    """Delete the tables that :func:`materialize` wrote in this process; call it once their results are stored."""
+    jvm = spark.sparkContext._jvm
+    while _INTERMEDIATE:
+        path = jvm.org.apache.hadoop.fs.Path(_INTERMEDIATE.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

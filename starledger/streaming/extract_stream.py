@@ -20,12 +20,13 @@ read twice or skipped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.columns import exact_money, parse_us_date
 from starledger.operators.cleaning import clean_lines
-from starledger.sources.extract import LATIN_1, raw_header_schema, with_extract_names
+from starledger.sources.extract import LATIN_1, csv_options, raw_header_schema, read_header, with_extract_names
 from starledger.sources.warehouse import table_path
 from starledger.sources.workdir import new_work_dir
 
@@ -52,17 +53,15 @@ def read_csv_stream(
 ) -> DataFrame:
     """A stream of raw lines from CSV exports (header, Latin-1) landing in ``source_dir``.
 
-    Read with the same explicit schema as a single export, so dates and postal
-    codes stay text and money is exact.
+    Read like a single export: columns by header name, dates and postal codes as
+    text, exact money. The files already there set the order of the columns; one that
+    arrives with another header stops the stream.
     """
-    reader = (
-        spark.readStream.schema(raw_header_schema())
-        .option("header", True)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-    )
+    try:
+        header = read_header(spark, source_dir, encoding)
+    except AnalysisException:
+        header = None
+    reader = spark.readStream.schema(raw_header_schema(header or None)).options(**csv_options(encoding, True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return with_extract_names(reader.csv(source_dir))
@@ -89,9 +88,13 @@ def stream_clean_lines(
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Start the cleaning stream; returns the running ``StreamingQuery``."""
+    """Start the cleaning stream; returns the running ``StreamingQuery``.
+
+    A line that the batch job would refuse stops the stream, and nothing of its
+    micro-batch is written. Once the file is mended or taken away, a restart goes on from there.
+    """
     writer = (
-        clean_lines(lines)
+        clean_lines(lines, strict=True)
         .writeStream.format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)

@@ -42,15 +42,37 @@ def test_top_n_per_group_and_top_k_stay_bounded(spark, data_root):
     assert "TakeOrderedAndProject" in top
 
 
-def test_dense_keys_use_windows_partitioned_by_bucket(spark, data_root):
+def test_dense_keys_use_windows_partitioned_by_range(spark, data_root):
     from starledger.operators import star
     from starledger.operators.cleaning import clean_lines
     from starledger.sources.workdir import materialize
 
     lines = clean_lines(spark.read.parquet(str(data_root / "sf0.01" / "order_extract.parquet")))
-    rows = star.line_range(lines)
-    dim_date = materialize(star.build_dim_date(lines, rows), "dim_date")
-    dim_region = materialize(star.build_dim_region(lines, rows), "dim_region")
-    text = plan(star.build_fact_sales(lines, dim_date, dim_region, rows))
+    cuts = star.line_cuts(lines)
+    dim_date = materialize(star.build_dim_date(lines, cuts), "dim_date")
+    dim_region = materialize(star.build_dim_region(lines, cuts), "dim_region")
+    text = plan(star.build_fact_sales(lines, dim_date, dim_region, cuts))
     numbering = [line for line in text.splitlines() if "row_number()" in line]
-    assert numbering and all("windowspecdefinition(_bucket" in line for line in numbering)
+    assert numbering and all("windowspecdefinition(_range" in line for line in numbering)
+
+
+def test_a_wide_dimension_is_not_broadcast(spark, data_root, monkeypatch):
+    s = read_star(spark, str(data_root / "sf0.01"))
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 1000)
+    text = plan(reports.top_products(s["fact_sales"], s["dim_product"]))
+    # The fact is aggregated per product before it meets the products.
+    assert re.search(r"HashAggregate\(keys=\[product_id#\d+\], functions=\[partial_sum", text)
+    assert not joins.is_small(s["dim_product"]) and joins.is_small(s["dim_product"].select("product_id").limit(5))
+
+
+def test_row_level_gates_read_lines_and_fact_once(spark, data_root):
+    from starledger.operators.cleaning import clean_lines
+    from starledger.plans.load_jobs import load_checks
+
+    folder = str(data_root / "sf0.01")
+    tables = read_star(spark, folder)
+    text = plan(load_checks(clean_lines(spark.read.parquet(f"{folder}/order_extract.parquet")), tables))
+    final = text.split("== Initial Plan ==")[0]
+    assert final.count("order_extract.parquet") == 1
+    # Once for all counts of rows, once for the uniqueness of sales_id.
+    assert final.count("fact_sales.parquet") == 2

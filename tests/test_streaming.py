@@ -1,5 +1,7 @@
 """Streaming jobs resume after a stop without losing or repeating lines."""
 
+import pytest
+
 from starledger.operators.cleaning import clean_lines
 from starledger.streaming import extract_stream
 from tests.oracle import run_sql
@@ -75,3 +77,27 @@ def test_clean_stream_from_latin1_csv_exports(spark, tmp_path):
     assert sorted(r["row_id"] for r in clean.collect()) == list(range(1, 13))
     first = clean.where("row_id = 1").first()
     assert first["customer_name"] == "Zoé Marin" and first["postal_code"] == "02108"
+
+
+def test_stream_refuses_what_the_batch_job_refuses(spark, tmp_path):
+    from tests.fixtures import ROWS, write_raw_csv
+
+    landing = tmp_path / "exports"
+    landing.mkdir()
+    write_raw_csv(landing, ROWS[:5], "export-1.csv")
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "clean")
+
+    def run():
+        extract_stream.stream_clean_lines(extract_stream.read_csv_stream(spark, str(landing)), out, ck).awaitTermination()
+
+    run()
+    # Deliberately corrupted for the test: there is no month 13.
+    text = (landing / "export-1.csv").read_text(encoding="latin-1").splitlines()
+    date = text[1].split(",")[2]
+    (landing / "export-2.csv").write_text("\n".join([text[0], text[1].replace(date, "13/45/2020", 1)]) + "\n", encoding="latin-1")
+    with pytest.raises(Exception, match="13/45/2020"):
+        run()
+    assert spark.read.parquet(out).count() == 5
+    write_raw_csv(landing, ROWS[5:], "export-2.csv")
+    run()
+    assert sorted(r["row_id"] for r in spark.read.parquet(out).collect()) == list(range(1, 13))
