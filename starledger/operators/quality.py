@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.columns import exact_money, exact_ratio, pad_postal_code, parse_us_date
-from starledger.operators.joins import is_small
+from starledger.operators.joins import is_small, sized_broadcast
 from starledger.sources.workdir import materialize
 from starledger.schemas import (
     FACT_REQUIRED_COLUMNS,
@@ -483,6 +483,23 @@ def fact_counts(star: dict[str, DataFrame], **counts: Column) -> tuple[DataFrame
     return fact.agg(F.count(F.lit(1)).alias("n"), *[c.alias(name) for name, c in counts.items()]), large
 
 
+def fact_faults(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """``fact`` with ``reasons``, the rules each row breaks: missing values, amounts, and keys without a dimension row."""
+    columns, rules = fact.columns, {
+        "customer_id is null": F.col("customer_id").isNull(),
+        "profit is null": F.col("profit").isNull(),
+        "quantity is not positive": ~F.coalesce(F.col("quantity") > 0, F.lit(False)),
+        "sales_amount is negative": ~F.coalesce(F.col("sales_amount") >= 0, F.lit(False)),
+    }
+    for fk, (dim_t, pk) in FOREIGN_KEYS.items():
+        keys = dimensions[dim_t].select(F.col(pk).alias(f"_key_{fk}")).distinct()
+        fact = fact.join(sized_broadcast(keys), F.col(fk) == F.col(f"_key_{fk}"), "left")
+        rules[f"{fk} is unknown"] = F.col(fk).isNotNull() & F.col(f"_key_{fk}").isNull()
+        if fk != "customer_id":
+            rules[f"{fk} is null"] = F.col(fk).isNull()
+    return fact.select(*columns, F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()])).alias("reasons"))
+
+
 def labelled(kind: str, parts: list[tuple[DataFrame, list[tuple[str, str, str, Column]]]]) -> DataFrame:
     """Rows of ``kind``, ``table_name``, ``column_name``, ``violations`` and ``passed`` from one-row aggregates.
 

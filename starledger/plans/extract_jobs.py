@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.operators import profiling, quality, star
+from starledger.operators import behaviour, profiling, quality, star
 from starledger.operators.cleaning import clean_lines
 from starledger.sources.warehouse import table_path
 from starledger.sources.workdir import materialize
@@ -182,3 +182,9 @@ def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_lines(spark, data_dir)
     dim_date, dim_region, rows = lookup_dimensions(lines)
     return star.build_fact_sales(lines, dim_date, dim_region, rows)
+
+
+def build_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated product dimension: the name that each product id had on a day."""
+    raw = read_extract(spark, data_dir)
+    return behaviour.product_history(raw, star.build_dim_product(raw))

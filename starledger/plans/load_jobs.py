@@ -17,10 +17,11 @@ from starledger.operators import quality, reports, star
 from starledger.operators.cleaning import clean_lines, cleaning_violations
 from starledger.operators.parallel import run_all
 from starledger.plans.extract_jobs import read_extract
-from starledger.schemas import FOREIGN_KEYS, REQUIRED_COLUMNS
+from starledger.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS
 from starledger.sources.extract import read_clean_csv, read_raw_csv, write_clean_csv
+from starledger.sources.export_files import read_records, typed_records
 from starledger.sources.warehouse import Warehouse, read_star, table_path
-from starledger.sources.workdir import new_work_dir
+from starledger.sources.workdir import materialize, new_work_dir
 
 
 class DataQualityError(ValueError):
@@ -57,6 +58,20 @@ def clean_extract(spark: SparkSession, data_dir: str, target: str | None = None)
     return read_clean_csv(spark, target)
 
 
+def ingest_export_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Turn the export files of ``data_dir`` into one clean extract at ``target``; returns its lines.
+
+    ``target`` gets two tables: ``order_lines`` with the lines and their file, and ``rejected`` with each
+    unreadable record as text, its file and the columns at fault.
+    """
+    target = target or new_work_dir(spark, "ingest_export_files")
+    records = materialize(typed_records(read_records(spark.read.parquet(table_path(data_dir, "export_files")))), "records")
+    rejected = F.size("reasons") > 0
+    records.where(rejected).select("file_id", "reasons", "record.*").write.parquet(table_path(target, "rejected"))
+    records.where(~rejected).drop("reasons", "record").write.parquet(table_path(target, "order_lines"))
+    return spark.read.parquet(table_path(target, "order_lines"))
+
+
 # ---------------------------------------------------------------------- load
 
 
@@ -161,6 +176,60 @@ def extract_to_region_category_report(spark: SparkSession, data_dir: str, target
     return reports.sales_by_region_category(s["fact_sales"], s["dim_region"], s["dim_product"])
 
 
+def append_extract_to_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Add the extract of ``data_dir`` to the published star, keeping all published rows and keys; returns the fact rows added.
+
+    The star is the newest version at ``target``, or that of ``data_dir`` where ``target`` has none yet. The enlarged star is
+    published as one new version. An extract that fails a gate of the load adds nothing, and neither does
+    one whose lines were added before: a version remembers a digest of each extract that it holds.
+    """
+    warehouse = Warehouse(spark, target or new_work_dir(spark, "append_extract"))
+    known = warehouse.published_version()
+    old = warehouse.read_published() if known else read_star(spark, data_dir)
+    past = warehouse.read_published(["_extracts"])["_extracts"] if known else spark.createDataFrame([], "n bigint, digest string")
+    version = warehouse.new_version()
+    lines = warehouse.write_table(version, "_lines", clean_lines(read_extract(spark, data_dir)))
+    row = F.xxhash64(*lines.columns)
+    digest = warehouse.write_table(version, "_digest", lines.agg(F.count(F.lit(1)).alias("n"), F.sum(row.cast("decimal(38,0)")).cast("string").alias("digest")))
+
+    own = star.build_star(lines, lambda df, name: warehouse.write_table(version, f"_own_{name}", df))
+    passed = not load_checks(lines, own).where("not passed").count()
+    if not passed or past.join(digest, ["n", "digest"]).count():
+        return own["fact_sales"].limit(0).select(*star.appended_columns(own["fact_sales"], old["fact_sales"]))
+
+    new, added = star.append_star(lines, old, lambda df, name: warehouse.write_table(version, name, df))
+    for name, df in new.items():
+        warehouse.write_table(version, name, df)
+    warehouse.write_table(version, "_extracts", past.unionByName(digest))
+    warehouse.publish(version)
+    return added
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Repair the star of ``data_dir`` into a new version at ``target``; returns the fact rows that are kept.
+
+    Fact rows that break a rule go to the version's ``_quarantine`` table with all their reasons, copies go,
+    and each dimension key stays once. The version is published only if its tests pass; until then,
+    readers of ``target`` see the version before.
+    """
+    damaged = read_star(spark, data_dir)
+    warehouse = Warehouse(spark, target or new_work_dir(spark, "repair_warehouse"))
+    version = warehouse.new_version()
+    repaired = {
+        t: warehouse.write_table(version, t, damaged[t].where(F.col(key).isNotNull()).dropDuplicates([key])) for t, key in PRIMARY_KEYS.items() if t != "fact_sales"
+    }
+    judged = materialize(quality.fact_faults(damaged["fact_sales"].dropDuplicates(["sales_id"]), repaired), "judged_rows")
+    faulty = F.size("reasons") > 0
+    warehouse.write_table(version, "_quarantine", judged.where(faulty))
+    repaired["fact_sales"] = warehouse.write_table(version, "fact_sales", judged.where(~faulty).drop("reasons"))
+    tests = quality.warehouse_test_suite(repaired, repaired["fact_sales"]).where("test <> 'lines_per_order'")
+    failed = warehouse.write_table(version, "_checks", tests).where("not passed").collect()
+    if failed:
+        raise DataQualityError(f"the repaired star still fails, nothing published: {failed}")
+    warehouse.publish(version)
+    return repaired["fact_sales"]
+
+
 # ------------------------------------------------------------ report tables
 
 

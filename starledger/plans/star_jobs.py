@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.operators import quality, reports
+from starledger.operators import behaviour, quality, reports
 from starledger.sources.warehouse import read_star, table_path
 
 
@@ -128,6 +128,22 @@ def customer_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- integrity
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's figures for every filter choice, totals included."""
+    return behaviour.dashboard_cube(_star(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each segment and first year come back in later years."""
+    s = _star(spark, data_dir)
+    return behaviour.customer_retention(s["fact_sales"], s["dim_date"], s["dim_customer"])
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ordered together, and how much more often than chance."""
+    return behaviour.products_bought_together(_star(spark, data_dir)["fact_sales"])
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_unique_keys(_star(spark, data_dir))
 

@@ -163,3 +163,19 @@ def test_rerun_publishes_identical_tables_and_rejection_keeps_the_old_version(sp
 def test_missing_clean_file_fails_the_load(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_star(spark, str(tmp_path / "nothing.csv"), str(tmp_path / "wh"))
+
+
+def test_appending_the_same_extract_again_adds_nothing(spark, data_root, tmp_path):
+    from starledger.plans.load_jobs import append_extract_to_warehouse
+    from starledger.sources.warehouse import Warehouse, read_star
+
+    data, target = str(data_root / "sf0.001"), str(tmp_path / "warehouse")
+    before = read_star(spark, data)["fact_sales"]
+    added = append_extract_to_warehouse(spark, data, target)
+    assert added.count() == spark.read.parquet(f"{data}/order_extract.parquet").count()
+    version = Warehouse(spark, target).published_version()
+    published = Warehouse(spark, target).read_published()
+    assert before.exceptAll(published["fact_sales"]).count() == 0
+    assert published["fact_sales"].count() == before.count() + added.count()
+    assert append_extract_to_warehouse(spark, data, target).count() == 0
+    assert Warehouse(spark, target).published_version() == version
