@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators import behaviour, profiling, quality, star
 from starledger.operators.cleaning import clean_lines
+from starledger.operators.keys import Cuts
 from starledger.sources.warehouse import table_path
 from starledger.sources.workdir import materialize
 
@@ -136,12 +137,12 @@ def check_business_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_business_key(star.build_dim_customer(lines), star.build_dim_product(lines))
 
 
-def lookup_dimensions(lines: DataFrame) -> tuple[DataFrame, DataFrame, star.RowRange]:
+def lookup_dimensions(lines: DataFrame) -> tuple[DataFrame, DataFrame, Cuts]:
     """Date and region dimensions of ``lines``, stored once in the shared folder."""
-    rows = star.line_range(lines)
-    dim_date = materialize(star.build_dim_date(lines, rows), "dim_date")
-    dim_region = materialize(star.build_dim_region(lines, rows), "dim_region")
-    return dim_date, dim_region, rows
+    cuts = star.line_cuts(lines)
+    dim_date = materialize(star.build_dim_date(lines, cuts), "dim_date")
+    dim_region = materialize(star.build_dim_region(lines, cuts), "dim_region")
+    return dim_date, dim_region, cuts
 
 
 def check_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,8 +181,8 @@ def build_dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_lines(spark, data_dir)
-    dim_date, dim_region, rows = lookup_dimensions(lines)
-    return star.build_fact_sales(lines, dim_date, dim_region, rows)
+    dim_date, dim_region, cuts = lookup_dimensions(lines)
+    return star.build_fact_sales(lines, dim_date, dim_region, cuts)
 
 
 def build_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
