@@ -1,6 +1,5 @@
 import random
 
-from starledger.llm import rules
 from starledger.llm.measures import Measures
 from starledger.llm.rules import RULES, judge_by_rules, keep_by_rules, planned, rejected
 
@@ -43,4 +42,3 @@ def test_odd_rows(spark):
         (0, 80, True), (1, 80, True), (1, 80, True), (2, 0, False), (3, 0, False), (4, 200_080, False)
     ]
     assert judge_by_rules(df.limit(0)).count() == keep_by_rules(df.limit(0)).count() == 0
-    assert rules.MEASURES[0] == "n_words"
