@@ -21,35 +21,54 @@ database db data system service account email name id new old dev prod stage loc
 """.split()
 RANK = {word: rank for rank, word in enumerate(WORDS, 1)}
 LONGEST_WORD = max(map(len, WORDS))
+# One character for each, so that places in the value stay the same.
+LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 # Digits and signs that stand for letters.
 SUBSTITUTES = str.maketrans("@48310$57", "aabeiosst")
 
 # Rows of a keyboard; neighbours in a row, and keys one place apart in neighbouring rows, make a walk.
 KEYBOARD = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 PLACES = {key: (row, column) for row, keys in enumerate(KEYBOARD) for column, key in enumerate(keys)}
+LONGEST_UNIT = 8  # of a repeat
 
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?|(?:0?[1-9]|[12]\d|3[01])[-/.](?:0?[1-9]|1[0-2])[-/.](?:19|20)?\d\d")
-_REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
 
 CHARACTER_BITS = math.log2(10)  # a character tried blindly, given what attackers know of habits
 SEGMENT_BITS = 1.0  # choosing to go on with another segment
 
 
-def walk_end(text: str, start: int) -> int:
-    """End of the keyboard walk that begins at ``start``."""
-    end = start + 1
-    while end < len(text) and text[end - 1] in PLACES and text[end] in PLACES:
-        (r1, c1), (r2, c2) = PLACES[text[end - 1]], PLACES[text[end]]
-        if abs(r1 - r2) > 1 or abs(c1 - c2) > 1 or (r1, c1) == (r2, c2):
-            break
-        end += 1
-    return end
+def _neighbours(a: str, b: str) -> bool:
+    if a == b or a not in PLACES or b not in PLACES:
+        return False
+    (r1, c1), (r2, c2) = PLACES[a], PLACES[b]
+    return abs(r1 - r2) <= 1 and abs(c1 - c2) <= 1
+
+
+def walk_ends(text: str) -> list[int]:
+    """For each place, the end of the keyboard walk that begins there."""
+    ends = [len(text)] * len(text)
+    for i in range(len(text) - 2, -1, -1):
+        ends[i] = ends[i + 1] if _neighbours(text[i], text[i + 1]) else i + 1
+    return ends
+
+
+def repeat_ends(value: str, unit: int) -> list[int]:
+    """For each place, where the repeats of the ``unit`` characters there end."""
+    ends, same = [0] * len(value), 0
+    for i in range(len(value) - 1, -1, -1):
+        same = same + 1 if i + unit < len(value) and value[i] == value[i + unit] else 0
+        ends[i] = i + unit * (1 + same // unit)
+    return ends
 
 
 def guess_bits(value: str) -> float:
-    """Bits of the cheapest segmentation of ``value``; 0 for an empty one."""
-    lower = value.lower()
+    """Bits of the cheapest segmentation of ``value``; 0 for an empty one. The time grows with the length only."""
+    if not value:
+        return 0.0
+    lower = value.translate(LOWER)
     plain = lower.translate(SUBSTITUTES)
+    walks = walk_ends(lower)
+    repeats = [(unit, repeat_ends(value, unit)) for unit in range(1, LONGEST_UNIT + 1)]
     best = [0.0] + [math.inf] * len(value)
     blind = [0.0] + [math.inf] * len(value)  # the same, if the last segment is brute force
 
@@ -67,10 +86,9 @@ def guess_bits(value: str) -> float:
                 offer(end, begun + math.log2(rank) + (0 if written == written.lower() else 1 if written.istitle() or written.isupper() else end - start))
         if date := _DATE.match(value, start):
             offer(date.end(), begun + math.log2(120 if date.end() - start == 4 else 120 * 365))
-        if repeat := _REPEAT.match(value, start):
-            unit, times = repeat[1], len(repeat[0]) // len(repeat[1])
-            offer(repeat.end(), begun + len(unit) * CHARACTER_BITS + math.log2(times))
-        end = walk_end(lower, start)
-        if end - start > 2:
-            offer(end, begun + math.log2(len(PLACES)) + math.log2(8) + math.log2(end - start))
+        for unit, ends in repeats:
+            if ends[start] > start + unit:
+                offer(ends[start], begun + unit * CHARACTER_BITS + math.log2((ends[start] - start) // unit))
+        if walks[start] - start > 2:
+            offer(walks[start], begun + math.log2(len(PLACES)) + math.log2(8) + math.log2(walks[start] - start))
     return best[-1]

@@ -10,6 +10,8 @@ pattern, count as secrets when guessing them would take long
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -45,14 +47,25 @@ SUSPECT = rf"(?i:{NAMES}|pwd|passphrase|passcode|credential)|AKIA|[0-9a-f]{{16}}
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
+def reads_as_words(value: str) -> bool:
+    """Whether ``value`` is a word (``the password was forgotten``) or a name in code (``os.environ``), not a secret."""
+    parts = [part for part in re.split(r"[._(\[]", value) if part]
+    return all(part.isalpha() and (part.islower() or part.istitle() or part.isupper()) for part in parts)
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret, in code points, by start and then in the order of the kinds."""
     spans = [(k.name, *m.span(k.group)) for k in KINDS for m in k.pattern.finditer(text) if len(m[k.group]) >= k.least]
-    taken = {(start, end) for _, start, end in spans}
+    taken = sorted(span[1:] for span in spans)
+    starts, reach = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
     for match in CONTEXT.finditer(text):
         start, end = match.span(1)
         end -= len(match[1]) - len(match[1].rstrip(".,;:!?)]}"))
-        if not any(s < end and start < e for s, e in taken) and guess_bits(text[start:end]) >= SECRET_BITS:
+        before = bisect_left(starts, end)
+        if before and reach[before - 1] > start:
+            continue
+        value = text[start:end]
+        if not reads_as_words(value) and guess_bits(value) >= SECRET_BITS:
             spans.append(("guess", start, end))
     order = [k.name for k in KINDS] + ["guess"]
     return sorted(spans, key=lambda s: (s[1], order.index(s[0])))
