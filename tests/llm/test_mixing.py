@@ -1,9 +1,9 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from starledger.llm.mixing import mix_sources
+from starledger.llm.mixing import mix_sources, take_mix
 
 
 def plain_targets(sizes: dict, most: float) -> dict:
@@ -44,6 +44,9 @@ def test_sources_meet_their_targets(spark):
     for s in names:
         assert abs(taken[s] - target[s]) <= 150
     assert sorted(map(tuple, got)) == sorted(map(tuple, mix_sources(df.repartition(3)).collect()))
+    rows_taken = take_mix(df)
+    assert rows_taken.columns == df.columns
+    assert Counter(r["doc_id"] for r in rows_taken.collect()) == Counter({r["doc_id"]: r["copies"] for r in got if r["copies"]})
 
 
 def test_odd_rows(spark):
@@ -51,3 +54,5 @@ def test_odd_rows(spark):
     assert sorted((r["doc_id"] or 0, r["size"]) for r in mix_sources(df).collect()) == [(0, 2), (1, 0), (1, 0), (2, 0)]
     assert mix_sources(df.where("doc_id = 1")).count() == 2
     assert mix_sources(df.limit(0)).count() == 0
+    assert [r["text"] for r in take_mix(df).where("text <> ''").collect()] == ["x y"]
+    assert take_mix(df.limit(0)).count() == 0
