@@ -50,14 +50,14 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE) -> DataFrame:
-    """``doc`` and ``fp`` (the fingerprint's 64 bits as a signed long) of each row of ``docs``."""
+    """``doc``, ``fp`` (the fingerprint's 64 bits as a signed long) and ``digest`` (of the exact text) of each row of ``docs``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch.column(1)), dtype=np.uint64, count=len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64))], names=["doc", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64)), batch.column(2)], names=["doc", "fp", "digest"])
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(scan, "doc long, fp long")
+    return docs.select(F.col(id_col).cast("long"), text_col, F.xxhash64(text_col)).mapInArrow(scan, "doc long, fp long, digest long")
 
 
 def _budgets(max_bits: int) -> tuple[int, list[int]]:
@@ -125,6 +125,21 @@ def _crowded_pairs(keyed: DataFrame, max_bits: int) -> DataFrame:
     return met.groupBy("place", "bits", "a", "b").applyInArrow(link, "u long, v long")
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
+    """:func:`fingerprints` with ``component``, the smallest id in the group."""
+    codes = materialize(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
+    nodes = codes.groupBy("fp").agg(F.min("doc").alias("node")).where("node is not null")
+    labels = nodes.withColumn("component", F.col("node"))
+    if max_bits:
+        keyed = nodes.select("node", _keys(max_bits).alias("key")).select("node", "key.*")
+        shared = keyed.groupBy("place", "bits").agg(F.count("*").alias("n")).where("n > 1")
+        keyed = materialize(keyed.join(shared, ["place", "bits"]), "candidates")
+        links = _pairs(keyed.where(F.col("n") <= CROWDED).drop("n"), max_bits).unionByName(_crowded_pairs(keyed.where(F.col("n") > CROWDED), max_bits))
+        joined = connected_components(links)
+        labels = nodes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return codes.join(labels.drop("node"), "fp", "left")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -137,15 +152,29 @@ def near_duplicates(
     grouped by their text but never name a group. Only different fingerprints are compared,
     so any number of copies costs one comparison.
     """
-    codes = materialize(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    nodes = codes.groupBy("fp").agg(F.min("doc").alias("node")).where("node is not null")
-    labels = nodes.withColumn("component", F.col("node"))
-    if max_bits:
-        keyed = nodes.select("node", _keys(max_bits).alias("key")).select("node", "key.*")
-        shared = keyed.groupBy("place", "bits").agg(F.count("*").alias("n")).where("n > 1")
-        keyed = materialize(keyed.join(shared, ["place", "bits"]), "candidates")
-        links = _pairs(keyed.where(F.col("n") <= CROWDED).drop("n"), max_bits).unionByName(_crowded_pairs(keyed.where(F.col("n") > CROWDED), max_bits))
-        joined = connected_components(links)
-        labels = nodes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    out = codes.join(labels.drop("node"), "fp", "left")
+    out = _grouped(docs, id_col, text_col, shingle, max_bits)
     return out.select(F.col("doc").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def one_of_each(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each group of :func:`near_duplicates`: that with the smallest id.
+
+    Of rows that repeat an id within a group, one stays. A row without an id stays if no row with an id has its
+    fingerprint, and then one for each fingerprint.
+    """
+    rows = materialize(_grouped(docs, id_col, text_col, shingle, max_bits), "groups")
+    apart = F.when(F.col("doc").isNull(), F.col("fp")).alias("apart")
+    first = rows.where("doc <=> component").groupBy("doc", apart, "digest").agg(F.count("*").alias("n"))
+    first = first.groupBy("doc", "apart").agg(F.min(F.struct("digest", "n")).alias("pick")).select("doc", "pick.*")
+    first = materialize(first, "first_of_group")
+    same = lambda a, b: a["doc"].eqNullSafe(b["doc"]) & (a["digest"] == b["digest"])
+
+    single, every = first.where("n = 1"), rows.select("doc", "digest").distinct()
+    gone = materialize(every.join(single, same(every, single), "left_anti"), "gone")
+    repeated = first.where("n > 1")
+    marked = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("digest"))
+    once = marked.join(gone, same(marked, gone), "left_anti")
+    again = marked.join(repeated, same(marked, repeated), "left_semi").dropDuplicates(["doc", "digest"])
+    return once.unionByName(again).select("row.*")

@@ -5,7 +5,7 @@ import xxhash
 
 from starledger.llm import simhash
 from starledger.llm.components import connected_components
-from starledger.llm.simhash import fingerprint, near_duplicates
+from starledger.llm.simhash import fingerprint, near_duplicates, one_of_each
 
 
 def plain_fingerprint(text: str, n: int) -> int:
@@ -72,3 +72,13 @@ def test_odd_rows(spark):
     got = sorted((r["doc_id"] or 0, r["component_id"]) for r in near_duplicates(df).collect() if r["component_id"])
     assert got == [(0, 5), (5, 5), (5, 5)]
     assert near_duplicates(df.limit(0)).count() == 0
+
+
+def test_one_of_each_group_stays(spark):
+    rows = [(5, "a b c", 1), (5, "a b c", 1), (7, "a b c", 2), (None, "a b c", 3), (None, "only this", 4), (None, "only this", 4)]
+    rows += [(9, "one version", 5), (9, "a b c", 6), (10, None, 7), (11, "", 8)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, digest int")
+    kept = one_of_each(df)
+    assert kept.columns == df.columns
+    assert sorted(r["digest"] for r in kept.collect()) == [1, 4, 5, 7]
+    assert one_of_each(df.limit(0)).count() == 0
