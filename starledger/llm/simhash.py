@@ -173,7 +173,8 @@ def one_of_each(
 
     single, every = first.where("n = 1"), rows.select("doc", "digest").distinct()
     gone = materialize(every.join(single, same(every, single), "left_anti"), "gone")
-    repeated = first.where("n > 1")
+    # Mostly empty; stored by itself so that its size is known, and the texts need not move to meet it.
+    repeated = materialize(first.where("n > 1"), "repeated")
     marked = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("digest"))
     once = marked.join(gone, same(marked, gone), "left_anti")
     again = marked.join(repeated, same(marked, repeated), "left_semi").dropDuplicates(["doc", "digest"])
