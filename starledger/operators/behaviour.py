@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.columns import exact_ratio, parse_us_date
-from starledger.operators.joins import sized_broadcast
+from starledger.operators.joins import sized_broadcast, through_dimension
+from starledger.sources.workdir import materialize
 
 CUBE = ["year", "region", "category", "segment"]
 
@@ -64,6 +65,34 @@ def products_bought_together(fact: DataFrame) -> DataFrame:
     return pairs.select("product_a", "product_b", "n_orders", lift.alias("lift"))
 
 
+def forecast_units(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Units that each sub-category will sell in each month of the year after the last one with sales.
+
+    Each month has a season: its usual units against the sub-category's average month. A straight line through all months,
+    cleared of their seasons, gives the level to expect, and the season is put back on it. Months without
+    trade are left out of both, so a closed month does not count as a weak one. ``usual_units`` is
+    the month's average so far, to compare with.
+    """
+    kinds = dim_product.select("product_id", "sub_category").distinct()
+    lines = through_dimension(fact, kinds, "product_id", ["sub_category"], ["date_id"], {"units": F.col("quantity").cast("long")})
+    daily = lines.groupBy("sub_category", "date_id").agg(F.sum("units").alias("units"))
+    monthly = daily.join(sized_broadcast(dim_date.select("date_id", "year", "month")), "date_id").groupBy("sub_category", "year", "month").agg(F.sum("units").alias("units"))
+    monthly = materialize(monthly, "monthly_units")
+    coming = (monthly.agg(F.max("year")).first()[0] or 0) + 1
+
+    usual = monthly.groupBy("sub_category", "month").agg(F.avg("units").alias("usual_units"))
+    average = F.avg("usual_units").over(Window.partitionBy("sub_category"))
+    usual = usual.withColumn("season", F.col("usual_units") / F.nullif(average, F.lit(0.0)))
+    time, level = F.col("year") * 12 + F.col("month"), F.col("units") / F.nullif("season", F.lit(0.0))
+    cleared = monthly.join(usual, ["sub_category", "month"]).select("sub_category", time.alias("time"), level.alias("level"))
+    trend = cleared.where("level is not null").groupBy("sub_category").agg(
+        F.avg("level").alias("level"), F.avg("time").alias("middle"), F.coalesce(F.regr_slope("level", "time"), F.lit(0.0)).alias("slope")
+    )
+    expected = (F.col("level") + F.col("slope") * (F.lit(coming * 12) + F.col("month") - F.col("middle"))) * F.col("season")
+    units = F.round(F.greatest(expected, F.lit(0.0))).cast("long")
+    return usual.join(trend, "sub_category").select("sub_category", F.lit(coming).alias("year"), "month", units.alias("units"), "usual_units")
+
+
 def product_history(raw: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Periods in which a product id kept one name, from the first line of each day.
 

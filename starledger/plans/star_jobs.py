@@ -144,6 +144,12 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.products_bought_together(_star(spark, data_dir)["fact_sales"])
 
 
+def forecast_year_end_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units to expect per sub-category and month of the coming year, to stock up for the year-end season."""
+    s = _star(spark, data_dir)
+    return behaviour.forecast_units(s["fact_sales"], s["dim_date"], s["dim_product"])
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_unique_keys(_star(spark, data_dir))
 
