@@ -223,9 +223,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     changed. Equal rows (same id, same text) get equal results and do not count as
     copies of each other; different texts under one id are taken as versions of
     one document, so a stretch removed from one is removed at that place in all.
-    Rows without an id have no place in the order and are left out.
+    Rows without an id have no place in the order: they keep their whole text, and no other row loses any by them.
     """
-    text = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    text, unplaced = rows.where("doc is not null"), rows.where("doc is null")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = text.mapInArrow(lambda b: _scan(b, length), RUNS)
     runs = runs.repartition(parts, "key").sortWithinPartitions("key", "content", "doc", "start")
@@ -235,5 +236,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     windows = windows.repartition(parts, "key").sortWithinPartitions("key", "doc", "start")
     copies = found.where("key is null").unionByName(windows.mapInArrow(lambda b: _compare_windows(b, length), FOUND))
     spans = copies.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    kept = text.join(spans.hint("shuffle_hash"), "doc", "left").select("doc", "text", "spans").mapInArrow(_remove, f"doc long, {RESULT}")
+    judged = text.join(spans.hint("shuffle_hash"), "doc", "left").select("doc", "text", "spans")
+    kept = judged.unionByName(unplaced, allowMissingColumns=True).mapInArrow(_remove, f"doc long, {RESULT}")
     return kept.withColumnRenamed("doc", id_col)

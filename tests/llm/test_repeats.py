@@ -47,6 +47,6 @@ def test_odd_rows(spark):
     passage = "".join(random.Random(5).choices("abcdef", k=130))
     rows = [(1, None, 0, 0), (2, "", 0, 0), (3, passage, 0, 0), (3, passage, 0, 0), (4, passage, 0, 0), (None, passage, 0, 0)]
     df = spark.createDataFrame(rows, "doc_id long, text string, bytes int, doc int")
-    got = sorted((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"]) for r in remove_repeats(df).collect())
-    assert got == [(1, 0, 0, 0), (2, 0, 0, 0), (3, 130, 0, 0), (3, 130, 0, 0), (4, 130, 130, 1)]
+    got = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"], r["n_spans"]) for r in remove_repeats(df).collect())
+    assert got == [(0, 130, 0, 0), (1, 0, 0, 0), (2, 0, 0, 0), (3, 130, 0, 0), (3, 130, 0, 0), (4, 130, 130, 1)]
     assert remove_repeats(df.limit(0)).count() == 0
