@@ -103,11 +103,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "id", ve
     ``rank`` (from 1), ``vec_id`` and ``score``; equal scores rank by smaller id.
 
     Rows without an id or vector, or with a null or non-finite component, take no part. A shorter vector counts as
-    zero where it ends. Rows that repeat an id are separate candidates, and one query.
+    zero where it ends. Rows that repeat an id are separate candidates, and one query: the smallest of their vectors.
     """
     valid = f"`{id_col}` is not null and `{vector_col}` is not null and forall(`{vector_col}`, x -> x is not null and abs(x) < double('infinity'))"
     view = lambda df: df.where(valid).select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    points, asked = materialize(view(vectors), "vectors"), materialize(view(queries).dropDuplicates(["id"]), "queries")
+    points = materialize(view(vectors), "vectors")
+    asked = materialize(view(queries).groupBy("id").agg(F.min("vector").alias("vector")), "queries")
     shards, blocks = -(-points.count() // SHARD) or 1, -(-asked.count() // QUERY_BLOCK) or 1
 
     deal = lambda n, seed: F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(n))

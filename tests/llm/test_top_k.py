@@ -31,3 +31,8 @@ def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(1, [1.0, 2.0]), (2, [3.0]), (3, [])], "id long, vector array<double>")
     assert sorted(map(tuple, top_k(df, df, 5).collect())) == [(1, 1, 2, 3), (1, 2, 3, 0), (2, 1, 1, 3), (2, 2, 3, 0), (3, 1, 1, 0), (3, 2, 2, 0)]
     assert top_k(df.limit(0), df.limit(0), 5).count() == 0
+
+
+def test_repeated_id_asks_once_and_answers_with_each_row(spark):
+    df = spark.createDataFrame([(1, [2.0]), (1, [1.0]), (2, [3.0])], "id long, vector array<double>")
+    assert sorted(map(tuple, top_k(df, df, 5).collect())) == [(1, 1, 2, 3), (2, 1, 1, 6), (2, 2, 1, 3)]
