@@ -237,5 +237,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copies = found.where("key is null").unionByName(windows.mapInArrow(lambda b: _compare_windows(b, length), FOUND))
     spans = copies.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     judged = text.join(spans.hint("shuffle_hash"), "doc", "left").select("doc", "text", "spans")
-    kept = judged.unionByName(unplaced, allowMissingColumns=True).mapInArrow(_remove, f"doc long, {RESULT}")
-    return kept.withColumnRenamed("doc", id_col)
+    whole = unplaced.withColumn("spans", F.lit(None).cast("array<struct<start: int, end: int>>"))
+    # Joined after the removal: a union before it keeps Spark from using the shuffled texts for both joins.
+    judged, whole = (part.mapInArrow(_remove, f"doc long, {RESULT}") for part in (judged, whole))
+    return judged.unionByName(whole).withColumnRenamed("doc", id_col)
