@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.mixing import take_mix
-from starledger.llm.packing import pack_best_fit, token_pieces
+from starledger.llm.packing import join_sequences, pack_best_fit, token_pieces
 from starledger.llm.rules import keep_by_rules
 from starledger.llm.secret_scan import mask_secrets
 from starledger.llm.simhash import one_of_each
@@ -39,8 +39,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return pack_best_fit(token_pieces(docs))
+    """The training sequences: token ids, and the pieces of documents that they are made of."""
+    return join_sequences(pack_best_fit(token_pieces(docs)))
 
 
 STAGES = [

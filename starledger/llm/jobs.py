@@ -6,11 +6,15 @@ toxic) and ``embeddings.parquet`` (vec_id, embedding).
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.mixing import mix_sources
-from starledger.llm.packing import pack_best_fit, token_pieces
+from starledger.llm.packing import ID, pack_best_fit, token_pieces
 from starledger.llm.quality_model import score_quality
 from starledger.llm.repeats import remove_repeats
 from starledger.llm.rules import judge_by_rules
@@ -24,8 +28,14 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokenize all documents and pack them into sequences of 2048 tokens."""
-    return pack_best_fit(token_pieces(_table(spark, data_dir, "documents")))
+    """Where the pieces of all documents lie in sequences of 2048 tokens, with a CRC-32 of each piece's ids as 32-bit numbers."""
+
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(np.frombuffer(piece, ID).astype("<u4")) for piece in ids.to_pylist()], pa.int64())
+
+    packed = pack_best_fit(token_pieces(_table(spark, data_dir, "documents")))
+    return packed.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,17 @@ the first fill a sequence alone. The rest is packed by bounded-space best fit:
 each piece goes to the open sequence that it fills best; when too many
 sequences are open, the fullest closes. Open sequences are found in a bitset
 keyed by free space, so placing a piece costs one shift and one lookup.
+
+Pieces carry their token ids all the way, and :func:`join_sequences` puts them
+together, so that nothing needs to be tokenized again for training.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,7 +29,10 @@ OPEN_SEQUENCES = 1 << 16
 # Pieces packed by one task: enough that the few sequences left half full at its end do not count.
 PIECES_PER_TASK = 100_000
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
+SEQUENCES = "sequence_id long, ids array<int>, pieces array<struct<doc_id: long, piece: int, start: long, length: long>>"
+# Ids are carried as little-endian numbers of two bytes, which hold the whole vocabulary and halve what is stored and moved.
+ID = np.dtype("<u2")
 
 
 def cut(n_tokens: int, limit: int) -> list[tuple[int, int]]:
@@ -37,15 +43,15 @@ def cut(n_tokens: int, limit: int) -> list[tuple[int, int]]:
 
 def _tokenize(batches: Iterator[pa.RecordBatch], limit: int, end_id: int, folder: str | None) -> Iterator[pa.RecordBatch]:
     tokenizer = ByteBpe(tokenizer_dir(folder))
-    end = end_id.to_bytes(4, "little")
+    end = end_id.to_bytes(ID.itemsize, "little")
     for batch in batches:
         rows = []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            ids = tokenizer.ids(text.as_py() or "") + end
-            for piece, (start, length) in enumerate(cut(len(ids) // 4, limit)):
-                rows.append((doc, piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
+            ids = np.frombuffer(tokenizer.ids(text.as_py() or ""), "<u4").astype(ID).tobytes() + end
+            for piece, (start, length) in enumerate(cut(len(ids) // ID.itemsize, limit)):
+                rows.append((doc, piece, start, length, ids[ID.itemsize * start : ID.itemsize * (start + length)]))
         columns = zip(*rows, strict=True) if rows else [[]] * 5
-        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=[f.split()[0] for f in PIECES.split(", ")])
 
 
@@ -54,8 +60,8 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenize whole texts, end each with ``end_id``, and cut those over ``limit`` tokens.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids_crc32``
-    (of the ids as little-endian unsigned 32-bit numbers). A null text is empty: one piece
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``
+    (little-endian unsigned 16-bit numbers). A null text is empty: one piece
     holding ``end_id``. Repeated rows give repeated pieces.
     """
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(lambda b: _tokenize(b, limit, end_id, folder), PIECES)
@@ -114,5 +120,42 @@ def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE, most_open: int =
     """
     stored = materialize(pieces, "pieces")
     tasks = -(-stored.count() // PIECES_PER_TASK) or 1
-    dealt = stored.repartition(tasks, F.xxhash64("doc_id", "piece")).sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids_crc32")
+    dealt = stored.repartition(tasks, F.xxhash64("doc_id", "piece")).sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids")
     return dealt.mapInArrow(lambda b: _pack(b, capacity, most_open), f"{PIECES}, sequence_id long, offset long")
+
+
+def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sequences from pieces sorted by sequence and offset; the last one of a batch waits for the next batch."""
+
+    def joined(rows: pa.RecordBatch) -> pa.RecordBatch:
+        sequence = rows.column("sequence_id").to_numpy()
+        first = np.flatnonzero(np.append(True, sequence[1:] != sequence[:-1]))
+        bounds = np.append(first, len(rows)).astype(np.int32)
+        tokens = np.append(0, np.cumsum(rows.column("length").to_numpy()))[bounds].astype(np.int32)
+        ids = np.frombuffer(b"".join(rows.column("ids").to_pylist()), ID).astype(np.int32)
+        names = ["doc_id", "piece", "start", "length"]
+        pieces = pa.StructArray.from_arrays([rows.column(name) for name in names], names=names)
+        lists = [pa.ListArray.from_arrays(at, values) for at, values in ((tokens, pa.array(ids)), (bounds, pieces))]
+        return pa.RecordBatch.from_arrays([pa.array(sequence[first]), *lists], names=["sequence_id", "ids", "pieces"])
+
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.concat_batches([held, batch]) if held else batch
+        sequence = rows.column("sequence_id").to_numpy()
+        last = int(np.searchsorted(sequence, sequence[-1]))
+        if last:
+            yield joined(rows.slice(0, last))
+        held = rows.slice(last)
+    if held:
+        yield joined(held)
+
+
+def join_sequences(packed: DataFrame) -> DataFrame:
+    """The training sequences that :func:`pack_best_fit` has laid out; ``packed`` must come straight from it.
+
+    Returns one row per sequence: ``sequence_id``, ``ids`` (its token ids) and ``pieces``, what it is made
+    of in order. Each task of the packing holds whole sequences, so no piece moves again.
+    """
+    return packed.sortWithinPartitions("sequence_id", "offset").mapInArrow(_join, SEQUENCES)

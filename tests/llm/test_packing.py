@@ -1,12 +1,11 @@
 import os
 import random
-import zlib
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from starledger.llm.packing import BestFit, cut, pack_best_fit, token_pieces
+from starledger.llm.packing import BestFit, cut, join_sequences, pack_best_fit, token_pieces
 from starledger.llm.tokens import ByteBpe
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -43,7 +42,7 @@ def test_round_trip(spark):
     expected = []
     for doc, text, _, _ in docs:
         ids = slow.encode(text or "", add_special_tokens=False).ids + [0]
-        expected += [(doc, k, s, n, zlib.crc32(np.array(ids[s : s + n], "<u4").tobytes())) for k, (s, n) in enumerate(cut(len(ids), 64))]
+        expected += [(doc, k, s, n, np.array(ids[s : s + n], "<u2").tobytes()) for k, (s, n) in enumerate(cut(len(ids), 64))]
     key = lambda r: (r[0] is None, *(x or 0 for x in r))
     assert sorted((tuple(r[:5]) for r in rows), key=key) == sorted(expected, key=key)
     sequences = defaultdict(list)
@@ -58,3 +57,27 @@ def test_round_trip(spark):
     total = sum(r["length"] for r in rows)
     assert len(sequences) <= 1.03 * total / 64 + 1
     assert pack_best_fit(token_pieces(df.limit(0))).count() == 0
+
+
+def test_sequences_hold_the_ids_of_their_pieces(spark):
+    rng = random.Random(3)
+    docs = {i: " ".join(rng.choices(["tall", "ships", "sail", "été"], k=rng.choice([0, 3, 30, 200]))) for i in range(200)}
+    df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    slow = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    expected = {doc: slow.encode(text, add_special_tokens=False).ids + [0] for doc, text in docs.items()}
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)  # sequences that span batches
+    try:
+        sequences = join_sequences(pack_best_fit(token_pieces(df, limit=64), capacity=64)).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert len({r["sequence_id"] for r in sequences}) == len(sequences)
+    found = defaultdict(dict)
+    for r in sequences:
+        at = 0
+        for doc, _, start, length in r["pieces"]:
+            found[doc][start] = r["ids"][at : at + length]
+            at += length
+        assert at == len(r["ids"]) <= 64
+    assert {doc: [i for _, ids in sorted(parts.items()) for i in ids] for doc, parts in found.items()} == expected
+    assert join_sequences(pack_best_fit(token_pieces(df.limit(0)))).count() == 0

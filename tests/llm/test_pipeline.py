@@ -20,8 +20,9 @@ def test_stages_take_effect(spark, tmp_path):
             assert out.columns == docs.columns
         out.write.parquet(f"{tmp_path}/{k}.parquet")
         docs = spark.read.parquet(f"{tmp_path}/{k}.parquet")
-        seen.append({r["doc_id"]: r for r in docs.collect()})
+        seen.append({r["doc_id"]: r for r in docs.collect()} if k < 4 else {p["doc_id"]: r for r in docs.collect() for p in r["pieces"]})
     assert {200, 201}.isdisjoint(seen[0]) and len(seen[0]) == 66
     assert set(seen[1]) == set(seen[0]) - {101, 102, 103, 104}
     assert seen[2][202]["text"].endswith("token=[assign]") and seen[2][202]["n_chars"] == len(seen[2][202]["text"])
     assert seen[3] and set(seen[4]) == set(seen[3])
+    assert all(len(r["ids"]) == sum(p["length"] for p in r["pieces"]) for r in seen[4].values())
