@@ -35,10 +35,11 @@ KINDS = (
     Kind("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     Kind("hex", re.compile(r"[0-9a-f]{16,}"), 0, 16),
 )
-# A credential's name, what may stand between, and a value without white space.
+# A name that holds a credential's word (DB_PASSWORD, secretKey, AWS_SECRET_ACCESS_KEY), what may stand between, and a
+# value without white space. What follows the word is bounded, so that the time grows with the text only.
 CONTEXT = re.compile(
-    rf"""\b(?:{NAMES}|pwd|passphrase|passcode|credentials?)\b["']?(?:\x20*(?:[:=]|=>|->|:=)\x20*|\x20+(?:is|was)\x20+)["'`]?([^\s"'`<>]+)""",
-    re.IGNORECASE | re.ASCII,
+    rf"""(?i:{NAMES}|pwd|passphrase|passcode|credentials?)(?:[A-Z0-9_-][A-Za-z0-9_-]{{0,99}})?["']?(?:\x20*(?::=|=>|->|={{1,3}}|:)\x20*|\x20+(?i:is|was)\x20+)["'`]?([^\s"'`<>]+)""",
+    re.ASCII,
 )
 # Guesses that a value must withstand to count as a secret: about eight random characters.
 SECRET_BITS = 26.0
