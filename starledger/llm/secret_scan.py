@@ -10,7 +10,7 @@ pattern, count as secrets when guessing them would take long
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -62,9 +62,9 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     for match in CONTEXT.finditer(text):
         start, end = match.span(1)
         end -= len(match[1]) - len(match[1].rstrip(".,;:!?)]}"))
-        before = bisect_left(starts, end)
-        if before and reach[before - 1] > start:
-            continue
+        before = bisect_right(starts, start)
+        if before and reach[before - 1] >= end:
+            continue  # a pattern has found all of it
         value = text[start:end]
         if not reads_as_words(value) and guess_bits(value) >= SECRET_BITS:
             spans.append(("guess", start, end))
