@@ -51,7 +51,10 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 def reads_as_words(value: str) -> bool:
     """Whether ``value`` is a word (``the password was forgotten``) or a name in code (``os.environ``), not a secret."""
     parts = [part for part in re.split(r"[._(\[]", value) if part]
-    return all(part.isalpha() and (part.islower() or part.istitle() or part.isupper()) for part in parts)
+    return all(
+        part.isalpha() and (part.islower() or part.istitle() or part.isupper()) and (not part.isascii() or guess_bits(part) < SECRET_BITS)
+        for part in parts
+    )
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
