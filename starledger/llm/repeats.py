@@ -4,16 +4,15 @@ Every stretch of ``length`` bytes that also starts earlier (in an earlier
 document, or earlier in the same one) is removed, whatever surrounds it;
 overlapping stretches count, and all are judged on the texts as given.
 
-The method is a most-significant-digit radix sort of the suffixes of all
-texts, stopped after ``length`` bytes: suffixes that are still equal there are
-exactly the repeated windows, and only the first of each group stays. Three
-digits are enough:
+Windows of ``length`` bytes are grouped by hashes, not by sorting suffixes; equal
+64-bit hashes count as equal bytes. Only the first window of each group stays.
+Three steps narrow the groups down:
 
 1. the window's anchor gram (:mod:`anchors`). Neighbouring windows share it, so
    one record stands for about 35 windows, and an anchor seen once is done;
-2. all bytes of the run of windows around the anchor. In a copied passage these
+2. the hash of the run of windows around the anchor. In a copied passage these
    runs are equal, and all but the first are removed as a whole;
-3. the windows themselves, only for anchors whose runs still differ, which
+3. the hashes of the windows themselves, only for anchors whose runs still differ, which
    happens where a copied passage begins or ends.
 
 Copies within one task are settled there, so a passage that thousands of
