@@ -17,7 +17,7 @@ def _with_smallest(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each node that has a link with the smallest node reachable from it.
 
-    ``links`` has two integral columns, ``u`` and ``v``; direction, repeats and loops do not
+    ``links`` has two columns of one type that has an order, ``u`` and ``v``; direction, repeats and loops do not
     matter, and links with a null end are ignored. Returns ``node``, ``component`` for every node except
     the smallest of each component.
 

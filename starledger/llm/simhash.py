@@ -30,6 +30,8 @@ SHINGLE, MAX_BITS = 3, 3
 # Up to this many fingerprints that share a key are joined with each other. Larger groups are
 # cut into blocks, and yield only the pairs that are needed to connect them.
 CROWDED, BLOCK = 64, 2048
+# A fingerprint with the smallest id that has it: ordered by id, but apart from other fingerprints of the same id.
+NODE = "struct<doc: long, fp: long>"
 
 _LOWER = bytes(range(256)).translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"))
 
@@ -119,16 +121,16 @@ def _crowded_pairs(keyed: DataFrame, max_bits: int) -> DataFrame:
     met = keyed.withColumn("met", F.explode(pairs)).select("place", "bits", "met.a", "met.b", "node", "turned")
 
     def link(table: pa.Table) -> pa.Table:
-        u, v = _forest(table["node"].to_numpy(), table["turned"].to_numpy().view(np.uint64), max_bits)
-        return pa.table({"u": u, "v": v})
+        u, v = _forest(np.arange(len(table)), table["turned"].to_numpy().view(np.uint64), max_bits)
+        return pa.table({"u": table["node"].take(pa.array(u)), "v": table["node"].take(pa.array(v))})
 
-    return met.groupBy("place", "bits", "a", "b").applyInArrow(link, "u long, v long")
+    return met.groupBy("place", "bits", "a", "b").applyInArrow(link, f"u {NODE}, v {NODE}")
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
-    """:func:`fingerprints` with ``component``, the smallest id in the group."""
+    """:func:`fingerprints` with ``component``, the smallest id in the group, and ``family``, which tells apart groups of equal smallest id."""
     codes = materialize(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    nodes = codes.groupBy("fp").agg(F.min("doc").alias("node")).where("node is not null")
+    nodes = codes.groupBy("fp").agg(F.min("doc").alias("doc")).where("doc is not null").select("fp", F.struct("doc", "fp").alias("node"))
     labels = nodes.withColumn("component", F.col("node"))
     if max_bits:
         keyed = nodes.select("node", _keys(max_bits).alias("key")).select("node", "key.*")
@@ -137,7 +139,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits
         links = _pairs(keyed.where(F.col("n") <= CROWDED).drop("n"), max_bits).unionByName(_crowded_pairs(keyed.where(F.col("n") > CROWDED), max_bits))
         joined = connected_components(links)
         labels = nodes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    return codes.join(labels.drop("node"), "fp", "left")
+    return codes.join(labels.select("fp", F.col("component.doc").alias("component"), F.col("component.fp").alias("family")), "fp", "left")
 
 
 def near_duplicates(
@@ -147,6 +149,7 @@ def near_duplicates(
 
     Returns one row per row of ``docs``: ``id_col``, ``fingerprint`` (16 hexadecimal digits) and
     ``component_id``, the smallest id in the group; a document without partners is its own group.
+    If one id stands on unrelated texts, their groups stay apart, though both may bear that id.
 
     Null and empty texts have fingerprint zero, which links like any other. Rows without an id are
     grouped by their text but never name a group. Only different fingerprints are compared,
@@ -165,7 +168,7 @@ def one_of_each(
     fingerprint, and then one for each fingerprint.
     """
     rows = materialize(_grouped(docs, id_col, text_col, shingle, max_bits), "groups")
-    apart = F.when(F.col("doc").isNull(), F.col("fp")).alias("apart")
+    apart = F.coalesce(F.when(F.col("doc").isNotNull(), F.col("family")), F.col("fp")).alias("apart")
     first = rows.where("doc <=> component").groupBy("doc", apart, "digest").agg(F.count("*").alias("n"))
     first = first.groupBy("doc", "apart").agg(F.min(F.struct("digest", "n")).alias("pick")).select("doc", "pick.*")
     first = materialize(first, "first_of_group")

@@ -82,3 +82,14 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == df.columns
     assert sorted(r["digest"] for r in kept.collect()) == [1, 4, 5, 7]
     assert one_of_each(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("crowded", [64, 1])
+def test_one_id_on_unrelated_texts_joins_no_groups(spark, monkeypatch, crowded):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
+    rng = random.Random(8)
+    one, other = (" ".join(f"{letter}{rng.randrange(900)}" for _ in range(400)) for letter in "ab")
+    rows = [(1, one), (1, other), (2, one + " end"), (3, other + " end"), (4, one), (5, other)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r["doc_id"], r["text"]) for r in one_of_each(df).collect()) == sorted([(1, one), (1, other)])
+    assert {r["component_id"] for r in near_duplicates(df).collect()} == {1}
