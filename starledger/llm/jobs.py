@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.llm.collocations import find_collocations
 from starledger.llm.mixing import mix_sources
 from starledger.llm.packing import ID, pack_best_fit, token_pieces
 from starledger.llm.quality_model import score_quality
@@ -86,3 +87,8 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of each document, and the smallest id among its near-duplicates."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than chance."""
+    return find_collocations(_table(spark, data_dir, "documents"))
