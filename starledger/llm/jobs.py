@@ -22,6 +22,7 @@ from starledger.llm.rules import judge_by_rules
 from starledger.llm.secret_scan import find_secrets
 from starledger.llm.simhash import near_duplicates
 from starledger.llm.top_k import top_k
+from starledger.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +93,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words stand together far more often than chance."""
     return find_collocations(_table(spark, data_dir, "documents"))
+
+
+def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document, learnt from word lists, patterns and the labels that are not held out."""
+    scored = score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
