@@ -3,8 +3,8 @@
 Repeated text is counted once: a corpus is parsed into different chunks and their frequencies (:mod:`chunks`), and
 phrases inside a chunk count as often as the chunk occurs. A frequent phrase has only frequent parts, so longer phrases are
 looked for only where words, and then pairs of words, are frequent. What is frequent is first counted by
-hash and handed to the tasks as a bitmap of fixed size: it may let a rare phrase through but never
-stops a frequent one, and the last count compares the phrases themselves.
+shortened hashes, which cost little to shuffle, and handed to the tasks as a bitmap of fixed size: it may let a rare phrase
+through but never stops a frequent one, and the last count compares the phrases themselves.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from starledger.llm.chunks import Words, dictionary, joined, portions, words_of
 from starledger.sources.workdir import materialize
 
 LEAST, TOP, LONGEST = 100, 2_000, 5
-# The bitmap has 2**25 bits (4 MB), whatever the size of the corpus.
-BITS = 25
+# A bitmap has 2**25 bits (4 MB), whatever the size of the corpus. Hashes are counted by their first 40 bits.
+BITS, COUNTED = 25, 40
 
 
 class Frequent:
@@ -39,7 +39,7 @@ class Frequent:
 
 def bitmap(counted: DataFrame, least: int) -> Frequent:
     """The codes in ``counted`` (code, n) that occur ``least`` times; at most ``2**(BITS - 6)`` rows are fetched."""
-    place = F.shiftrightunsigned("code", 64 - BITS)
+    place = F.shiftright("code", COUNTED - BITS)
     bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
     rows = counted.where(F.col("n") >= least).select(place.alias("place")).groupBy(F.expr("place div 64").alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
     return Frequent(rows["cell"].to_numpy(), rows["bits"].to_numpy())
@@ -48,7 +48,7 @@ def bitmap(counted: DataFrame, least: int) -> Frequent:
 def _phrases(words: Words, own: np.ndarray, group: np.ndarray, longest: int, known: list[Frequent]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(length, index of the first word, code) of the phrases of up to ``longest`` words that a chunk owns.
 
-    ``known`` has the frequent words, and then the frequent pairs, as far as they are counted; only phrases made of them are returned.
+    ``known`` has the frequent words, then pairs, then longer phrases, as far as they are counted; only what is made of them is returned.
     """
     n = len(words.start)
     place = np.arange(n) - np.searchsorted(words.text, words.text)
@@ -67,9 +67,10 @@ def _phrases(words: Words, own: np.ndarray, group: np.ndarray, longest: int, kno
         fits = words.piece[last] == words.piece[start]
         fits &= pairs[last - 1] if length > 2 else known[0].has(single[last]) if known else True
         start, code = start[fits], joined(code[fits], words.code[last[fits]])
-        if length == 2 and len(known) > 1:
-            keep = known[1].has(code)
+        if len(known) > min(length - 1, 2):
+            keep = known[min(length - 1, 2)].has(code)
             start, code = start[keep], code[keep]
+        if length == 2:
             pairs[start] = True
         yield length, start[owned[start]], code[owned[start]]
 
@@ -95,12 +96,12 @@ def _counter(lengths: range, known: list[Frequent], with_text: bool) -> Callable
                     new = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
                     n = np.add.reduceat(weight[words.text[start]], new)
                     start, last = start[new], start[new] + length - 1
-                    columns = {"grp": groups.take(pa.array(rows[words.text[start]]))}
                     if with_text:
                         slices = [words.data[a:b] for a, b in zip(words.start[start].tolist(), words.end[last].tolist(), strict=True)]
-                        columns["phrase"] = pa.array([b" ".join(s.split()).decode() if b"  " in s else s.decode() for s in slices], pa.string())
+                        phrases = pa.array([b" ".join(s.split()).decode() if b"  " in s else s.decode() for s in slices], pa.string())
+                        columns = {"grp": groups.take(pa.array(rows[words.text[start]])), "phrase": phrases}
                     else:
-                        columns["code"] = pa.array(code[new].view(np.int64))
+                        columns = {"code": pa.array((code[new] >> np.uint64(64 - COUNTED)).view(np.int64))}
                     yield pa.RecordBatch.from_pydict(columns | {"n": pa.array(n)})
 
     return count
@@ -112,14 +113,11 @@ def count_phrases(docs: DataFrame, group_col: str = "lang", text_col: str = "tex
     texts = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("grp"), F.coalesce(text_col, F.lit("")).alias("text"))
     parsed = texts.mapInArrow(lambda batches: dictionary(batches, longest - 1), "grp string, chunk binary, own int, n long")
     chunks = materialize(parsed.groupBy("grp", "chunk", "own").agg(F.sum("n").alias("n")), "chunks")
+    totals = chunks.groupBy("grp").agg(F.sum(F.col("own") * F.col("n")).alias("n"))
     known: list[Frequent] = []
-    for length in (1, 2):
-        codes = chunks.mapInArrow(_counter(range(length, length + 1), list(known), False), "grp string, code long, n long")
-        counted = codes.groupBy("grp", "code").agg(F.sum("n").alias("n"))
-        if length == 1:
-            counted = materialize(counted, "words")
-            totals = counted.groupBy("grp").agg(F.sum("n").alias("n"))
-        known.append(bitmap(counted, least))
+    for lengths in (range(1, 2), range(2, 3), range(3, longest + 1)):
+        codes = chunks.mapInArrow(_counter(lengths, list(known), False), "code long, n long")
+        known.append(bitmap(codes.groupBy("code").agg(F.sum("n").alias("n")), least))
     found = chunks.mapInArrow(_counter(range(1, longest + 1), known, True), "grp string, phrase string, n long")
     counted = found.groupBy("grp", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
     return materialize(counted, "phrases"), totals

@@ -22,7 +22,7 @@ _DISGUISE = bytes.maketrans(b"013457@$", b"oieastas")
 _LETTERS = b"abcdefghijklmnopqrstuvwxyz"
 _KEPT = _LETTERS + b"0123456789@$"
 _PLAIN = bytes(c if c >= 128 or c in _KEPT else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
-_AIMED = re.compile(rb" (?:you|youre|du|ihr|tu|vous|eres) (?:[a-z]{1,5} ){0,2}(?:" + b"|".join(word.encode() for word in INSULTS) + b")")
+_AIMED = re.compile(rb"(?:^| )(?:you|youre|du|ihr|tu|vous|eres) (?:[a-z]{1,5} ){0,2}(?:" + b"|".join(word.encode() for word in INSULTS) + b")")
 
 
 def plain(text: str | None) -> bytes:
