@@ -68,7 +68,7 @@ def label_model(votes: np.ndarray, given: np.ndarray) -> np.ndarray:
     if known.any():
         belief, taught = np.nan_to_num(given), known.astype(float)
     else:
-        belief, taught = np.where(spoken, 0.5, 0.02), np.ones(len(votes))
+        belief, taught = np.where(spoken, 0.8, 0.02), np.ones(len(votes))
     toxic, clean = belief * taught, (1 - belief) * taught
     ratio = (toxic @ votes + 0.1) / (clean @ votes + 1)
     groups = correlated(votes[taught > 0], belief[taught > 0])
