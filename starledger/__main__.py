@@ -24,6 +24,7 @@ JOB_MODULES = [
     "starledger.plans.extract_jobs",
     "starledger.plans.star_jobs",
     "starledger.plans.load_jobs",
+    "starledger.plans.append_jobs",
     "starledger.streaming.extract_stream",
 ]
 

@@ -12,15 +12,20 @@ from starledger.sources.workdir import materialize
 CUBE = ["year", "region", "category", "segment"]
 
 
-def dashboard_cube(star: dict[str, DataFrame]) -> DataFrame:
-    """Revenue, profit, orders, customers and lines for every choice of year, region, category and segment.
-
-    A null in one of the four stands for all its values. Distinct orders and customers cannot be added up, so
-    lines are first reduced to one row per order, customer and choice, and the cube is built on those.
-    """
-    rows = star["fact_sales"].select("date_id", "customer_id", "product_id", "region_id", "order_id", "sales_amount", "profit")
+def _dashboard_rows(fact: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows with the four columns of the dashboard; null and unknown keys drop out."""
+    rows = fact.select("date_id", "customer_id", "product_id", "region_id", "order_id", "sales_amount", "profit")
     for table, key, label in (("dim_date", "date_id", "year"), ("dim_region", "region_id", "region"), ("dim_product", "product_id", "category"), ("dim_customer", "customer_id", "segment")):
         rows = rows.join(sized_broadcast(star[table].select(key, label)), key)
+    return rows
+
+
+def _cube(rows: DataFrame) -> DataFrame:
+    """The dashboard's figures over :func:`_dashboard_rows`.
+
+    Distinct orders and customers cannot be added up, so lines are first reduced to one row per order, customer and choice, and
+    the cube is built on those.
+    """
     orders = rows.groupBy(*CUBE, "order_id", "customer_id").agg(
         F.sum("sales_amount").alias("ca"), F.sum("profit").alias("marge"), F.count(F.lit(1)).alias("n")
     )
@@ -33,6 +38,47 @@ def dashboard_cube(star: dict[str, DataFrame]) -> DataFrame:
     ).where("n_lines > 0")
 
 
+def dashboard_cube(star: dict[str, DataFrame]) -> DataFrame:
+    """Revenue, profit, orders, customers and lines for every choice of year, region, category and segment.
+
+    A null in one of the four stands for all its values.
+    """
+    return _cube(_dashboard_rows(star["fact_sales"], star))
+
+
+def refreshed_cube(old: dict[str, DataFrame], added: dict[str, DataFrame], figures: DataFrame | None = None) -> DataFrame:
+    """:func:`dashboard_cube` of ``old`` after ``added`` rows, with ``n_new_lines``, the lines that came with them.
+
+    ``figures`` are those stored for ``old``; they are computed if there are none. Amounts and lines add up. An order or a customer
+    counts as new where no old line of it falls under the same choice, so of the old fact only the lines
+    of orders and customers that were added to are looked at, reduced to one row per choice.
+    """
+    enlarged = {table: old[table].unionByName(added[table]) for table in old if table != "fact_sales"}
+    before = _dashboard_rows(old["fact_sales"], old)
+    rows = materialize(_dashboard_rows(added["fact_sales"], enlarged), "added_rows")
+    figures = _cube(before) if figures is None else figures.drop("n_new_lines")
+
+    def seen(key: str, name: str) -> DataFrame:
+        """Per choice, the added values of ``key`` that old lines have there too."""
+        mine = rows.select(key).distinct()
+        there = before.select(*CUBE, key).join(sized_broadcast(mine), key, "left_semi").distinct()
+        both = there.withColumn("_old", F.lit(True)).unionByName(rows.select(*CUBE, key).distinct().withColumn("_old", F.lit(False)))
+        choices = both.cube(*CUBE, key).agg(F.min("_old").alias("_a"), F.max("_old").alias("_b"), F.grouping(key).alias("_all"))
+        return choices.where("_all = 0 and not _a and _b").where(F.col(key).isNotNull()).groupBy(*CUBE).agg(F.count(F.lit(1)).alias(name))
+
+    parts = [
+        figures.withColumn("n_new_lines", F.lit(0).cast("long")),
+        _cube(rows).withColumn("n_new_lines", F.col("n_lines")),
+        seen("order_id", "_n").withColumn("nb_commandes", -F.col("_n")).drop("_n"),
+        seen("customer_id", "_n").withColumn("nb_clients", -F.col("_n")).drop("_n"),
+    ]
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part, allowMissingColumns=True)
+    total = every.groupBy(*CUBE).agg(*[F.sum(c).cast(figures.schema[c].dataType if c in figures.columns else "long").alias(c) for c in ("ca", "marge", "nb_commandes", "nb_clients", "n_lines", "n_new_lines")])
+    return total
+
+
 def customer_retention(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Customers of each segment and first year that buy in each later year, and their share of that group.
 

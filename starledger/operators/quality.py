@@ -22,6 +22,7 @@ from starledger.sources.workdir import materialize
 from starledger.schemas import (
     FACT_REQUIRED_COLUMNS,
     FOREIGN_KEYS,
+    LOADED_COLUMNS,
     POSTAL_CODE_WIDTH,
     PRIMARY_KEYS,
     REQUIRED_COLUMNS,
@@ -500,6 +501,30 @@ def fact_faults(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     return fact.select(*columns, F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()])).alias("reasons"))
 
 
+def loadable(lines: DataFrame, by: str) -> DataFrame:
+    """Whether the clean lines of each value of ``by``, taken alone, pass every check of a load: ``by``, ``passed``.
+
+    The checks of :func:`starledger.plans.load_jobs.load_checks` fail exactly if a star built from the lines would hold a null
+    where it must not, an amount out of range, a customer with two names, or an address in two countries. All of that can be
+    seen in the lines, so no star is built.
+    """
+    names = ["product_name", "category", "sub_category"]
+    broken = _any_null(LOADED_COLUMNS) | (F.col("quantity") <= 0) | (F.col("sales") < 0)
+
+    def differ(keys: list[str], attributes: list[str]) -> DataFrame:
+        value = F.struct(*attributes)
+        return lines.groupBy(by, *keys).agg((F.min(value) != F.max(value)).alias("_bad")).select(by, "_bad")
+
+    first = lines.groupBy(by, "product_id").agg(F.min_by(F.struct(*names), "row_id").alias("_first")).select(by, "_first.*")
+    parts = [
+        lines.groupBy(by).agg(F.max(broken).alias("_bad")),
+        differ(["customer_id"], ["customer_name", "segment"]),
+        differ(["region", "state", "city", "postal_code"], ["country"]),
+        first.select(by, _any_null(names).alias("_bad")),
+    ]
+    return _union_all(parts).groupBy(by).agg((~F.max(F.coalesce("_bad", F.lit(False)))).alias("passed"))
+
+
 def labelled(kind: str, parts: list[tuple[DataFrame, list[tuple[str, str, str, Column]]]]) -> DataFrame:
     """Rows of ``kind``, ``table_name``, ``column_name``, ``violations`` and ``passed`` from one-row aggregates.
 

@@ -203,39 +203,41 @@ def appended_columns(fact: DataFrame, published: DataFrame) -> list[Column]:
     return [F.col(f.name).cast(f.dataType).alias(f.name) for f in published.select(fact.columns).schema]
 
 
-def append_star(
-    lines: DataFrame, old: dict[str, DataFrame], keep: Callable[[DataFrame, str], DataFrame]
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The five tables of ``old`` with ``lines`` added, and the fact rows added.
+def added_star(lines: DataFrame, old: dict[str, DataFrame], keep: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
+    """The rows that ``lines`` add to each of the five tables of ``old``.
 
     Published rows and keys stay as they are. Days and addresses not yet published get new keys, counting on
     from the largest one by their first line; so do the fact rows. Of several published rows
-    for one day or address, the smallest key is used. ``keep`` stores an intermediate table.
+    for one day or address, the smallest key is used. A new customer or product takes its attributes from
+    its first line. ``keep`` stores a finished table or, under a name that begins with ``_``, an intermediate one.
     """
     cuts = line_cuts(lines)
     largest = lambda table, key: old[table].agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
 
-    def extended(table: str, key: str, made: DataFrame, same: list[str]) -> DataFrame:
-        """Published rows, and those of ``made`` that have no equal in ``same``, numbered on in the order of their keys."""
+    def numbered(table: str, key: str, made: DataFrame, same: list[str]) -> DataFrame:
+        """Rows of ``made`` that have no equal in ``same``, numbered on in the order of their keys."""
         known = old[table].select(*[F.col(c).alias(f"_{c}") for c in same])
         match = F.lit(True)
         for c in same:
             match &= F.col(c).eqNullSafe(F.col(f"_{c}"))
         missing = keep(made.join(known, match, "left_anti"), f"_new_{table}")
-        numbered = number_rows(missing, key, "_number").withColumn(key, F.col("_number") + largest(table, key))
-        return old[table].unionByName(numbered.select(*appended_columns(missing, old[table])))
+        counted = number_rows(missing, key, "_number").withColumn(key, F.col("_number") + largest(table, key))
+        return keep(counted.select(*appended_columns(missing, old[table])), table)
+
+    def unknown(table: str, key: str, made: DataFrame) -> DataFrame:
+        return keep(made.join(old[table].select(key), key, "left_anti").select(old[table].columns), table)
 
     places = build_dim_region(lines, cuts).groupBy(*REGION_LOOKUP_KEYS).agg(F.min_by(F.struct("region_id", "country"), "region_id").alias("_r")).select(*REGION_LOOKUP_KEYS, "_r.*")
-    new = {
-        "dim_date": extended("dim_date", "date_id", build_dim_date(lines, cuts), ["full_date"]),
-        "dim_region": extended("dim_region", "region_id", places, REGION_LOOKUP_KEYS),
-    }
-    for table, key, made in (("dim_customer", "customer_id", build_dim_customer(lines)), ("dim_product", "product_id", build_dim_product(lines))):
-        new[table] = old[table].unionByName(made.join(old[table].select(key), key, "left_anti").select(old[table].columns))
-    days = new["dim_date"].groupBy("full_date").agg(F.min("date_id").alias("date_id"))
-    regions = new["dim_region"].groupBy(*REGION_LOOKUP_KEYS).agg(F.min("region_id").alias("region_id")).withColumn("country", F.lit(None).cast("string"))
-    fact = build_fact_sales(lines, keep(days, "_days"), keep(regions, "_regions"), cuts)
+    customers = lines.groupBy("customer_id").agg(F.min_by(F.struct("customer_name", "segment"), "row_id").alias("_first")).select("customer_id", "_first.*")
+    new = run_all({
+        "dim_date": lambda: numbered("dim_date", "date_id", build_dim_date(lines, cuts), ["full_date"]),
+        "dim_region": lambda: numbered("dim_region", "region_id", places, REGION_LOOKUP_KEYS),
+        "dim_customer": lambda: unknown("dim_customer", "customer_id", customers),
+        "dim_product": lambda: unknown("dim_product", "product_id", build_dim_product(lines)),
+    })
+    days = old["dim_date"].unionByName(new["dim_date"]).groupBy("full_date").agg(F.min("date_id").alias("date_id"))
+    regions = old["dim_region"].unionByName(new["dim_region"]).groupBy(*REGION_LOOKUP_KEYS).agg(F.min("region_id").alias("region_id"))
+    fact = build_fact_sales(lines, keep(days, "_days"), keep(regions.withColumn("country", F.lit(None).cast("string")), "_regions"), cuts)
     fact = fact.withColumn("sales_id", F.col("sales_id") + largest("fact_sales", "sales_id"))
-    added = keep(fact.select(*appended_columns(fact, old["fact_sales"])), "_added")
-    new["fact_sales"] = old["fact_sales"].unionByName(added)
-    return new, added
+    new["fact_sales"] = keep(fact.select(*appended_columns(fact, old["fact_sales"])), "fact_sales")
+    return new

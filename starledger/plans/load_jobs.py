@@ -31,17 +31,17 @@ class DataQualityError(ValueError):
 # ------------------------------------------------------------------ cleaning
 
 
-def clean_to_csv(raw: DataFrame, target: str) -> None:
-    """Clean raw lines and write them as UTF-8 CSV at ``target``.
-
-    The run fails, before anything is written, when a non-null order or ship
-    date does not parse as ``M/d/yyyy`` or a padded postal code does not have
-    five characters.
-    """
+def refuse_unclean(raw: DataFrame) -> None:
+    """Fail if a non-null order or ship date does not parse as ``M/d/yyyy`` or a padded postal code does not have five characters."""
     v = cleaning_violations(raw).first()
     problems = {k: v[k] for k in ("bad_order_date", "bad_ship_date", "bad_postal_code") if v[k]}
     if problems:
         raise DataQualityError(f"extract rejected by the cleaning checks: {problems}")
+
+
+def clean_to_csv(raw: DataFrame, target: str) -> None:
+    """Clean raw lines and write them as UTF-8 CSV at ``target``; nothing is written if :func:`refuse_unclean` fails."""
+    refuse_unclean(raw)
     write_clean_csv(clean_lines(raw), target)
 
 
@@ -62,7 +62,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str, target: str | None =
     """Turn the export files of ``data_dir`` into one clean extract at ``target``; returns its lines.
 
     ``target`` gets two tables: ``order_lines`` with the lines and their file, and ``rejected`` with each
-    unreadable record as text, its file and the columns at fault.
+    unreadable record as text, its file and the columns at fault (``record``: it has more or fewer fields than the header).
     """
     target = target or new_work_dir(spark, "ingest_export_files")
     records = materialize(typed_records(read_records(spark.read.parquet(table_path(data_dir, "export_files")))), "records")
@@ -82,13 +82,12 @@ class LoadOutcome:
     checks: DataFrame
 
 
-def load_checks(lines: DataFrame, tables: dict[str, DataFrame], not_null_gate: bool = False) -> DataFrame:
-    """The 24 gates of a load, evaluated together over the written tables.
+def load_checks(lines: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The 29 gates of a load, evaluated together over the written tables.
 
     All counts of lines come from one scan of the lines, and all counts of fact rows from one scan of the
-    fact; only key uniqueness needs its own grouping.
-    With ``not_null_gate`` five more rows gate the NOT NULL declarations of
-    the star (a line without profit, for instance, then rejects the load).
+    fact; only key uniqueness needs its own grouping. Five gates hold the star to its NOT NULL
+    declarations: a line without profit, for instance, rejects the load.
     """
     line_level = lines.agg(
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in REQUIRED_COLUMNS],
@@ -120,14 +119,11 @@ def load_checks(lines: DataFrame, tables: dict[str, DataFrame], not_null_gate: b
         parts.append((quality.shared_key_rows(tables[table], key), [("business_key", table, key, F.col("n_rows"))]))
     for table, key in quality.UNIQUE_KEYS:
         parts.append((quality.duplicated_key_values(tables[table], key), [("unique_key", table, key, F.col("n"))]))
-    if not_null_gate:
-        parts += [(quality.null_rows(tables[table], table), [("not_null", table, "*", F.col("n_rows_with_null"))]) for table in tables]
+    parts += [(quality.null_rows(tables[table], table), [("not_null", table, "*", F.col("n_rows_with_null"))]) for table in tables]
     return quality.labelled("check", parts)
 
 
-def load_star(
-    spark: SparkSession, clean_path: str, warehouse_root: str, fmt: str = "csv", not_null_gate: bool = False
-) -> LoadOutcome:
+def load_star(spark: SparkSession, clean_path: str, warehouse_root: str, fmt: str = "csv") -> LoadOutcome:
     """Full refresh of the star from a clean extract, published only if every gate passes.
 
     The clean lines are first staged as Parquet inside the new version, which
@@ -147,7 +143,7 @@ def load_star(
     version = wh.new_version()
     lines = wh.write_table(version, "_lines", source)
     tables = star.build_star(lines, lambda df, name: wh.write_table(version, name, df))
-    checks = wh.write_table(version, "_checks", load_checks(lines, tables, not_null_gate))
+    checks = wh.write_table(version, "_checks", load_checks(lines, tables))
     failed = checks.where(~F.col("passed")).count()
     if failed == 0:
         wh.publish(version)
@@ -163,48 +159,20 @@ def load_warehouse(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def extract_to_region_category_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the extract of ``data_dir``, publish the star at ``target``, then report per region and category."""
+    """Load the extract of ``data_dir``, publish the star at ``target``, then report per region and category.
+
+    An extract that fails a gate is not published, and its report has no rows.
+    """
     work = new_work_dir(spark, "extract_to_region_category_report")
     clean_path = f"{work}/order_lines_clean.csv"
     clean_to_csv(read_extract(spark, data_dir), clean_path)
     root = target or f"{work}/warehouse"
-    outcome = load_star(spark, clean_path, root)
-    if not outcome.published:
-        failed = [tuple(r) for r in outcome.checks.where(~F.col("passed")).collect()]
-        raise DataQualityError(f"load rejected, nothing published: {failed}")
+    if not load_star(spark, clean_path, root).published:
+        return spark.createDataFrame([], "region string, category string, ca decimal(22,2), marge decimal(22,2)")
     s = Warehouse(spark, root).read_published()
     return reports.sales_by_region_category(s["fact_sales"], s["dim_region"], s["dim_product"])
 
 
-def append_extract_to_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Add the extract of ``data_dir`` to the published star, keeping all published rows and keys; returns the fact rows added.
-
-    The star is the newest version at ``target``, or that of ``data_dir`` where ``target`` has none yet. The enlarged star is
-    published as one new version. An extract that fails a gate of the load adds nothing, and neither does
-    one whose lines were added before: a version remembers a digest of each extract that it holds.
-    """
-    warehouse = Warehouse(spark, target or new_work_dir(spark, "append_extract"))
-    known = warehouse.published_version()
-    old = warehouse.read_published() if known else read_star(spark, data_dir)
-    past = warehouse.read_published(["_extracts"])["_extracts"] if known else spark.createDataFrame([], "n bigint, digest string")
-    version = warehouse.new_version()
-    lines = warehouse.write_table(version, "_lines", clean_lines(read_extract(spark, data_dir)))
-    row = F.xxhash64(*lines.columns)
-    digest = warehouse.write_table(version, "_digest", lines.agg(F.count(F.lit(1)).alias("n"), F.sum(row.cast("decimal(38,0)")).cast("string").alias("digest")))
-
-    own = star.build_star(lines, lambda df, name: warehouse.write_table(version, f"_own_{name}", df))
-    passed = not load_checks(lines, own).where("not passed").count()
-    if not passed or past.join(digest, ["n", "digest"]).count():
-        return own["fact_sales"].limit(0).select(*star.appended_columns(own["fact_sales"], old["fact_sales"]))
-
-    new, added = star.append_star(lines, old, lambda df, name: warehouse.write_table(version, name, df))
-    for name, df in new.items():
-        warehouse.write_table(version, name, df)
-    warehouse.write_table(version, "_extracts", past.unionByName(digest))
-    warehouse.publish(version)
-    return added
-
-
 def repair_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Repair the star of ``data_dir`` into a new version at ``target``; returns the fact rows that are kept.
 

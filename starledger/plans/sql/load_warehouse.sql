@@ -1,4 +1,4 @@
--- The 24 gates of a load of the extract, computed from the extract alone.
+-- The 29 gates of a load of the extract, computed from the extract alone.
 WITH l AS (
   SELECT *, try_strptime(order_date, '%m/%d/%Y')::DATE AS d,
          CASE WHEN length(postal_code) < 5 THEN lpad(postal_code, 5, '0') ELSE postal_code END AS pc
@@ -39,5 +39,12 @@ rows_(check_, table_name, column_name, violations) AS (
   UNION ALL SELECT 'foreign_key', 'fact_sales', 'date_id', count(*) FILTER (WHERE date_id IS NULL) FROM f
   UNION ALL SELECT 'foreign_key', 'fact_sales', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM f
   UNION ALL SELECT 'foreign_key', 'fact_sales', 'product_id', count(*) FILTER (WHERE product_id IS NULL) FROM f
-  UNION ALL SELECT 'foreign_key', 'fact_sales', 'region_id', count(*) FILTER (WHERE region_id IS NULL) FROM f)
+  UNION ALL SELECT 'foreign_key', 'fact_sales', 'region_id', count(*) FILTER (WHERE region_id IS NULL) FROM f
+  UNION ALL SELECT 'not_null', 'dim_date', '*', 0
+  UNION ALL SELECT 'not_null', 'dim_customer', '*', count(*) FROM cust WHERE customer_id IS NULL OR customer_name IS NULL OR segment IS NULL
+  UNION ALL SELECT 'not_null', 'dim_product', '*', count(*) FROM (SELECT product_id, arg_min((product_name, category, sub_category), row_id) AS p FROM l GROUP BY product_id)
+    WHERE product_id IS NULL OR p[1] IS NULL OR p[2] IS NULL OR p[3] IS NULL
+  UNION ALL SELECT 'not_null', 'dim_region', '*', count(*) FROM dr WHERE region IS NULL OR state IS NULL OR city IS NULL OR country IS NULL
+  UNION ALL SELECT 'not_null', 'fact_sales', '*', count(*) FROM f WHERE order_id IS NULL OR date_id IS NULL OR customer_id IS NULL OR product_id IS NULL OR region_id IS NULL
+    OR sales IS NULL OR quantity IS NULL OR profit IS NULL)
 SELECT check_ AS "check", table_name, column_name, violations::BIGINT AS violations, violations = 0 AS passed FROM rows_

@@ -72,7 +72,7 @@ def subcategory_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.segment_customer_share(spark.read.parquet(table_path(data_dir, "dim_customer")))
+    return reports.segment_customer_share(_star(spark, data_dir)["dim_customer"])
 
 
 def period_growth(spark: SparkSession, data_dir: str) -> DataFrame:

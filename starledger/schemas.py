@@ -227,6 +227,9 @@ def not_null_columns(table: str) -> list[str]:
 # Extract columns that must never be null before a load starts.
 REQUIRED_COLUMNS = ["order_id", "order_date", "customer_id", "product_id", "region", "sales", "quantity"]
 
+# Extract columns that the star stores from every line and declares NOT NULL.
+LOADED_COLUMNS = [*REQUIRED_COLUMNS, "profit", "customer_name", "segment", "country", "state", "city"]
+
 # Fact columns the integrity test suite requires to be filled.
 FACT_REQUIRED_COLUMNS = [
     "order_id",

@@ -24,10 +24,10 @@ BATCH_RECORDS = 20_000
 NAMES = [CSV_HEADER[h] for h in CSV_HEADER]
 
 
-def _records(content: bytes) -> Iterator[list[str | None]]:
-    """Values of each record in the order of the extract's columns; None where a field is empty.
+def _records(content: bytes) -> Iterator[tuple[list[str | None], list[str] | None]]:
+    """Values of each record in the order of the extract's columns, None where a field is empty.
 
-    A record of another length than the header has no values, which makes it unreadable.
+    A record of another length than the header has no values; its fields come second, as they were written.
     """
     csv.field_size_limit(max(len(content), csv.field_size_limit()))
     rows = csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="latin-1", newline=""))
@@ -37,18 +37,21 @@ def _records(content: bytes) -> Iterator[list[str | None]]:
         if not row:
             continue
         if len(row) != len(header):
-            yield [None] * len(places)
+            yield [None] * len(places), row
             continue
-        yield [("0" if h == "Discount" else None) if p is None else row[p] or None for h, p in zip(CSV_HEADER, places, strict=True)]
+        yield [("0" if h == "Discount" else None) if p is None else row[p] or None for h, p in zip(CSV_HEADER, places, strict=True)], None
 
 
 def read_records(files: DataFrame) -> DataFrame:
-    """One row of text per record of ``files`` (``file_id``, ``content``), named like the extract's columns."""
+    """One row of text per record of ``files`` (``file_id``, ``content``), named like the extract's columns.
+
+    ``fields`` holds all values of a record that does not fit its header, and is null otherwise.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_id, content in zip(batch.column(0), batch.column(1), strict=True):
-                held: list[list[str | None]] = []
+                held: list[tuple] = []
                 for record in _records(content.as_py() or b""):
                     held.append(record)
                     if len(held) == BATCH_RECORDS:
@@ -56,11 +59,12 @@ def read_records(files: DataFrame) -> DataFrame:
                         held = []
                 yield table(file_id.as_py(), held)
 
-    def table(file_id: int, records: list[list[str | None]]) -> pa.RecordBatch:
-        columns = zip(*records, strict=True) if records else [[]] * len(NAMES)
-        return pa.RecordBatch.from_arrays([pa.array([file_id] * len(records), pa.int64()), *(pa.array(c, pa.string()) for c in columns)], names=["file_id", *NAMES])
+    def table(file_id: int, records: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*(values for values, _ in records), strict=True) if records else [[]] * len(NAMES)
+        arrays = [pa.array([file_id] * len(records), pa.int64()), *(pa.array(c, pa.string()) for c in columns), pa.array([fields for _, fields in records], pa.list_(pa.string()))]
+        return pa.RecordBatch.from_arrays(arrays, names=["file_id", *NAMES, "fields"])
 
-    return files.select("file_id", "content").mapInArrow(split, ", ".join(["file_id long", *(f"{n} string" for n in NAMES)]))
+    return files.select("file_id", "content").mapInArrow(split, ", ".join(["file_id long", *(f"{n} string" for n in NAMES), "fields array<string>"]))
 
 
 def typed_records(records: DataFrame) -> DataFrame:
@@ -76,5 +80,5 @@ def typed_records(records: DataFrame) -> DataFrame:
         else:
             values[name] = F.col(name).try_cast(field.dataType)
     unread = [F.when(F.col(n).isNotNull() & v.isNull(), F.lit(n)) for n, v in values.items()]
-    unread.append(F.when(F.coalesce("row_id", "order_id", "order_date", "product_id").isNull(), F.lit("record")))
-    return records.select("file_id", *[values[n].alias(n) for n in EXTRACT_COLUMNS], F.array_compact(F.array(*unread)).alias("reasons"), F.struct(*NAMES).alias("record"))
+    unread.append(F.when(F.col("fields").isNotNull(), F.lit("record")))
+    return records.select("file_id", *[values[n].alias(n) for n in EXTRACT_COLUMNS], F.array_compact(F.array(*unread)).alias("reasons"), F.struct(*NAMES, "fields").alias("record"))

@@ -1,33 +1,36 @@
 """Parquet star-schema storage with all-or-nothing publication.
 
 Parquet has no multi-table transaction, and overwriting a table destroys the
-old data before any check has run. A load therefore writes all five tables
-under a fresh version folder, audits what it wrote, and only then appends the
-version to a small publish log. Readers resolve the newest published version
+old data before any check has run. A writer therefore puts what it adds into
+a fresh version folder, checks it, and only then publishes the version by a numbered
+commit (:mod:`commits`). Readers resolve the newest published version
 once and read every table from it, so they never see a half-written or
-rejected load. This assumes one writer per warehouse.
+rejected load. Of several writers that build on the same version, one
+publishes; the others find out and build on its version instead.
+
+A version lists the folders that each of its tables consists of. A full load has one folder per table; an
+append adds a folder with the new rows and shares all others with the version before.
 
 Layout under ``root``::
 
-    versions/<version>/<table>.parquet   the five tables of one load
+    versions/<version>/<table>.parquet   rows that this version brought
+    versions/<version>/_tables.json      the folders of each table
     versions/<version>/_checks.parquet   the check rows of that load
-    _published/                          publish log (JSON rows: version, published_at)
+    _commits/<number>.json               published versions, in order
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from starledger.schemas import STAR_SCHEMAS, STAR_TABLES
+from starledger.sources.commits import CommitLog, read_json, write_json
 
-_PUBLISH_LOG_SCHEMA = StructType(
-    [StructField("version", StringType(), False), StructField("published_at", TimestampType(), False)]
-)
+TABLE_LIST = "_tables.json"
 
 
 def table_path(directory: str, name: str) -> str:
@@ -35,9 +38,17 @@ def table_path(directory: str, name: str) -> str:
     return f"{directory.rstrip('/')}/{name}.parquet"
 
 
+def table_folders(spark: SparkSession, directory: str) -> dict[str, list[str]]:
+    """The folders of each table of a warehouse version; empty for a folder that simply holds its tables."""
+    listed = read_json(spark, f"{directory.rstrip('/')}/{TABLE_LIST}") or {}
+    root = directory.rstrip("/").rpartition("/versions/")[0]
+    return {name: [part if ":" in part or part.startswith("/") else f"{root}/{part}" for part in parts] for name, parts in listed.items()}
+
+
 def read_tables(spark: SparkSession, directory: str, names: list[str]) -> dict[str, DataFrame]:
-    """Lazily open the named Parquet tables of ``directory``."""
-    return {n: spark.read.parquet(table_path(directory, n)) for n in names}
+    """Lazily open the named Parquet tables of ``directory``, a warehouse version or any folder of tables."""
+    folders = table_folders(spark, directory)
+    return {n: spark.read.parquet(*folders.get(n, [table_path(directory, n)])) for n in names}
 
 
 def read_star(spark: SparkSession, directory: str) -> dict[str, DataFrame]:
@@ -84,10 +95,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    @property
-    def publish_log(self) -> str:
-        return f"{self.root}/_published"
+        self.log = CommitLog(spark, f"{self.root}/_commits")
+        self._written: dict[str, list[str]] = defaultdict(list)
 
     def new_version(self) -> str:
         """A new, never-published version id that sorts by creation time."""
@@ -105,25 +114,35 @@ class Warehouse:
         """
         path = table_path(self.version_dir(version), name)
         df.write.mode("errorifexists").parquet(path)
+        self._written[version].append(name)
         return self.spark.read.parquet(path)
 
-    def publish(self, version: str) -> None:
-        """Make ``version`` the one readers see (a one-row append to the publish log)."""
-        row = self.spark.range(1).select(
-            F.lit(version).alias("version"), F.current_timestamp().alias("published_at")
-        )
-        row.write.mode("append").json(self.publish_log)
+    def publish(self, version: str, after: int | None = None, shared: dict[str, list[str]] | None = None) -> bool:
+        """Make ``version`` the one readers see.
+
+        Its tables are those written for it, joined to the ``shared`` folders of earlier versions. A version that builds on commit
+        ``after`` is published only as the next one: False means that another writer was first. Without
+        ``after`` the version replaces whatever is there.
+        """
+        tables = {name: [part.removeprefix(f"{self.root}/") for part in parts] for name, parts in (shared or {}).items()}
+        for name in self._written[version]:
+            tables.setdefault(name, []).append(f"versions/{version}/{name}.parquet")
+        write_json(self.spark, f"{self.version_dir(version)}/{TABLE_LIST}", tables)
+        entry = {"version": version, "published_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+        if after is not None:
+            return self.log.add(after + 1, entry)
+        while not self.log.add(self.log.newest()[0] + 1, entry):
+            pass
+        return True
+
+    def published(self) -> tuple[int, str | None]:
+        """Number of the newest commit and its version; 0 and None when nothing was ever published."""
+        number, entry = self.log.newest()
+        return number, entry["version"] if entry else None
 
     def published_version(self) -> str | None:
         """The newest published version, or None when nothing was ever published."""
-        try:
-            log = self.spark.read.schema(_PUBLISH_LOG_SCHEMA).json(self.publish_log)
-            newest = log.orderBy(F.desc("published_at"), F.desc("version")).select("version").first()
-        except Exception as exc:  # the log does not exist before the first publication
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return None if newest is None else newest["version"]
+        return self.published()[1]
 
     def published_dir(self) -> str:
         """Folder of the newest published version."""

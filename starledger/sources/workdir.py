@@ -7,6 +7,7 @@ never a machine-local folder. The cluster names that folder in
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -42,6 +43,11 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/starledger/{job}-{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder under the shared folder where ``job`` goes on each time it runs on ``data_dir``."""
+    return f"{shared_dir(spark)}/starledger/{job}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return it read back.
 

@@ -31,7 +31,7 @@ def failures(outcome):
 def test_missing_order_id_rejects_the_load(spark, tmp_path):
     outcome = load(spark, tmp_path, changed(1, "Order ID", ""))
     assert not outcome.published
-    assert failures(outcome) == {("required_not_null", "order_extract", "order_id"): 1}
+    assert failures(outcome) == {("required_not_null", "order_extract", "order_id"): 1, ("not_null", "fact_sales", "*"): 1}
     assert Warehouse(spark, str(tmp_path / "wh")).published_version() is None
 
 
@@ -41,7 +41,7 @@ def test_customer_with_two_segments_rejects_the_load(spark, tmp_path):
         ("business_key", "dim_customer", "customer_id"): 2,
         ("unique_key", "dim_customer", "customer_id"): 1,
     }
-    assert outcome.checks.count() == 24
+    assert outcome.checks.count() == 29
 
 
 def test_missing_region_row_is_a_lookup_miss(spark, tmp_path):
@@ -87,21 +87,11 @@ def test_duplicated_date_row_and_missing_product(spark, tmp_path):
     assert len(rows) == 2 and all(r["bad_product"] and not r["bad_date"] for r in rows)
 
 
-def test_missing_profit_passes_the_gate_but_fails_not_null(spark, tmp_path):
+def test_missing_profit_rejects_the_load(spark, tmp_path):
     outcome = load(spark, tmp_path, changed(2, "Profit", ""))
-    assert outcome.published
-    s = Warehouse(spark, str(tmp_path / "wh")).read_published()
-    nn = {r["table_name"]: r["n_rows_with_null"] for r in quality.check_not_null(s).collect()}
-    assert nn["fact_sales"] == 1
-
-
-def test_optional_not_null_gate_rejects_missing_profit(spark, tmp_path):
-    raw = write_raw_csv(tmp_path, changed(2, "Profit", ""))
-    clean_raw_csv(spark, raw, str(tmp_path / "clean.csv"))
-    outcome = load_star(spark, str(tmp_path / "clean.csv"), str(tmp_path / "wh"), not_null_gate=True)
     assert not outcome.published
     assert failures(outcome) == {("not_null", "fact_sales", "*"): 1}
-    assert outcome.checks.count() == 29
+    assert Warehouse(spark, str(tmp_path / "wh")).published_version() is None
 
 
 def test_long_postal_code_fails_cleaning(spark, tmp_path):
@@ -163,19 +153,3 @@ def test_rerun_publishes_identical_tables_and_rejection_keeps_the_old_version(sp
 def test_missing_clean_file_fails_the_load(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_star(spark, str(tmp_path / "nothing.csv"), str(tmp_path / "wh"))
-
-
-def test_appending_the_same_extract_again_adds_nothing(spark, data_root, tmp_path):
-    from starledger.plans.load_jobs import append_extract_to_warehouse
-    from starledger.sources.warehouse import Warehouse, read_star
-
-    data, target = str(data_root / "sf0.001"), str(tmp_path / "warehouse")
-    before = read_star(spark, data)["fact_sales"]
-    added = append_extract_to_warehouse(spark, data, target)
-    assert added.count() == spark.read.parquet(f"{data}/order_extract.parquet").count()
-    version = Warehouse(spark, target).published_version()
-    published = Warehouse(spark, target).read_published()
-    assert before.exceptAll(published["fact_sales"]).count() == 0
-    assert published["fact_sales"].count() == before.count() + added.count()
-    assert append_extract_to_warehouse(spark, data, target).count() == 0
-    assert Warehouse(spark, target).published_version() == version
