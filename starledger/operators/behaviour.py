@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.columns import exact_ratio, parse_us_date
 from starledger.operators.joins import sized_broadcast, through_dimension
+from starledger.operators.ordered import sum_before
 from starledger.sources.workdir import materialize
 
 CUBE = ["year", "region", "category", "segment"]
@@ -151,3 +152,63 @@ def product_history(raw: DataFrame, dim_product: DataFrame) -> DataFrame:
     began = daily.withColumn("_before", F.lag("product_name").over(by_day)).where("_before is null or _before <> product_name")
     periods = began.select("product_id", F.col("day").alias("valid_from"), F.lead("day").over(by_day).alias("valid_to"), "product_name")
     return periods.join(dim_product.select("product_id", "category", "sub_category"), "product_id")
+
+
+def sales_under_valid_names(fact: DataFrame, dim_date: DataFrame, periods: DataFrame) -> DataFrame:
+    """Sales per product id and the name it had on the order date, by the ``periods`` of :func:`product_history`.
+
+    Lines are summed per product and day before they meet the periods, so a best-seller costs as many rows as it has days.
+    A sale before the first period takes the first name; a product without periods has no name.
+    """
+    sums = lambda n, units, ca, marge: [F.sum(n).alias("n_lines"), F.sum(units).alias("units"), F.sum(ca).cast("decimal(22,2)").alias("ca"), F.sum(marge).cast("decimal(22,2)").alias("marge")]
+    lines = fact.select("product_id", "date_id", "quantity", "sales_amount", "profit").join(sized_broadcast(dim_date.select("date_id", "full_date")), "date_id")
+    daily = lines.groupBy("product_id", "full_date").agg(*sums(F.lit(1), F.col("quantity").cast("long"), "sales_amount", "profit"))
+    # Periods and days of a product in one order: each day takes the name of the last period begun, or of the first one to come.
+    began = periods.select("product_id", F.col("valid_from").alias("full_date"), F.struct("product_name").alias("_name"))
+    both = daily.unionByName(began, allowMissingColumns=True)
+    by_day = Window.partitionBy("product_id").orderBy("full_date", F.col("_name").isNull())
+    last = F.last("_name", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    following = F.first("_name", ignorenulls=True).over(by_day.rowsBetween(0, Window.unboundedFollowing))
+    named = both.withColumn("product_name", F.coalesce(last, following)["product_name"]).where("n_lines is not null")
+    return named.groupBy("product_id", "product_name").agg(*sums("n_lines", "units", "ca", "marge"))
+
+
+def active_customer_base(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, months: int = 12) -> DataFrame:
+    """Customers of each segment who bought within the last ``months`` months, and those gained and lost since the month before.
+
+    A customer's months with purchases become stretches of activity; only the month in which a stretch begins and the one after it
+    ends are counted, and running totals give the months between. Those run over one row per month and segment.
+    """
+    month = (F.col("year") * 12 + F.col("month") - 1).alias("at")
+    bought = fact.select("customer_id", "date_id").join(sized_broadcast(dim_date.select("date_id", month)), "date_id").select("customer_id", "at").distinct()
+    bought = materialize(bought.join(dim_customer.select("customer_id", "segment").distinct(), "customer_id"), "months_with_purchases")
+    in_order = Window.partitionBy("segment", "customer_id").orderBy("at")
+    near = bought.withColumn("_before", F.lag("at").over(in_order)).withColumn("_after", F.lead("at").over(in_order))
+    begins = near.where(f"_before is null or at - _before > {months}").select("segment", "at", F.lit(1).alias("gained"), F.lit(0).alias("lapsed"))
+    ends = near.where(f"_after is null or _after - at > {months}").select("segment", (F.col("at") + months).alias("at"), F.lit(0).alias("gained"), F.lit(1).alias("lapsed"))
+    span = bought.agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("at"))
+    empty = bought.select("segment").distinct().join(F.broadcast(calendar)).select("segment", "at", F.lit(0).alias("gained"), F.lit(0).alias("lapsed"))
+    changes = begins.unionByName(ends).unionByName(empty).groupBy("segment", "at").agg(F.sum("gained").alias("n_gained"), F.sum("lapsed").alias("n_lapsed"))
+    running = F.sum(F.col("n_gained") - F.col("n_lapsed")).over(Window.partitionBy("segment").orderBy("at"))
+    out = changes.withColumn("n_active", running).join(F.broadcast(span), F.col("at") <= F.col("last"))
+    return out.select("segment", F.expr("cast(at div 12 as int)").alias("year"), (F.col("at") % 12 + 1).cast("int").alias("month"), "n_active", "n_gained", "n_lapsed")
+
+
+def score_customers(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Recency, orders and revenue of each customer, each with a score of 1 to 5 by the share of customers who do worse.
+
+    Customers are not sorted: equal figures are counted first, and running totals over ranges of different figures tell how many are worse.
+    """
+    lines = fact.select("customer_id", "date_id", "order_id", "sales_amount").join(sized_broadcast(dim_date.select("date_id", "full_date")), "date_id")
+    orders = lines.groupBy("customer_id", "order_id").agg(F.max("full_date").alias("latest"), F.sum("sales_amount").alias("ca"))
+    each = orders.groupBy("customer_id").agg(F.max("latest").alias("latest"), F.count("order_id").alias("nb_commandes"), F.sum("ca").cast("decimal(22,2)").alias("ca"))
+    each = materialize(each.join(dim_customer.select("customer_id", "segment"), "customer_id"), "customer_figures")
+    whole = each.agg(F.max("latest").alias("_last"), F.count(F.lit(1)).alias("_all")).first()
+    scored = each.withColumn("recency_days", F.datediff(F.lit(whole["_last"]), "latest"))
+    figures = {"recency_score": (-F.col("recency_days")).cast("long"), "orders_score": F.col("nb_commandes"), "revenue_score": (F.col("ca") * 100).cast("long")}
+    for name, figure in figures.items():
+        counts = materialize(scored.groupBy(figure.alias("_figure")).agg(F.count(F.lit(1)).alias("_n")), "equal_figures")
+        worse = sum_before(counts, "_figure", "_n", "_worse").select("_figure", (1 + F.expr(f"5 * _worse div {whole['_all'] or 1}")).cast("int").alias(name))
+        scored = scored.join(sized_broadcast(worse), figure == F.col("_figure")).drop("_figure")
+    return scored.select("customer_id", "segment", "recency_days", "nb_commandes", "ca", *figures)

@@ -29,3 +29,14 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, cuts
     earlier = per_range.select("_range", F.max("_range_max").over(earlier_rows).alias("_earlier_max"))
     within = F.max(value_col).over(Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1))
     return ranged.join(F.broadcast(earlier), "_range").withColumn(out_col, F.greatest("_earlier_max", within)).drop("_range", "_earlier_max")
+
+
+def sum_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over all rows with a smaller ``order_col``, an integral column whose values differ."""
+    ranged = with_range(df, order_col, range_cuts(df, order_col))
+    earlier_rows = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = ranged.groupBy("_range").agg(F.sum(value_col).alias("_range_sum"))
+    earlier = per_range.select("_range", F.sum("_range_sum").over(earlier_rows).alias("_earlier"))
+    within = F.sum(value_col).over(Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1))
+    total = F.coalesce("_earlier", F.lit(0)) + F.coalesce(within, F.lit(0))
+    return ranged.join(F.broadcast(earlier), "_range").withColumn(out_col, total).drop("_range", "_earlier")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.operators import behaviour, profiling, quality, star
+from starledger.operators import behaviour, dependencies, profiling, quality, star
 from starledger.operators.cleaning import clean_lines
 from starledger.operators.keys import Cuts
 from starledger.sources.warehouse import table_path
@@ -189,3 +189,10 @@ def build_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated product dimension: the name that each product id had on a day."""
     raw = read_extract(spark, data_dir)
     return behaviour.product_history(raw, star.build_dim_product(raw))
+
+
+def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which descriptive columns of the extract determine which others, to choose keys and hierarchies."""
+    measures = ("row_id", "sales", "quantity", "discount", "profit")
+    raw = read_extract(spark, data_dir)
+    return dependencies.discover_dependencies(raw, [c for c in raw.columns if c not in measures])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators import behaviour, quality, reports
+from starledger.plans.extract_jobs import build_product_history
 from starledger.sources.warehouse import read_star, table_path
 
 
@@ -178,3 +179,19 @@ def warehouse_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integrity suite of the star in ``data_dir`` against the extract stored beside it."""
     source = spark.read.parquet(table_path(data_dir, "order_extract"))
     return quality.warehouse_test_suite(_star(spark, data_dir), source)
+
+
+def sales_under_valid_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of the star under the names that the extract's lines show for each day."""
+    s = _star(spark, data_dir)
+    return behaviour.sales_under_valid_names(s["fact_sales"], s["dim_date"], build_product_history(spark, data_dir))
+
+
+def active_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return behaviour.active_customer_base(s["fact_sales"], s["dim_date"], s["dim_customer"])
+
+
+def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return behaviour.score_customers(s["fact_sales"], s["dim_date"], s["dim_customer"])
