@@ -94,8 +94,9 @@ def segments(texts: list[bytes], length: int) -> Segments:
     gram = min(GRAM, length)
     hashes = Hashes(data)
     grams = hashes.every(gram)
-    # Low bits hold the position, so the smallest number also tells where it is; ties go left.
-    low = np.uint64((1 << len(data).bit_length()) - 1)
+    # The first 32 bits are compared, whatever the amount of text; of equal ones the leftmost counts, which is the same one
+    # in every copy of a window. The other bits hold the position, so the smallest number also tells where it is.
+    low = np.uint64((1 << 32) - 1)
     numbers = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
     anchor = (sliding_min(numbers, length - gram + 1) & low).astype(np.int64)
     doc = np.repeat(np.arange(len(texts)), sizes)

@@ -57,8 +57,8 @@ def shouts(m: Measures) -> bool:
 
 
 def few_different_words(m: Measures) -> bool:
-    """Each word is used over ten times on average, in a text short enough to expect otherwise."""
-    return m.n_words < 2_000 and 10 * m.n_different_words < m.n_words
+    """Far fewer different words than a text of this length has; their number grows with about the 0.7th power of the length."""
+    return 2 * m.n_different_words < m.n_words**0.7
 
 
 BASE = (Rule("too_short", too_short), Rule("repeats_itself", repeats_itself))

@@ -35,12 +35,13 @@ KINDS = (
     Kind("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     Kind("hex", re.compile(r"[0-9a-f]{16,}"), 0, 16),
 )
-# A name that holds a credential's word (DB_PASSWORD, secretKey, AWS_SECRET_ACCESS_KEY), what may stand between, and a
-# value without white space. What follows the word is bounded, so that the time grows with the text only.
+# A whole name, what may stand between, and a value without white space. The value is only looked at, so that it can be a name too.
 CONTEXT = re.compile(
-    rf"""(?i:{NAMES}|pwd|passphrase|passcode|credentials?)(?:[A-Z0-9_-][A-Za-z0-9_-]{{0,99}})?["']?(?:\x20*(?::=|=>|->|={{1,3}}|:)\x20*|\x20+(?i:is|was)\x20+)["'`]?([^\s"'`<>]+)""",
+    r"""(?<![A-Za-z0-9_-])([A-Za-z0-9_-]+)["']?(?:\x20*(?::=|=>|->|={1,3}|:)\x20*|\x20+(?i:is|was)\x20+)["'`]?(?=([^\s"'`<>]+))""",
     re.ASCII,
 )
+# A credential's word in a name (DB_PASSWORD, secretKey, AWS_SECRET_ACCESS_KEY), at its end or before another part of the name.
+CREDENTIAL = re.compile(rf"(?i:{NAMES}|pwd|passphrase|passcode|credentials?)(?![a-z])", re.ASCII)
 # Guesses that a value must withstand to count as a secret: about eight random characters.
 SECRET_BITS = 26.0
 # Texts without a match of this hold no secret, and are not sent to Python.
@@ -63,8 +64,10 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     taken = sorted(span[1:] for span in spans)
     starts, reach = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
     for match in CONTEXT.finditer(text):
-        start, end = match.span(1)
-        end -= len(match[1]) - len(match[1].rstrip(".,;:!?)]}"))
+        if not CREDENTIAL.search(match[1]):
+            continue
+        start, end = match.span(2)
+        end -= len(match[2]) - len(match[2].rstrip(".,;:!?)]}"))
         before = bisect_right(starts, start)
         if before and reach[before - 1] >= end:
             continue  # a pattern has found all of it

@@ -82,8 +82,16 @@ def turns(text: str | None, model: RoleModel) -> list[tuple[str, str]]:
 
 
 def rendered(parts: list[tuple[str, str]]) -> str:
-    """Canonical text of a conversation: each turn under its role's header, closed by an end mark."""
-    return "".join(f"<|{role}|>\n{body}\n<|end|>\n" for role, body in parts)
+    """Canonical text of a conversation: each turn under its role's header, closed by an end mark.
+
+    A ``<|`` inside a turn gets another bar, so that no text can pass for a mark; :func:`parsed` takes it away again.
+    """
+    return "".join(f"<|{role}|>\n{body.replace('<|', '<||')}\n<|end|>\n" for role, body in parts)
+
+
+def parsed(chat: str) -> list[tuple[str, str]]:
+    """The (role, text) turns that :func:`rendered` made ``chat`` of."""
+    return [(role, body.replace("<||", "<|")) for role, body in re.findall(r"<\|(\w+)\|>\n(.*?)\n<\|end\|>\n", chat, re.DOTALL)]
 
 
 def fit_roles(known: DataFrame) -> RoleModel:

@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+from starledger.llm.anchors import segments
 from starledger.llm.repeats import remove_repeats
 
 
@@ -50,3 +51,14 @@ def test_odd_rows(spark):
     got = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"], r["n_spans"]) for r in remove_repeats(df).collect())
     assert got == [(0, 130, 0, 0), (1, 0, 0, 0), (2, 0, 0, 0), (3, 130, 0, 0), (3, 130, 0, 0), (4, 130, 130, 1)]
     assert remove_repeats(df.limit(0)).count() == 0
+
+
+def test_anchors_do_not_depend_on_the_texts_beside():
+    rng = random.Random(61)
+    text = rng.randbytes(700)
+    alone = segments([text], 100)
+    for beside in (1, 40, 3_000):
+        among = segments([text, *(rng.randbytes(900) for _ in range(beside))], 100)
+        mine = among.doc == 0
+        assert (among.start[mine] == alone.start).all()
+        assert (among.anchor[mine] == alone.anchor).all() and (among.content[mine] == alone.content).all()

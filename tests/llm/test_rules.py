@@ -1,7 +1,7 @@
 import random
 
 from starledger.llm.measures import Measures
-from starledger.llm.rules import RULES, judge_by_rules, keep_by_rules, planned, rejected
+from starledger.llm.rules import RULES, few_different_words, judge_by_rules, keep_by_rules, planned, rejected
 
 
 def plain_repeat_words(words: list[str]) -> int:
@@ -42,3 +42,10 @@ def test_odd_rows(spark):
         (0, 80, True), (1, 80, True), (1, 80, True), (2, 0, False), (3, 0, False), (4, 200_080, False)
     ]
     assert judge_by_rules(df.limit(0)).count() == keep_by_rules(df.limit(0)).count() == 0
+
+
+def test_variety_is_judged_alike_at_every_length():
+    few = lambda n, different: few_different_words(Measures(" ".join(f"w{i % different}" for i in range(n))))
+    for n in (500, 1_999, 2_000, 2_001, 60_000):
+        bound = n**0.7 / 2
+        assert few(n, int(bound * 0.95)) and not few(n, int(bound * 1.05) + 1)
