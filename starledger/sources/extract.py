@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starledger.schemas import CLEAN_EXTRACT_SCHEMA, CSV_HEADER, EXTRACT_COLUMNS, RAW_EXTRACT_SCHEMA
+from starledger.sources.csv_records import read_csv_records
 
 # Spark's name for the Latin-1 character set.
 LATIN_1 = "ISO-8859-1"
@@ -58,15 +59,18 @@ def with_extract_names(df: DataFrame) -> DataFrame:
     return df.select(*[(F.col(f"`{h}`") if h in df.columns else F.lit(0).cast(RAW_EXTRACT_SCHEMA[n].dataType)).alias(n) for h, n in CSV_HEADER.items()])
 
 
-def read_raw_csv(spark: SparkSession, path: str, encoding: str = LATIN_1, multi_line: bool = True) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, encoding: str = LATIN_1) -> DataFrame:
     """Read the raw export (header names such as ``Order ID``) as snake_case text columns.
 
     Dates and postal codes stay text; money is read as exact decimals. A malformed record fails the read, and
-    so does a folder whose files order their columns differently. Without ``multi_line``
-    a large file is split among tasks, but no field may then hold a line break.
+    so does a folder whose files order their columns differently. A large file is split among tasks, though its fields may hold
+    line breaks.
     """
-    schema = raw_header_schema(read_header(spark, path, encoding))
-    return with_extract_names(spark.read.schema(schema).options(**csv_options(encoding, multi_line)).csv(path))
+    header = read_header(spark, path, encoding)
+    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in raw_header_schema(header))
+    options = {name: str(value) for name, value in csv_options(encoding, False).items() if name not in ("header", "enforceSchema", "encoding", "multiLine")}
+    records = read_csv_records(spark, path, header, encoding)
+    return with_extract_names(records.select(F.from_csv("record", schema, options).alias("r")).select("r.*"))
 
 
 # The clean CSV writes a null as an empty field and an empty string as "".

@@ -58,3 +58,24 @@ def test_files_of_one_folder_must_agree(spark, tmp_path):
     write_export(folder / "b.csv", swapped(list(CSV_HEADER)), [row])
     with pytest.raises(Exception, match="header"):
         read_raw_csv(spark, str(folder)).collect()
+
+
+def test_a_file_is_split_inside_quoted_fields(spark, tmp_path):
+    # Order lines made up for the test: names with line breaks, quotes and commas of many lengths.
+    names = ["Lamp", 'a "b"\nc', "\n\n", "x\r\ny", ",\n" * 90, "É" * 40, '"', "line\n" * 200, " "]
+    rows = [[str(i), f"O-{i}", "1/3/2020", "", "First Class", "C-1", "Zoé", "Consumer", "US", "Boston", "MA", "2108",
+             "East", "P-1", "Furniture", "Tables", names[i % len(names)], "1.5", "2", "0.2", "3"] for i in range(150)]
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    write_export(folder / "a.csv", list(CSV_HEADER), rows[:100])
+    write_export(folder / "b.csv", list(CSV_HEADER), rows[100:])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("300", "5000", old):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            lines = read_raw_csv(spark, str(folder))
+            got = {r["row_id"]: r for r in lines.collect()}
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        assert len(got) == 150
+        assert all(got[i]["product_name"] == names[i % len(names)] and got[i]["customer_name"] == "Zoé" and got[i]["ship_date"] is None for i in range(150))
