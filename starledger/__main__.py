@@ -26,6 +26,7 @@ JOB_MODULES = [
     "starledger.plans.load_jobs",
     "starledger.plans.append_jobs",
     "starledger.streaming.extract_stream",
+    "starledger.streaming.star_stream",
 ]
 
 

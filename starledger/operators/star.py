@@ -91,18 +91,17 @@ def build_dim_region(lines: DataFrame, cuts: Cuts | None = None) -> DataFrame:
     return keyed.select("region_id", *REGION_COLUMNS)
 
 
-def resolve_keys(lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame) -> DataFrame:
+def resolve_keys(lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame, address: list[str] = REGION_LOOKUP_KEYS) -> DataFrame:
     """Attach ``date_id`` and ``region_id`` to each line; misses keep a null key.
 
     The date lookup is an equi-join on the day (a null date never matches).
     The address lookup compares region, state, city and postal code with null
-    matching null; the country is not compared, so one address listed under
+    matching null; the country is not compared unless ``address`` names it, so one address listed under
     two countries yields two rows for each of its lines.
     """
     dates = dim_date.select(F.col("full_date").alias("order_date"), "date_id")
     with_date = lines.join(sized_broadcast(dates), "order_date", "left")
-    regions = dim_region.select("region_id", *REGION_LOOKUP_KEYS)
-    return null_safe_lookup(with_date, regions, REGION_LOOKUP_KEYS, "left")
+    return null_safe_lookup(with_date, dim_region.select("region_id", *address), address, "left")
 
 
 def lookup_flags(lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def lookup_flags(lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame) -
 
 
 def _resolved_rows_per_range(
-    lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame
+    lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame, address: list[str]
 ) -> Callable[[Cuts], DataFrame]:
     """Fact rows per key range, without looking every line up again.
 
@@ -132,13 +131,13 @@ def _resolved_rows_per_range(
     """
 
     def counts(cuts: Cuts) -> DataFrame:
-        per_key = with_range(lines, "row_id", cuts).groupBy("_range", "order_date", *REGION_LOOKUP_KEYS).agg(
+        per_key = with_range(lines, "row_id", cuts).groupBy("_range", "order_date", *address).agg(
             F.count(F.lit(1)).alias("_lines")
         )
         date_matches = dim_date.groupBy(F.col("full_date").alias("order_date")).agg(F.count(F.lit(1)).alias("_dm"))
-        region_matches = dim_region.groupBy(*REGION_LOOKUP_KEYS).agg(F.count(F.lit(1)).alias("_rm"))
+        region_matches = dim_region.groupBy(*address).agg(F.count(F.lit(1)).alias("_rm"))
         with_dates = per_key.join(date_matches, "order_date", "left")
-        weighted = null_safe_lookup(with_dates, region_matches, REGION_LOOKUP_KEYS, "left")
+        weighted = null_safe_lookup(with_dates, region_matches, address, "left")
         rows = F.col("_lines") * F.coalesce("_dm", F.lit(1)) * F.coalesce("_rm", F.lit(1))
         return weighted.groupBy("_range").agg(F.sum(rows).alias("_n"))
 
@@ -146,14 +145,14 @@ def _resolved_rows_per_range(
 
 
 def build_fact_sales(
-    lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame, cuts: Cuts | None = None
+    lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame, cuts: Cuts | None = None, address: list[str] = REGION_LOOKUP_KEYS
 ) -> DataFrame:
     """One fact row per line (and per matching address), money rounded to cents.
 
     ``sales_id`` numbers the rows 1..N in ``row_id`` order.
     """
-    resolved = resolve_keys(lines, dim_date, dim_region)
-    counts = None if is_small(dim_region) else _resolved_rows_per_range(lines, dim_date, dim_region)
+    resolved = resolve_keys(lines, dim_date, dim_region, address)
+    counts = None if is_small(dim_region) else _resolved_rows_per_range(lines, dim_date, dim_region, address)
     keyed = number_rows(
         resolved,
         "row_id",
@@ -203,13 +202,15 @@ def appended_columns(fact: DataFrame, published: DataFrame) -> list[Column]:
     return [F.col(f.name).cast(f.dataType).alias(f.name) for f in published.select(fact.columns).schema]
 
 
-def added_star(lines: DataFrame, old: dict[str, DataFrame], keep: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
+def added_star(
+    lines: DataFrame, old: dict[str, DataFrame], keep: Callable[[DataFrame, str], DataFrame], address: list[str] = REGION_LOOKUP_KEYS
+) -> dict[str, DataFrame]:
     """The rows that ``lines`` add to each of the five tables of ``old``.
 
     Published rows and keys stay as they are. Days and addresses not yet published get new keys, counting on
     from the largest one by their first line; so do the fact rows. Of several published rows
     for one day or address, the smallest key is used. A new customer or product takes its attributes from
-    its first line. ``keep`` stores a finished table or, under a name that begins with ``_``, an intermediate one.
+    its first line. Addresses are the same if they agree in the columns of ``address``. ``keep`` stores a finished table or, under a name that begins with ``_``, an intermediate one.
     """
     cuts = line_cuts(lines)
     largest = lambda table, key: old[table].agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
@@ -227,17 +228,18 @@ def added_star(lines: DataFrame, old: dict[str, DataFrame], keep: Callable[[Data
     def unknown(table: str, key: str, made: DataFrame) -> DataFrame:
         return keep(made.join(old[table].select(key), key, "left_anti").select(old[table].columns), table)
 
-    places = build_dim_region(lines, cuts).groupBy(*REGION_LOOKUP_KEYS).agg(F.min_by(F.struct("region_id", "country"), "region_id").alias("_r")).select(*REGION_LOOKUP_KEYS, "_r.*")
+    others = [c for c in REGION_COLUMNS if c not in address]
+    places = build_dim_region(lines, cuts).groupBy(*address).agg(F.min_by(F.struct("region_id", *others), "region_id").alias("_r")).select(*address, "_r.*")
     customers = lines.groupBy("customer_id").agg(F.min_by(F.struct("customer_name", "segment"), "row_id").alias("_first")).select("customer_id", "_first.*")
     new = run_all({
         "dim_date": lambda: numbered("dim_date", "date_id", build_dim_date(lines, cuts), ["full_date"]),
-        "dim_region": lambda: numbered("dim_region", "region_id", places, REGION_LOOKUP_KEYS),
+        "dim_region": lambda: numbered("dim_region", "region_id", places, address),
         "dim_customer": lambda: unknown("dim_customer", "customer_id", customers),
         "dim_product": lambda: unknown("dim_product", "product_id", build_dim_product(lines)),
     })
     days = old["dim_date"].unionByName(new["dim_date"]).groupBy("full_date").agg(F.min("date_id").alias("date_id"))
-    regions = old["dim_region"].unionByName(new["dim_region"]).groupBy(*REGION_LOOKUP_KEYS).agg(F.min("region_id").alias("region_id"))
-    fact = build_fact_sales(lines, keep(days, "_days"), keep(regions.withColumn("country", F.lit(None).cast("string")), "_regions"), cuts)
+    regions = old["dim_region"].unionByName(new["dim_region"]).groupBy(*address).agg(F.min("region_id").alias("region_id"))
+    fact = build_fact_sales(lines, keep(days, "_days"), keep(regions, "_regions"), cuts, address)
     fact = fact.withColumn("sales_id", F.col("sales_id") + largest("fact_sales", "sales_id"))
     new["fact_sales"] = keep(fact.select(*appended_columns(fact, old["fact_sales"])), "fact_sales")
     return new

@@ -26,12 +26,15 @@ EXTRACTS, DASHBOARD = "_extracts", "dashboard"
 WRITERS = 3
 
 
-def add_lines(spark: SparkSession, data_dir: str, target: str, lines: DataFrame, dashboard: bool = False) -> None:
+def add_lines(
+    spark: SparkSession, data_dir: str, target: str, lines: DataFrame, dashboard: bool = False, address: list[str] = star.REGION_LOOKUP_KEYS
+) -> None:
     """Publish ``lines`` as part of the warehouse at ``target``, which begins as the star of ``data_dir``.
 
     ``lines`` are clean and carry ``extract``, the digest of the extract each belongs to; those of extracts that the
     warehouse holds already are left out. When another writer publishes first, the rows are built again on its version.
-    With ``dashboard``, or if the warehouse has them, the dashboard's figures are published too.
+    With ``dashboard``, or if the warehouse has them, the dashboard's figures are published too. Addresses are told apart by
+    the columns of ``address``.
     """
     warehouse = Warehouse(spark, target)
     while True:
@@ -47,7 +50,7 @@ def add_lines(spark: SparkSession, data_dir: str, target: str, lines: DataFrame,
         new = materialize(new, "new_lines")
         old = read_tables(spark, home, STAR_TABLES)
         version = warehouse.new_version()
-        added = star.added_star(new, old, lambda df, name: materialize(df, name) if name.startswith("_") else warehouse.write_table(version, name, df))
+        added = star.added_star(new, old, lambda df, name: materialize(df, name) if name.startswith("_") else warehouse.write_table(version, name, df), address)
         warehouse.write_table(version, EXTRACTS, new.groupBy("extract").agg(F.count(F.lit(1)).alias("n_lines")).withColumn("version", F.lit(version)))
         if dashboard or DASHBOARD in folders:
             figures = read_tables(spark, home, [DASHBOARD])[DASHBOARD] if DASHBOARD in folders else None
