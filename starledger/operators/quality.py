@@ -355,7 +355,7 @@ def check_foreign_keys(star: dict[str, DataFrame]) -> DataFrame:
     return _union_all(parts).withColumnRenamed("_v", "n_orphans").withColumn("passed", F.col("n_orphans") == 0)
 
 
-def _any_null(cols: list[str]) -> Column:
+def any_null(cols: list[str]) -> Column:
     cond = F.lit(False)
     for c in cols:
         cond = cond | F.col(c).isNull()
@@ -364,7 +364,7 @@ def _any_null(cols: list[str]) -> Column:
 
 def null_rows(df: DataFrame, table: str) -> DataFrame:
     """One row: rows of ``df`` with a null in a column that star table ``table`` declares NOT NULL."""
-    return df.agg(F.count_if(_any_null(not_null_columns(table))).alias("n_rows_with_null"))
+    return df.agg(F.count_if(any_null(not_null_columns(table))).alias("n_rows_with_null"))
 
 
 def check_not_null(star: dict[str, DataFrame]) -> DataFrame:
@@ -509,7 +509,7 @@ def loadable(lines: DataFrame, by: str) -> DataFrame:
     seen in the lines, so no star is built.
     """
     names = ["product_name", "category", "sub_category"]
-    broken = _any_null(LOADED_COLUMNS) | (F.col("quantity") <= 0) | (F.col("sales") < 0)
+    broken = any_null(LOADED_COLUMNS) | (F.col("quantity") <= 0) | (F.col("sales") < 0)
 
     def differ(keys: list[str], attributes: list[str]) -> DataFrame:
         value = F.struct(*attributes)
@@ -520,7 +520,7 @@ def loadable(lines: DataFrame, by: str) -> DataFrame:
         lines.groupBy(by).agg(F.max(broken).alias("_bad")),
         differ(["customer_id"], ["customer_name", "segment"]),
         differ(["region", "state", "city", "postal_code"], ["country"]),
-        first.select(by, _any_null(names).alias("_bad")),
+        first.select(by, any_null(names).alias("_bad")),
     ]
     return _union_all(parts).groupBy(by).agg((~F.max(F.coalesce("_bad", F.lit(False)))).alias("passed"))
 
@@ -561,7 +561,7 @@ def warehouse_test_suite(star: dict[str, DataFrame], source: DataFrame, lo: floa
         star,
         quantity=F.count_if(F.col("quantity") <= 0),
         sales=F.count_if(F.col("sales_amount") < 0),
-        required=F.count_if(_any_null(FACT_REQUIRED_COLUMNS)),
+        required=F.count_if(any_null(FACT_REQUIRED_COLUMNS)),
     )
     entries = [
         ("quantity_positive", "fact_sales", "quantity", F.col("quantity")),

@@ -17,7 +17,7 @@ from starledger.operators import quality, reports, star
 from starledger.operators.cleaning import clean_lines, cleaning_violations
 from starledger.operators.parallel import run_all
 from starledger.plans.extract_jobs import read_extract
-from starledger.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS
+from starledger.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS, not_null_columns
 from starledger.sources.extract import read_clean_csv, read_raw_csv, write_clean_csv
 from starledger.sources.export_files import read_records, typed_records
 from starledger.sources.warehouse import Warehouse, read_star, table_path
@@ -103,12 +103,14 @@ def load_checks(lines: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         no_date=F.count_if(F.col("date_id").isNull()),
         no_region=F.count_if(F.col("region_id").isNull()),
         bad_quantity=F.count_if(F.col("quantity") <= 0),
+        with_null=F.count_if(quality.any_null(not_null_columns("fact_sales"))),
     )
     entries = [
         ("lookup", "fact_sales", "date_id", F.col("no_date")),
         ("lookup", "fact_sales", "region_id", F.col("no_region")),
         ("quantity_positive", "fact_sales", "quantity", F.col("bad_quantity")),
         ("row_count", "fact_sales", "*", F.col("n")),
+        ("not_null", "fact_sales", "*", F.col("with_null")),
     ]
     parts.append((fact_level, entries + [("foreign_key", "fact_sales", fk, F.col(fk)) for fk in FOREIGN_KEYS if fk not in large]))
     for fk in large:
@@ -119,7 +121,7 @@ def load_checks(lines: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         parts.append((quality.shared_key_rows(tables[table], key), [("business_key", table, key, F.col("n_rows"))]))
     for table, key in quality.UNIQUE_KEYS:
         parts.append((quality.duplicated_key_values(tables[table], key), [("unique_key", table, key, F.col("n"))]))
-    parts += [(quality.null_rows(tables[table], table), [("not_null", table, "*", F.col("n_rows_with_null"))]) for table in tables]
+    parts += [(quality.null_rows(tables[table], table), [("not_null", table, "*", F.col("n_rows_with_null"))]) for table in tables if table != "fact_sales"]
     return quality.labelled("check", parts)
 
 
