@@ -9,6 +9,12 @@ JOBS = [
     "global_kpis", "grain_profile", "loss_profile", "load_warehouse", "build_fact_sales", "mom_growth",
     "period_growth", "segment_customer_share", "check_lines_per_order", "warehouse_test_suite",
     "stream_monthly_revenue", "late_order_lines",
+    "score_customers",
+    "active_customer_base",
+    "sales_under_valid_names",
+    "append_extract_to_warehouse",
+    "refresh_dashboard_after_append",
+    "stream_load_warehouse",
 ]
 
 
