@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.operators import behaviour, dependencies, profiling, quality, star
+from starledger.operators import behaviour, dependencies, profiling, quality, sketches, star
 from starledger.operators.cleaning import clean_lines
 from starledger.operators.keys import Cuts
 from starledger.sources.warehouse import table_path
@@ -84,6 +84,11 @@ def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_frequencies(read_extract(spark, data_dir))
 
 
+def sketch_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles, distinct and frequent values of every column, from one read of the extract."""
+    return sketches.describe_sketches(sketches.sketch_columns(read_extract(spark, data_dir)))
+
+
 def renamed_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.renamed_product_revenue(read_extract(spark, data_dir))
 
