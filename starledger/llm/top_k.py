@@ -130,7 +130,7 @@ def _search(queries: DataFrame, points: DataFrame, k: int, width: int) -> DataFr
     def search(asked: pa.Table, given: pa.Table) -> pa.Table:
         ids, names = given["id"].to_numpy(), asked["id"].to_numpy()
         done = Search(ids, _matrix(given["vector"], width), names, _matrix(asked["vector"], width), asked["kth"].to_numpy(), k)
-        hit = np.isfinite(done.score)
+        hit = np.isfinite(done.score) & (done.score >= done.kth[:, None])  # the rest cannot be among the best k
         return pa.table({"query_id": np.repeat(names, hit.sum(axis=1)), "vec_id": done.found[hit], "score": done.score[hit].astype(np.int64)})
 
     blocks = queries.groupBy("shard").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
