@@ -41,8 +41,11 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets per document: counts per pattern, all spans as text, and a digest of those found by patterns."""
-    found = find_secrets(_table(spark, data_dir, "documents"))
+    """Secrets per document: counts per pattern, all spans as text, and a digest of those found by patterns.
+
+    A span is all that its pattern matches: for an assigned value, from the credential's name on.
+    """
+    found = find_secrets(_table(spark, data_dir, "documents"), with_names=True)
 
     def of_kind(kind: str) -> Column:
         return F.filter("spans", lambda span: span["kind"] == kind)

@@ -58,10 +58,14 @@ def reads_as_words(value: str) -> bool:
     )
 
 
-def secret_spans(text: str) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of each secret, in code points, by start and then in the order of the kinds."""
-    spans = [(k.name, *m.span(k.group)) for k in KINDS for m in k.pattern.finditer(text) if len(m[k.group]) >= k.least]
-    taken = sorted(span[1:] for span in spans)
+def secret_spans(text: str, with_names: bool = False) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of each secret, in code points, by start and then in the order of the kinds.
+
+    A value that the ``assign`` pattern finds stands alone, or, ``with_names``, together with the name it is assigned to.
+    """
+    matches = [(k, m) for k in KINDS for m in k.pattern.finditer(text) if len(m[k.group]) >= k.least]
+    taken = sorted(m.span(k.group) for k, m in matches)
+    spans = [(k.name, *m.span(0 if with_names else k.group)) for k, m in matches]
     starts, reach = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
     for match in CONTEXT.finditer(text):
         if not CREDENTIAL.search(match[1]):
@@ -92,15 +96,16 @@ def _suspects(text_col: str) -> Column:
     return F.when(F.col(text_col).rlike(SUSPECT), F.col(text_col))
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_names: bool = False) -> DataFrame:
     """One row per document: ``id_col`` and ``spans``, its secrets (kind, start, end in code points).
 
-    Whole texts are searched; null and empty ones hold none. Null ids and repeated rows stay as they are.
+    Whole texts are searched; null and empty ones hold none. Null ids and repeated rows stay as they are. ``with_names`` is as
+    in :func:`secret_spans`.
     """
 
     @F.arrow_udf(SPANS)
     def scan(texts: pa.Array) -> pa.Array:
-        found = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in secret_spans(t)] if t else [] for t in texts.to_pylist()]
+        found = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in secret_spans(t, with_names)] if t else [] for t in texts.to_pylist()]
         return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
 
     return docs.select(F.col(id_col), scan(_suspects(text_col)).alias("spans"))
