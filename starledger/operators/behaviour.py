@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starledger.functions.columns import exact_ratio, parse_us_date
 from starledger.operators.joins import sized_broadcast, through_dimension
@@ -11,6 +14,8 @@ from starledger.operators.ordered import sum_before
 from starledger.sources.workdir import materialize
 
 CUBE = ["year", "region", "category", "segment"]
+# What the dashboard counts once per choice, and the names of these counts.
+DISTINCT = {"order_id": "nb_commandes", "customer_id": "nb_clients"}
 
 
 def _dashboard_rows(fact: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
@@ -21,22 +26,42 @@ def _dashboard_rows(fact: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
     return rows
 
 
+def _choices(held: Column, schema: StructType) -> Column:
+    """All choices that rows with the values ``held`` of the four columns fall under: one array for each set of columns chosen."""
+
+    def choice(number: int) -> Callable[[Column], Column]:
+        """Null for each column whose bit in ``number``, a ``grouping_id``, is set."""
+        anything = {c: F.lit(None).cast(schema[c].dataType) for place, c in enumerate(reversed(CUBE)) if number >> place & 1}
+        return lambda row: F.struct(F.lit(number).cast("long").alias("_set"), *[anything.get(c, row[c]).alias(c) for c in CUBE])
+
+    return F.array(*[F.array_distinct(F.transform(held, choice(number))) for number in range(1 << len(CUBE))])
+
+
+def _count_per_choice(choices: DataFrame, name: str) -> DataFrame:
+    """How many rows of ``choices`` list each choice in their column ``_choices``."""
+    return choices.select(F.explode(F.flatten("_choices")).alias("_c")).groupBy("_c._set", *[f"_c.{c}" for c in CUBE]).agg(F.count(F.lit(1)).alias(name))
+
+
 def _cube(rows: DataFrame) -> DataFrame:
-    """The dashboard's figures over :func:`_dashboard_rows`.
+    """The dashboard's figures over stored :func:`_dashboard_rows`.
 
-    Distinct orders and customers cannot be added up, so lines are first reduced to one row per order, customer and choice, and
-    the cube is built on those.
+    Amounts and lines are summed before the cube is built. Distinct orders and customers cannot be added up: each one's few combinations
+    of the four columns are gathered in one row, which then counts once under every choice that they fall under. So no row of the fact
+    is copied for each choice.
     """
-    orders = rows.groupBy(*CUBE, "order_id", "customer_id").agg(
-        F.sum("sales_amount").alias("ca"), F.sum("profit").alias("marge"), F.count(F.lit(1)).alias("n")
+    sums = rows.groupBy(*CUBE).agg(F.sum("sales_amount").alias("ca"), F.sum("profit").alias("marge"), F.count(F.lit(1)).alias("n"))
+    every = sums.cube(*CUBE).agg(
+        F.grouping_id().alias("_set"), F.sum("ca").cast("decimal(22,2)").alias("ca"), F.sum("marge").cast("decimal(22,2)").alias("marge"), F.sum("n").alias("n_lines")
     )
-    return orders.cube(*CUBE).agg(
+    for key, name in DISTINCT.items():
+        each = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(F.struct(*CUBE)).alias("_held"))
+        every = every.unionByName(_count_per_choice(each.select(_choices(F.col("_held"), rows.schema).alias("_choices")), name), allowMissingColumns=True)
+    return every.groupBy("_set", *CUBE).agg(
         F.sum("ca").cast("decimal(22,2)").alias("ca"),
         F.sum("marge").cast("decimal(22,2)").alias("marge"),
-        F.count_distinct("order_id").alias("nb_commandes"),
-        F.count_distinct("customer_id").alias("nb_clients"),
-        F.sum("n").alias("n_lines"),
-    ).where("n_lines > 0")
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in DISTINCT.values()],
+        F.sum("n_lines").alias("n_lines"),
+    ).where("n_lines > 0").drop("_set")
 
 
 def dashboard_cube(star: dict[str, DataFrame]) -> DataFrame:
@@ -44,7 +69,7 @@ def dashboard_cube(star: dict[str, DataFrame]) -> DataFrame:
 
     A null in one of the four stands for all its values.
     """
-    return _cube(_dashboard_rows(star["fact_sales"], star))
+    return _cube(materialize(_dashboard_rows(star["fact_sales"], star), "dashboard_rows"))
 
 
 def refreshed_cube(old: dict[str, DataFrame], added: dict[str, DataFrame], figures: DataFrame | None = None) -> DataFrame:

@@ -76,3 +76,11 @@ def test_row_level_gates_read_lines_and_fact_once(spark, data_root):
     assert final.count("order_extract.parquet") == 1
     # Once for all counts of rows, once for the uniqueness of sales_id.
     assert final.count("fact_sales.parquet") == 2
+
+
+def test_the_dashboard_copies_no_order_for_each_choice(spark, data_root):
+    from starledger.operators import behaviour
+
+    text = plan(behaviour.dashboard_cube(read_star(spark, str(data_root / "sf0.01"))))
+    copied = [line for line in text.splitlines() if "Expand" in line]
+    assert copied and not any("order_id" in line or "customer_id" in line for line in copied)
