@@ -77,26 +77,30 @@ def refreshed_cube(old: dict[str, DataFrame], added: dict[str, DataFrame], figur
 
     ``figures`` are those stored for ``old``; they are computed if there are none. Amounts and lines add up. An order or a customer
     counts as new where no old line of it falls under the same choice, so of the old fact only the lines
-    of orders and customers that were added to are looked at, reduced to one row per choice.
+    of orders and customers that were added to are looked at, gathered in one row for each of them.
     """
     enlarged = {table: old[table].unionByName(added[table]) for table in old if table != "fact_sales"}
     before = _dashboard_rows(old["fact_sales"], old)
     rows = materialize(_dashboard_rows(added["fact_sales"], enlarged), "added_rows")
-    figures = _cube(before) if figures is None else figures.drop("n_new_lines")
+    if figures is None:
+        before = materialize(before, "dashboard_rows")
+        figures = _cube(before)
+    figures = figures.drop("n_new_lines")
 
     def seen(key: str, name: str) -> DataFrame:
-        """Per choice, the added values of ``key`` that old lines have there too."""
-        mine = rows.select(key).distinct()
-        there = before.select(*CUBE, key).join(sized_broadcast(mine), key, "left_semi").distinct()
-        both = there.withColumn("_old", F.lit(True)).unionByName(rows.select(*CUBE, key).distinct().withColumn("_old", F.lit(False)))
-        choices = both.cube(*CUBE, key).agg(F.min("_old").alias("_a"), F.max("_old").alias("_b"), F.grouping(key).alias("_all"))
-        return choices.where("_all = 0 and not _a and _b").where(F.col(key).isNotNull()).groupBy(*CUBE).agg(F.count(F.lit(1)).alias(name))
+        """Per choice, the added values of ``key`` that old lines have there too, as a number to take away."""
+        mine = rows.select(key).where(F.col(key).isNotNull()).distinct()
+        there = before.select(*CUBE, key).join(sized_broadcast(mine), key, "left_semi")
+        both = there.withColumn("_old", F.lit(True)).unionByName(rows.select(*CUBE, key).withColumn("_old", F.lit(False)))
+        held = [F.collect_set(F.when(F.col("_old") == old, F.struct(*CUBE))).alias(name) for old, name in ((True, "_before"), (False, "_added"))]
+        each = both.where(F.col(key).isNotNull()).groupBy(key).agg(*held).where("size(_before) > 0 and size(_added) > 0")
+        shared = F.zip_with(*[_choices(F.col(side), rows.schema) for side in ("_before", "_added")], F.array_intersect)
+        return _count_per_choice(each.select(shared.alias("_choices")), "_n").select(*CUBE, (-F.col("_n")).alias(name))
 
     parts = [
         figures.withColumn("n_new_lines", F.lit(0).cast("long")),
         _cube(rows).withColumn("n_new_lines", F.col("n_lines")),
-        seen("order_id", "_n").withColumn("nb_commandes", -F.col("_n")).drop("_n"),
-        seen("customer_id", "_n").withColumn("nb_clients", -F.col("_n")).drop("_n"),
+        *[seen(key, name) for key, name in DISTINCT.items()],
     ]
     every = parts[0]
     for part in parts[1:]:
