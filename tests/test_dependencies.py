@@ -1,5 +1,6 @@
 from itertools import combinations
 
+from starledger.operators import dependencies
 from starledger.operators.deliveries import compare_deliveries
 from starledger.operators.dependencies import discover_dependencies
 
@@ -26,6 +27,18 @@ def test_finds_what_counting_every_set_finds(spark):
     assert ("city", None, "state", 1) in got
 
 
+def test_wrong_guesses_are_left_out_of_most_shares(spark, monkeypatch):
+    looks, count = [], dependencies._exceptions
+    monkeypatch.setattr(dependencies, "_exceptions", lambda hashes, guesses, first, end: looks.append((len(guesses), first, end)) or count(hashes, guesses, first, end))
+    rows = [(i % 401, i % 397, i % 401 % 7, i * i % 10 // 9) for i in range(4_000)]
+    got = {tuple(r) for r in discover_dependencies(spark.createDataFrame(rows, ["a", "b", "c", "d"]), ["a", "b", "c", "d"]).collect()}
+    assert ("a", None, "c", 0) in got
+    singles = looks[len(dependencies.LOOKS) : 2 * len(dependencies.LOOKS)]
+    assert [(first, end) for _, first, end in singles] == list(zip((0, *dependencies.LOOKS), dependencies.LOOKS))
+    # No share is counted twice, and the last half of them only for few guesses.
+    assert singles[-1][0] < singles[0][0] / 2
+
+
 def test_differences_of_two_deliveries(spark):
     kind = "row_id long, sales double, city string"
     old = [(1, 1.0, "a"), (1, 1.0, "a"), (2, 2.0, None), (3, None, "c"), (9_000, 5.0, "z"), (9_001, 1.0, "y")]
