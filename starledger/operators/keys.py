@@ -40,6 +40,19 @@ def with_range(df: DataFrame, order_col: str, cuts: Cuts) -> DataFrame:
     return ranges.drop("_place").withColumn("_range", F.col("_range").cast("int"))
 
 
+def is_numbered(df: DataFrame, col: str) -> bool:
+    """True when ``col``, an integral column, already holds each number from 1 to the rows of ``df`` once.
+
+    The numbers are marked in bitmaps of 4 kilobytes for every 32,768 of them, so they are compared without being moved.
+    """
+    number = F.col(col).cast("bigint")
+    rows = df.agg(F.count(F.lit(1)).alias("n"), F.min(number).alias("first"), F.max(number).alias("last")).first()
+    if (rows["first"], rows["last"]) != (1, rows["n"]):
+        return False
+    marks = df.groupBy(F.bitmap_bucket_number(number)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("_marks"))
+    return marks.agg(F.sum(F.bitmap_count("_marks"))).first()[0] == rows["n"]
+
+
 def number_rows(
     df: DataFrame,
     order_col: str,

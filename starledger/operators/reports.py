@@ -83,13 +83,20 @@ def global_kpis(fact: DataFrame) -> DataFrame:
 
 
 def sales_by_region_category(fact: DataFrame, dim_region: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Revenue and profit per (region, category), highest revenue first."""
-    by_product = through_dimension(
-        fact, dim_product, "product_id", ["category"], ["region_id"], {"ca": _sales(), "marge": _profit()}
-    )
-    by_region = through_dimension(by_product, dim_region, "region_id", ["region"], ["category"], _same("ca", "marge"))
+    """Revenue and profit per (region, category), highest revenue first.
+
+    If the products are many and the addresses few, the addresses are joined first: lines are then summed per product and region,
+    not per product and address, before they meet the products.
+    """
+    measures = {"ca": _sales(), "marge": _profit()}
+    if not is_small(dim_product.select("product_id", "category")) and is_small(dim_region.select("region_id", "region")):
+        by_region = through_dimension(fact, dim_region, "region_id", ["region"], ["product_id"], measures)
+        joined = through_dimension(by_region, dim_product, "product_id", ["category"], ["region"], _same("ca", "marge"))
+    else:
+        by_product = through_dimension(fact, dim_product, "product_id", ["category"], ["region_id"], measures)
+        joined = through_dimension(by_product, dim_region, "region_id", ["region"], ["category"], _same("ca", "marge"))
     return (
-        by_region.groupBy("region", "category")
+        joined.groupBy("region", "category")
         .agg(round2(F.sum("ca"), MONEY_OUT).alias("ca"), round2(F.sum("marge"), MONEY_OUT).alias("marge"))
         .orderBy(F.desc("ca"), "region", "category")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.columns import day_name, is_weekend, month_name, to_cents, to_rate
 from starledger.operators.joins import is_small, null_safe_lookup, sized_broadcast
-from starledger.operators.keys import Cuts, number_rows, range_cuts, with_range
+from starledger.operators.keys import Cuts, is_numbered, number_rows, range_cuts, with_range
 from starledger.operators.parallel import run_all
 
 REGION_COLUMNS = ["region", "state", "city", "postal_code", "country"]
@@ -144,24 +144,37 @@ def _resolved_rows_per_range(
     return counts
 
 
+def _no_repeats(dim: DataFrame, keys: list[str]) -> bool:
+    return dim.groupBy(*keys).count().where("count > 1").isEmpty()
+
+
 def build_fact_sales(
-    lines: DataFrame, dim_date: DataFrame, dim_region: DataFrame, cuts: Cuts | None = None, address: list[str] = REGION_LOOKUP_KEYS
+    lines: DataFrame,
+    dim_date: DataFrame,
+    dim_region: DataFrame,
+    cuts: Cuts | None = None,
+    address: list[str] = REGION_LOOKUP_KEYS,
+    numbered: bool = False,
 ) -> DataFrame:
     """One fact row per line (and per matching address), money rounded to cents.
 
-    ``sales_id`` numbers the rows 1..N in ``row_id`` order.
+    ``sales_id`` numbers the rows 1..N in ``row_id`` order. If the lines are ``numbered`` so already (see
+    :func:`starledger.operators.keys.is_numbered`) and each yields one row, they keep their number and are not moved.
     """
     resolved = resolve_keys(lines, dim_date, dim_region, address)
-    counts = None if is_small(dim_region) else _resolved_rows_per_range(lines, dim_date, dim_region, address)
-    keyed = number_rows(
-        resolved,
-        "row_id",
-        "sales_id",
-        tie_cols=["region_id"],
-        out_type="bigint",
-        cuts=cuts or line_cuts(lines),
-        range_counts=counts,
-    )
+    if numbered and _no_repeats(dim_date, ["full_date"]) and _no_repeats(dim_region, address):
+        keyed = resolved.withColumn("sales_id", F.col("row_id").cast("bigint"))
+    else:
+        counts = None if is_small(dim_region) else _resolved_rows_per_range(lines, dim_date, dim_region, address)
+        keyed = number_rows(
+            resolved,
+            "row_id",
+            "sales_id",
+            tie_cols=["region_id"],
+            out_type="bigint",
+            cuts=cuts or line_cuts(lines),
+            range_counts=counts,
+        )
     return keyed.select(
         "sales_id",
         "order_id",
@@ -193,7 +206,8 @@ def build_star(lines: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) ->
     }
     # The four dimensions are independent Spark jobs; they are stored side by side.
     tables = run_all(builds)
-    tables["fact_sales"] = keep(build_fact_sales(lines, tables["dim_date"], tables["dim_region"], cuts), "fact_sales")
+    fact = build_fact_sales(lines, tables["dim_date"], tables["dim_region"], cuts, numbered=is_numbered(lines, "row_id"))
+    tables["fact_sales"] = keep(fact, "fact_sales")
     return tables
 
 
@@ -239,7 +253,7 @@ def added_star(
     })
     days = old["dim_date"].unionByName(new["dim_date"]).groupBy("full_date").agg(F.min("date_id").alias("date_id"))
     regions = old["dim_region"].unionByName(new["dim_region"]).groupBy(*address).agg(F.min("region_id").alias("region_id"))
-    fact = build_fact_sales(lines, keep(days, "_days"), keep(regions, "_regions"), cuts, address)
+    fact = build_fact_sales(lines, keep(days, "_days"), keep(regions, "_regions"), cuts, address, is_numbered(lines, "row_id"))
     fact = fact.withColumn("sales_id", F.col("sales_id") + largest("fact_sales", "sales_id"))
     new["fact_sales"] = keep(fact.select(*appended_columns(fact, old["fact_sales"])), "fact_sales")
     return new

@@ -49,3 +49,10 @@ def test_a_row_without_a_place_is_an_error(spark):
     df = spark.createDataFrame([(1,), (None,), (3,)], "k long")
     with pytest.raises(Exception, match="a row has no k"):
         keys.number_rows(df, "k", "n").collect()
+
+
+def test_numbered_rows_are_recognised(spark):
+    numbers = spark.range(1, 70001).withColumnRenamed("id", "k").repartition(5)
+    assert keys.is_numbered(numbers, "k")
+    for change in ("k + 1", "if(k = 40000, 40001, k)", "if(k = 7, null, k)", "if(k = 7, 0, k)"):
+        assert not keys.is_numbered(numbers.select(F.expr(change).alias("k")), "k"), change

@@ -4,6 +4,8 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
 from starledger.operators import joins, reports
 from starledger.sources.warehouse import read_star
 
@@ -84,3 +86,38 @@ def test_the_dashboard_copies_no_order_for_each_choice(spark, data_root):
     text = plan(behaviour.dashboard_cube(read_star(spark, str(data_root / "sf0.01"))))
     copied = [line for line in text.splitlines() if "Expand" in line]
     assert copied and not any("order_id" in line or "customer_id" in line for line in copied)
+
+
+def test_numbered_lines_are_not_moved_to_number_the_fact(spark, data_root):
+    from starledger.operators import star
+    from starledger.operators.cleaning import clean_lines
+    from starledger.sources.workdir import materialize
+
+    extract = clean_lines(spark.read.parquet(str(data_root / "sf0.01" / "order_extract.parquet")))
+    # The extract repeats some lines; without the copies its numbers have neither gaps nor repeats.
+    lines = materialize(extract.dropDuplicates(["row_id"]), "lines")
+    made = {}
+
+    def keep(df, name):
+        if name == "fact_sales":
+            made[name] = plan(df)
+        return materialize(df, name)
+
+    tables = star.build_star(lines, keep)
+    assert "sales_id" in made["fact_sales"] and "row_number()" not in made["fact_sales"]
+    moved = star.build_fact_sales(lines, tables["dim_date"], tables["dim_region"])
+    assert "row_number()" in plan(moved)
+    assert moved.exceptAll(tables["fact_sales"]).isEmpty() and moved.count() == tables["fact_sales"].count()
+
+    # An address listed under two countries gives each of its lines two rows, so the rows are numbered anew.
+    twice = tables["dim_region"].unionByName(tables["dim_region"].withColumn("region_id", F.col("region_id") + 1000000))
+    fact = star.build_fact_sales(lines, tables["dim_date"], twice, numbered=True)
+    assert fact.select("sales_id").distinct().count() == fact.count() == 2 * moved.count()
+
+
+def test_lines_of_many_products_are_summed_per_region(spark, data_root, monkeypatch):
+    s = read_star(spark, str(data_root / "sf0.01"))
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", s["dim_product"].count() - 1)
+    assert joins.is_small(s["dim_region"])
+    text = plan(reports.sales_by_region_category(s["fact_sales"], s["dim_region"], s["dim_product"]))
+    assert re.search(r"HashAggregate\(keys=\[product_id#\d+, region#\d+\], functions=\[partial_sum", text)
